@@ -467,7 +467,60 @@ SELECT to_timestamp(floor(epoch(updated_time) / 3600) * 3600) AS window_start,
 FROM kept GROUP BY 1, 2
 """
 
+# Landed order files: BOM dropped, whole text one JSON array of objects or one object.
+FILE_CTES = f"""
+files_txt AS (
+  SELECT file_path, modified_at, regexp_replace(content, '^\\x{{FEFF}}', '') AS txt FROM order_files
+),
+files_json AS (SELECT *, TRY_CAST(txt AS JSON) AS j FROM files_txt),
+files_ok AS (
+  SELECT * FROM files_json
+  WHERE json_type(j) = 'OBJECT'
+     OR (json_type(j) = 'ARRAY'
+         AND list_bool_and(list_transform(CAST(json_extract(j, '$[*]') AS JSON[]), lambda x: json_type(x) = 'OBJECT')) IS NOT FALSE)
+),
+file_elems AS (
+  SELECT file_path, modified_at, unnest(els) AS elem, generate_subscripts(els, 1) AS pos FROM (
+    SELECT file_path, modified_at,
+           CASE WHEN json_type(j) = 'ARRAY' THEN CAST(json_extract(j, '$[*]') AS JSON[]) ELSE [j] END AS els
+    FROM files_ok)
+),
+file_rows AS (
+  SELECT file_path, modified_at, pos, {_decode_select('CAST(elem AS VARCHAR)', 'elem')} FROM file_elems
+)
+"""
+
+REJECTED_FILES_SQL = f"""
+WITH {FILE_CTES.strip()}
+SELECT file_path, modified_at, 'unparseable' AS reason FROM order_files
+WHERE file_path NOT IN (SELECT file_path FROM files_ok)
+"""
+
+ORDER_FILE_LOAD_SQL = f"""
+WITH {FILE_CTES.strip()},
+fc AS (
+  SELECT {ORDER_COLUMNS}, 0 AS src, CAST(NULL AS TIMESTAMPTZ) AS m, CAST(NULL AS VARCHAR) AS fp, CAST(NULL AS BIGINT) AS pos
+  FROM stored_orders WHERE order_id IS NOT NULL
+  UNION ALL
+  SELECT {ORDER_COLUMNS}, 1, modified_at, file_path, pos FROM file_rows WHERE order_id IS NOT NULL
+)
+SELECT {ORDER_COLUMNS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_time DESC NULLS LAST, src DESC, m DESC NULLS LAST,
+                               fp DESC NULLS LAST, pos DESC NULLS LAST, category DESC NULLS LAST) AS rn
+  FROM fc) WHERE rn = 1
+"""
+
+OVERWRITE_PARTITIONS_SQL = f"""
+WITH {FILE_CTES.strip()}
+SELECT {ORDER_COLUMNS} FROM stored_orders s
+WHERE NOT EXISTS (SELECT 1 FROM file_rows r WHERE r.category IS NOT DISTINCT FROM s.category)
+UNION ALL SELECT {ORDER_COLUMNS} FROM file_rows
+"""
+
 _QUERIES = {
+    "rejected_files": REJECTED_FILES_SQL,
+    "order_file_load": ORDER_FILE_LOAD_SQL,
+    "overwrite_partitions": OVERWRITE_PARTITIONS_SQL,
     "decode_orders": DECODE_ORDERS_SQL,
     "source_key_value": SOURCE_KEY_VALUE_SQL,
     "multi_topic_subscribe": MULTI_TOPIC_SUBSCRIBE_SQL,
