@@ -8,25 +8,43 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schema import ORDER_KEY, VERSION_COL
+from ..session import materialize
+from .ordered import hot_groups, ordered_scan
 
-SESSION_GAP = "30 minutes"
+SESSION_GAP_SECONDS = 30 * 60
 RESEND_WINDOW_SECONDS = 48 * 3600
 
 
-def user_sessions(decoded: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """Each user's updates grouped into sessions separated by more than ``gap`` of silence.
+def user_sessions(decoded: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, min_hot_rows: int | None = None) -> DataFrame:
+    """Each user's updates grouped into sessions separated by more than ``gap_seconds`` of silence.
 
-    Uses Spark's session windows: a session ends ``gap`` after its last
-    update, and updates are merged with map-side partial aggregation.
+    Two ordered scans per user: the first marks updates that start a session
+    (no previous update, or a gap above the limit), the second carries the
+    latest session start forward to every update. Both split very active users
+    over many tasks; the sessions are then plain aggregates.
     """
-    rows = decoded.where(F.col("user_id").isNotNull() & F.col(VERSION_COL).isNotNull())
-    agg = rows.groupBy("user_id", F.session_window(VERSION_COL, gap).alias("_s")).agg(
-        F.count("*").alias("updates"), F.count_distinct(ORDER_KEY).alias("orders")
+    rows = decoded.where(F.col("user_id").isNotNull() & F.col(VERSION_COL).isNotNull()).select(
+        "user_id", ORDER_KEY, "partition", "offset", VERSION_COL
+    )
+    order = [F.col(VERSION_COL).asc(), F.col("partition").asc(), F.col("offset").asc()]
+    rows = materialize(rows, "session-input")
+    hot = hot_groups(rows, ["user_id"], min_hot_rows)
+    first = ordered_scan(rows, ["user_id"], order, carry=[VERSION_COL], hot=hot)
+    gap = F.unix_micros(F.col(VERSION_COL)) - F.unix_micros(F.col(f"_prev_{VERSION_COL}"))
+    starts = first.select(
+        *rows.columns,
+        F.when(~F.col("_has_prev") | (gap > F.lit(gap_seconds * 1_000_000)), F.col(VERSION_COL)).alias("_start"),
+    )
+    if hot:
+        starts = materialize(starts, "session-starts")
+    second = ordered_scan(starts, ["user_id"], order, running_max="_start", inclusive=True, hot=hot)
+    agg = second.groupBy("user_id", F.col("_run_max").alias("session_start")).agg(
+        F.max(VERSION_COL).alias("_last"), F.count("*").alias("updates"), F.count_distinct(ORDER_KEY).alias("orders")
     )
     return agg.select(
         "user_id",
-        F.col("_s.start").alias("session_start"),
-        F.col("_s.end").alias("session_end"),
+        "session_start",
+        (F.col("_last") + F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")).alias("session_end"),
         "updates",
         "orders",
     )

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schema import ORDER_FIELDS, ORDER_KEY, VERSION_COL
+from .ordered import ordered_scan
 
 
 def newest_first(time: str = VERSION_COL) -> list[Column]:
@@ -40,11 +41,12 @@ def newest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def rank_versions(decoded: DataFrame) -> DataFrame:
+def rank_versions(decoded: DataFrame, min_hot_rows: int | None = None) -> DataFrame:
     """Number each order's versions 1, 2, ... from newest to oldest."""
-    w = Window.partitionBy(ORDER_KEY).orderBy(*newest_first())
-    return decoded.select(
-        "topic", "partition", "offset", ORDER_KEY, VERSION_COL, F.row_number().over(w).alias("version_rank")
+    rows = decoded.select("topic", "partition", "offset", ORDER_KEY, VERSION_COL)
+    scanned = ordered_scan(rows, [ORDER_KEY], newest_first(), min_rows=min_hot_rows)
+    return scanned.select(
+        "topic", "partition", "offset", ORDER_KEY, VERSION_COL, F.col("_pos").cast("int").alias("version_rank")
     )
 
 
@@ -59,13 +61,13 @@ def latest_per_key_per_batch(decoded_in_batches: DataFrame) -> DataFrame:
     return newest_per_key(rows, ["batch_id", ORDER_KEY], newest_first()).select("batch_id", *ORDER_FIELDS)
 
 
-def version_history(decoded: DataFrame) -> DataFrame:
+def version_history(decoded: DataFrame, min_hot_rows: int | None = None) -> DataFrame:
     """Validity intervals of every order's versions (non-NULL id and time)."""
-    rows = decoded.where(F.col(ORDER_KEY).isNotNull() & F.col(VERSION_COL).isNotNull())
-    w = Window.partitionBy(ORDER_KEY).orderBy(*oldest_first())
-    nxt = F.lead(VERSION_COL).over(w)
-    is_last = F.lead(F.lit(1)).over(w).isNull()
-    return rows.select(
+    rows = decoded.where(F.col(ORDER_KEY).isNotNull() & F.col(VERSION_COL).isNotNull()).select(
+        ORDER_KEY, "topic", "partition", "offset", "order_status", "category", VERSION_COL
+    )
+    scanned = ordered_scan(rows, [ORDER_KEY], oldest_first(), carry=[VERSION_COL], min_rows=min_hot_rows)
+    return scanned.select(
         ORDER_KEY,
         "topic",
         "partition",
@@ -73,8 +75,8 @@ def version_history(decoded: DataFrame) -> DataFrame:
         "order_status",
         "category",
         F.col(VERSION_COL).alias("valid_from"),
-        nxt.alias("valid_to"),
-        is_last.alias("is_current"),
+        F.col(f"_next_{VERSION_COL}").alias("valid_to"),
+        (~F.col("_has_next")).alias("is_current"),
     )
 
 
@@ -83,24 +85,25 @@ def normalized_status(col: str = "order_status") -> Column:
     return F.lower(F.trim(F.col(col)))
 
 
-def status_transitions(decoded: DataFrame) -> DataFrame:
+def status_transitions(decoded: DataFrame, min_hot_rows: int | None = None) -> DataFrame:
     """Count status changes between consecutive versions of each order."""
-    rows = decoded.where(F.col(ORDER_KEY).isNotNull() & F.col(VERSION_COL).isNotNull())
-    w = Window.partitionBy(ORDER_KEY).orderBy(*oldest_first())
-    status = normalized_status()
-    pairs = rows.select(
-        F.lag(status).over(w).alias("from_status"),
-        status.alias("to_status"),
-        F.lag(F.lit(1)).over(w).alias("_has_prev"),
-    ).where(F.col("_has_prev").isNotNull())
+    rows = decoded.where(F.col(ORDER_KEY).isNotNull() & F.col(VERSION_COL).isNotNull()).select(
+        ORDER_KEY, "partition", "offset", VERSION_COL, normalized_status().alias("status")
+    )
+    scanned = ordered_scan(rows, [ORDER_KEY], oldest_first(), carry=["status"], min_rows=min_hot_rows)
+    pairs = scanned.where(F.col("_has_prev")).select(
+        F.col("_prev_status").alias("from_status"), F.col("status").alias("to_status")
+    )
     return pairs.groupBy("from_status", "to_status").agg(F.count("*").alias("transitions"))
 
 
-def late_arrivals(decoded: DataFrame) -> DataFrame:
+def late_arrivals(decoded: DataFrame, min_hot_rows: int | None = None) -> DataFrame:
     """Messages that reached the broker after a newer version of their order."""
-    rows = decoded.where(F.col(ORDER_KEY).isNotNull() & F.col(VERSION_COL).isNotNull())
-    w = Window.partitionBy(ORDER_KEY).orderBy(*arrival_order()).rowsBetween(Window.unboundedPreceding, -1)
-    with_prev = rows.withColumn("newest_before", F.max(VERSION_COL).over(w))
+    rows = decoded.where(F.col(ORDER_KEY).isNotNull() & F.col(VERSION_COL).isNotNull()).select(
+        "topic", "partition", "offset", "timestamp", ORDER_KEY, VERSION_COL
+    )
+    scanned = ordered_scan(rows, [ORDER_KEY], arrival_order(), running_max=VERSION_COL, min_rows=min_hot_rows)
+    with_prev = scanned.withColumn("newest_before", F.col("_run_max"))
     return with_prev.where(F.col("newest_before") > F.col(VERSION_COL)).select(
         "topic", "partition", "offset", ORDER_KEY, VERSION_COL, "newest_before"
     )

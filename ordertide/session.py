@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -35,6 +35,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/ordertide/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared root and read it back.
+
+    This cuts the lineage the way a checkpoint does, but computes ``df`` a
+    single time; the written table survives the loss of any executor.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def build_session(app_name: str = "ordertide", master: str | None = None, **conf: str) -> SparkSession:
     """Session with the settings the jobs expect (UTC, AQE, no UI)."""
     builder = SparkSession.builder.appName(app_name)

@@ -92,6 +92,14 @@ class OrderTable:
         cols = ORDER_FIELDS + ([LAYOUT_COL] if with_layout else [])
         return df.select(*cols)
 
+    def read_partitions(self, categories: list) -> DataFrame:
+        """Rows of the given category values only (the scan reads just their folders)."""
+        values = [f"{_PREFIX}{c}" for c in categories if c is not None]
+        cond = F.col(LAYOUT_COL).isin(values) if values else F.lit(False)
+        if any(c is None for c in categories):
+            cond = cond | F.col(LAYOUT_COL).isNull()
+        return self.read(with_layout=True).where(cond).select(*ORDER_FIELDS)
+
     # -- writes ---------------------------------------------------------------
     def replace_all(self, rows: DataFrame, target_rows_per_file: int = TARGET_ROWS_PER_FILE) -> int:
         """Write ``rows`` as a new version and publish it atomically."""
@@ -101,13 +109,18 @@ class OrderTable:
         """Rewrite each category partition into few large files, same contents."""
         return self.replace_all(self.read(), target_rows_per_file)
 
-    def overwrite_partitions(self, rows: DataFrame, touched: DataFrame | None = None) -> None:
+    def overwrite_partitions(self, rows: DataFrame, touched: list | None = None) -> None:
         """Replace every category partition present in ``rows``; keep the others.
 
-        ``touched`` optionally names further categories (column ``category``)
-        whose partitions must end up holding only what ``rows`` has for them,
-        possibly nothing.
+        ``touched`` optionally lists further category values whose partitions
+        must end up holding only what ``rows`` has for them, possibly nothing.
         """
+        emptied: list = []
+        if touched is not None:
+            # Decided before the write: afterwards ``rows`` may no longer be readable
+            # from the files it was computed from.
+            written = {r[0] for r in rows.select(PARTITION_COL).distinct().collect()}
+            emptied = [c for c in set(touched) if c not in written]
         out = rows.select(*ORDER_FIELDS).withColumn(LAYOUT_COL, layout_key())
         path = self.data_path()
         (
@@ -116,26 +129,21 @@ class OrderTable:
             .partitionBy(LAYOUT_COL)
             .parquet(path)
         )
-        if touched is not None:
-            self._empty_partitions(touched, rows)
+        if emptied:
+            self._empty_partitions(emptied)
 
-    def _empty_partitions(self, touched: DataFrame, rows: DataFrame) -> None:
-        """Overwrite with no rows each touched partition that ``rows`` left empty."""
-        keys = touched.select(layout_key().alias("_tk")).distinct()
-        kept = rows.select(layout_key().alias("_rk")).distinct()
-        emptied = keys.join(kept, keys["_tk"].eqNullSafe(kept["_rk"]), "left_anti")
+    def _empty_partitions(self, emptied: list) -> None:
+        """Overwrite with no rows the partitions of the ``emptied`` category values."""
         path = self.data_path()
         self.spark.catalog.refreshByPath(path)
-        current = self.spark.read.schema(TABLE_SCHEMA).option("basePath", path).parquet(path)
         folders = (
-            current.join(emptied, current[LAYOUT_COL].eqNullSafe(emptied["_tk"]), "left_semi")
+            self.read_partitions(emptied)
             .select(F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]*$", 1).alias("folder"))
             .distinct()
             .collect()
         )
-        data_schema = ORDER_SCHEMA
         for row in folders:
-            self.spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(row["folder"])
+            self.spark.createDataFrame([], ORDER_SCHEMA).write.mode("overwrite").parquet(row["folder"])
 
     def _sized(self, rows: DataFrame, target_rows_per_file: int) -> DataFrame:
         """Spread each category over ceil(rows / target) write tasks, no more."""

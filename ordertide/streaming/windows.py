@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..schema import VERSION_COL
+from ..session import materialize
+from ..sources import fs
 
 WINDOW = "1 hour"
 WATERMARK_DELAY = "2 hours"
@@ -30,12 +32,11 @@ def write_window_counts(counts: DataFrame, table_path: str, checkpoint: str, tri
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        try:
+        new = batch
+        if fs.exists(spark, table_path):
             old = spark.read.parquet(table_path)
             keep = old.join(batch.select("window_start"), "window_start", "left_anti")
-            new = keep.unionByName(batch).checkpoint()
-        except Exception:
-            new = batch
+            new = materialize(keep.unionByName(batch), "window-counts")
         new.write.mode("overwrite").parquet(table_path)
 
     return (

@@ -24,3 +24,26 @@ def con(sf001):
 def test_job_matches_sql(spark, sf001, con, name):
     extra, missing = diff(_job(name)(spark, sf001), con, ORACLES[name])
     assert not extra and not missing, describe(extra, missing)
+
+
+SCANNED = ["rank_versions", "order_version_history", "status_transition_counts", "late_version_arrivals", "user_update_sessions"]
+
+
+@pytest.mark.parametrize("name", SCANNED)
+def test_split_hot_groups_match_sql(spark, sf001, con, name):
+    # A low floor makes the busiest order and user "hot", so they are scanned in slices.
+    spark.conf.set("spark.ordertide.hotGroupRows", "100")
+    try:
+        extra, missing = diff(_job(name)(spark, sf001), con, ORACLES[name])
+    finally:
+        spark.conf.unset("spark.ordertide.hotGroupRows")
+    assert not extra and not missing, describe(extra, missing)
+
+
+def test_hot_groups_found_with_low_floor(spark, sf001):
+    from ordertide.operators.ordered import hot_groups
+    from ordertide.plans.inputs import Inputs
+
+    decoded = Inputs(spark, sf001).decoded()
+    assert hot_groups(decoded, ["order_id"]) == []
+    assert len(hot_groups(decoded, ["order_id"], min_rows=1000)) >= 1
