@@ -58,9 +58,14 @@ _KEEP_SCHEMA = T.StructType(
 def drop_resends(messages: DataFrame, window_seconds: int = RESEND_WINDOW_SECONDS) -> DataFrame:
     """Drop messages repeating the key and payload of one kept at most ``window_seconds`` earlier.
 
-    ``messages`` are distinct messages of one topic. Only groups that repeat a
-    (key, value) pair need the sequential pass, and each is handed to pandas
-    with just arrival times and ids; all other messages pass straight through.
+    ``messages`` are distinct messages of one topic; arrival order is broker
+    time, then partition, then offset. One aggregate per (key, payload) group
+    settles most cases on the JVM with map-side combine: a group seen once
+    keeps its message, and a group whose copies all arrive within the window
+    of its first keeps just that first one. Only groups spanning longer than
+    the window need the sequential rule (keep, then skip copies for the window,
+    then keep the next); those go to pandas with nothing but arrival times and
+    ids.
     """
     window_us = int(window_seconds) * 1_000_000
 
@@ -77,17 +82,29 @@ def drop_resends(messages: DataFrame, window_seconds: int = RESEND_WINDOW_SECOND
         return pd.DataFrame(
             {"partition": pd.Series(kept_p, dtype="int32"), "offset": pd.Series(kept_o, dtype="int64")}
         )
+
     msgs = messages.withColumn("_t", F.unix_micros("timestamp"))
-    sizes = (
-        msgs.groupBy("key", "value")
-        .agg(F.count("*").alias("_n"))
-        .where(F.col("_n") >= 2)
-        .select(F.col("key").alias("_k"), F.col("value").alias("_v"))
+    groups = msgs.groupBy("key", "value").agg(
+        F.count("*").alias("_n"),
+        F.min(F.struct("_t", "partition", "offset")).alias("_first"),
+        F.max("_t").alias("_last"),
+    )
+    repeated = groups.where(F.col("_n") >= 2)
+    short = repeated.where(F.col("_last") - F.col("_first._t") <= F.lit(window_us))
+    long = repeated.where(F.col("_last") - F.col("_first._t") > F.lit(window_us)).select(
+        F.col("key").alias("_k"), F.col("value").alias("_v")
     )
-    same = msgs["key"].eqNullSafe(sizes["_k"]) & (msgs["value"] == sizes["_v"])
-    repeated = msgs.join(sizes, same, "left_semi")
-    kept = repeated.select("key", "value", "_t", "partition", "offset").groupBy("key", "value").applyInPandas(
+    # Short groups: every copy but the first is dropped.
+    short_keys = short.select(F.col("key").alias("_k"), F.col("value").alias("_v"), "_first")
+    in_short = msgs.join(short_keys, msgs["key"].eqNullSafe(short_keys["_k"]) & (msgs["value"] == short_keys["_v"]))
+    dropped_short = in_short.where(
+        (F.col("partition") != F.col("_first.partition")) | (F.col("offset") != F.col("_first.offset"))
+    ).select("partition", "offset")
+    # Long groups: the sequential rule.
+    in_long = msgs.join(long, msgs["key"].eqNullSafe(long["_k"]) & (msgs["value"] == long["_v"]), "left_semi")
+    kept_long = in_long.select("key", "value", "_t", "partition", "offset").groupBy("key", "value").applyInPandas(
         kept_in_group, _KEEP_SCHEMA
     )
-    dropped = repeated.select("partition", "offset").join(kept, ["partition", "offset"], "left_anti")
+    dropped_long = in_long.select("partition", "offset").join(kept_long, ["partition", "offset"], "left_anti")
+    dropped = dropped_short.unionByName(dropped_long)
     return messages.join(dropped, ["partition", "offset"], "left_anti")
