@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.codec import encode_order
+from ..functions.codec import decode_messages, encode_order
 from ..operators import batches, lookups, merge, reports, sketches
 from ..schema import ENVELOPE_FIELDS, ORDER_FIELDS, ORDER_KEY, PARTITION_COL
 from ..session import new_work_dir
@@ -139,8 +139,6 @@ def hourly_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stream built from plugged-in stages: topic source, decoding transform, Parquet sink."""
-    from ..functions.codec import decode_messages
-
     work = new_work_dir(spark, "custom-stages")
     inp = Inputs(spark, data_dir)
     out = f"{work}/out"
