@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schema import ORDER_FIELDS, ORDER_KEY, PARTITION_COL, VERSION_COL
+from .ordered import ordered_scan
 from .versions import newest_first, newest_per_key
 
 MESSAGE_TIES = ("partition", "offset")
@@ -144,13 +145,13 @@ def _rank_key() -> Column:
     )
 
 
-def table_changes(stored: DataFrame, batches: DataFrame) -> DataFrame:
+def table_changes(stored: DataFrame, batches: DataFrame, min_hot_rows: int | None = None) -> DataFrame:
     """Change feed of an upserted table: per batch, the orders it inserted or updated.
 
     ``batches`` holds decoded messages with ``batch_id``. Each batch is first
     reduced to its best row per order; the table state before a batch is the
     best of the stored rows and all earlier batches' rows, a running maximum
-    over the (few) batches that touched the order.
+    over the batches that touched the order (split over tasks for hot orders).
     """
     cands = candidates(stored, batches.where(F.col("batch_id").isNotNull()), ("partition", "offset", "batch_id"))
     cands = cands.withColumn("batch_id", F.col("_tie2")).drop("_tie2")
@@ -158,10 +159,8 @@ def table_changes(stored: DataFrame, batches: DataFrame) -> DataFrame:
     best = best.withColumn("_key", _rank_key()).withColumn(
         "_row", F.struct(F.col("_key"), F.col(PARTITION_COL).alias("cat"), F.col(VERSION_COL).alias("time"))
     )
-    w = Window.partitionBy(ORDER_KEY).orderBy(F.col("batch_id").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    with_prev = best.withColumn("_prev", F.max("_row").over(w))
+    scanned = ordered_scan(best, [ORDER_KEY], [F.col("batch_id").asc_nulls_first()], running_max="_row", min_rows=min_hot_rows)
+    with_prev = scanned.withColumn("_prev", F.col("_run_max"))
     changed = with_prev.where(
         F.col("batch_id").isNotNull() & (F.col("_prev").isNull() | (F.col("_key") > F.col("_prev._key")))
     )

@@ -26,7 +26,14 @@ def test_job_matches_sql(spark, sf001, con, name):
     assert not extra and not missing, describe(extra, missing)
 
 
-SCANNED = ["rank_versions", "order_version_history", "status_transition_counts", "late_version_arrivals", "user_update_sessions"]
+SCANNED = [
+    "rank_versions",
+    "order_version_history",
+    "status_transition_counts",
+    "late_version_arrivals",
+    "user_update_sessions",
+    "table_changes_per_batch",
+]
 
 
 @pytest.mark.parametrize("name", SCANNED)
@@ -47,3 +54,15 @@ def test_hot_groups_found_with_low_floor(spark, sf001):
     decoded = Inputs(spark, sf001).decoded()
     assert hot_groups(decoded, ["order_id"]) == []
     assert len(hot_groups(decoded, ["order_id"], min_rows=1000)) >= 1
+
+
+def test_change_feed_with_split_orders_matches_sql(spark, sf001, con):
+    from ordertide.operators import batches, merge
+    from ordertide.plans.inputs import Inputs
+
+    inp = Inputs(spark, sf001)
+    assigned = batches.assign_batches(inp.decoded(), inp.offset_log())
+    # Orders touched by three or more batches are scanned in slices.
+    changes = merge.table_changes(inp.stored(), assigned, min_hot_rows=3)
+    extra, missing = diff(changes, con, ORACLES["table_changes_per_batch"])
+    assert not extra and not missing, describe(extra, missing)
