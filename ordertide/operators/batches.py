@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..schema import MAX_MESSAGES_PER_BATCH
 from ..functions.codec import seconds_between
+from ..session import materialize
 
 
 def batch_intervals(offset_log: DataFrame, messages: DataFrame) -> DataFrame:
@@ -170,17 +171,17 @@ def rate_limited_batches(messages: DataFrame, cap: int = MAX_MESSAGES_PER_BATCH,
     even slice of every partition, as the stream's admission limit does. The
     global position of each message comes from a range-partitioned sort: local
     row numbers plus the row counts of all earlier slices (one small aggregate),
-    so no single task sees the whole backlog. The sorted slices are
-    checkpointed so both passes see the same rows in the same places.
+    so no single task sees the whole backlog. The sorted slices are written
+    once so both passes see the same rows in the same places.
     """
     ids = messages.select("topic", "partition", "offset")
     n = num_slices or max(1, ids.sparkSession.sparkContext.defaultParallelism)
-    ordered = (
+    ordered = materialize(
         ids.repartitionByRange(n, "offset", "partition", "topic")
         .sortWithinPartitions("offset", "partition", "topic")
         .withColumn("_slice", F.spark_partition_id())
-        .withColumn("_mono", F.monotonically_increasing_id())
-        .checkpoint()
+        .withColumn("_mono", F.monotonically_increasing_id()),
+        "rate-limited-slices",
     )
     counts = ordered.groupBy("_slice").agg(F.count("*").alias("_n"))
     w = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

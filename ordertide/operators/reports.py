@@ -132,3 +132,34 @@ def unknown_fields(messages: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("messages"), F.min("timestamp").alias("first_seen"))
     )
 
+
+
+def partition_skew(decoded: DataFrame) -> DataFrame:
+    """Per topic partition and UTC day of arrival: messages and the hottest order's share.
+
+    Counts per (partition, day, order) are combined map-side, then the top
+    order of each partition-day is picked with a top-1 window (partial limit
+    before the shuffle). Ties go to the smaller order id; partition-days
+    without any order id report none.
+    """
+    day = utc_date("timestamp").alias("day")
+    per = decoded.groupBy("topic", "partition", day, ORDER_KEY).agg(F.count("*").alias("_n"))
+    totals = per.groupBy("topic", "partition", "day").agg(F.sum("_n").alias("messages"))
+    w = Window.partitionBy("topic", "partition", "day").orderBy(F.col("_n").desc(), F.col(ORDER_KEY).asc())
+    top = (
+        per.where(F.col(ORDER_KEY).isNotNull())
+        .withColumn("_rn", F.row_number().over(w))
+        .where(F.col("_rn") == 1)
+        .select("topic", "partition", "day", F.col(ORDER_KEY).alias("hottest_order_id"), F.col("_n").alias("hottest_messages"))
+    )
+    out = totals.join(top, ["topic", "partition", "day"], "left")
+    hottest = F.coalesce(F.col("hottest_messages"), F.lit(0)).cast("long")
+    return out.select(
+        "topic",
+        "partition",
+        "day",
+        F.col("messages").cast("long").alias("messages"),
+        "hottest_order_id",
+        hottest.alias("hottest_messages"),
+        (hottest / F.col("messages")).alias("hottest_share"),
+    )

@@ -58,3 +58,35 @@ def order_value_quantiles(table: DataFrame) -> DataFrame:
     rows = table.where(F.col("price").isNotNull() & F.col("quantity").isNotNull())
     est = rows.groupBy(PARTITION_COL).agg(F.percentile_approx(value, [0.5, 0.95], QUANTILE_ACCURACY).alias("_q"))
     return est.select(PARTITION_COL, F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
+
+
+def fulfilment_times(decoded: DataFrame) -> DataFrame:
+    """Hours from an order's first Pending version to its first Completed one, per category.
+
+    Per order, the earliest update time with status pending and the earliest
+    with status completed (trimmed, any case) are found with one aggregate;
+    orders completed no earlier than they were pending count, under the
+    category of their newest version. Per category: orders, average hours and
+    the approximate median and 95th percentile.
+    """
+    from .versions import latest_per_key
+
+    rows = decoded.where(F.col(ORDER_KEY).isNotNull() & F.col(VERSION_COL).isNotNull())
+    status = F.lower(F.trim(F.col("order_status")))
+    per_order = rows.groupBy(ORDER_KEY).agg(
+        F.min(F.when(status == "pending", F.col(VERSION_COL))).alias("_pending"),
+        F.min(F.when(status == "completed", F.col(VERSION_COL))).alias("_completed"),
+    )
+    done = per_order.where(F.col("_completed") >= F.col("_pending")).select(
+        ORDER_KEY, (seconds_between("_completed", "_pending") / F.lit(3600.0)).alias("_hours")
+    )
+    latest = latest_per_key(decoded.where(F.col(ORDER_KEY).isNotNull())).select(ORDER_KEY, PARTITION_COL)
+    joined = done.join(latest, ORDER_KEY)
+    est = joined.groupBy(PARTITION_COL).agg(
+        F.count("*").alias("orders"),
+        F.avg("_hours").alias("avg_hours"),
+        F.percentile_approx("_hours", [0.5, 0.95], QUANTILE_ACCURACY).alias("_q"),
+    )
+    return est.select(
+        PARTITION_COL, "orders", "avg_hours", F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p95_hours")
+    )

@@ -197,3 +197,13 @@ def approx_publish_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products with at least one percent of order messages."""
     return sketches.heavy_products(Inputs(spark, data_dir).decoded())
+
+
+def order_fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, hours from an order's first Pending to its first Completed version."""
+    return sketches.fulfilment_times(Inputs(spark, data_dir).decoded())
+
+
+def partition_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order-topic partition and day: messages and the hottest order's share."""
+    return reports.partition_skew(Inputs(spark, data_dir).decoded(keep=("topic", "partition", "offset", "timestamp")))

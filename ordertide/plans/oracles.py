@@ -517,7 +517,24 @@ WHERE NOT EXISTS (SELECT 1 FROM file_rows r WHERE r.category IS NOT DISTINCT FRO
 UNION ALL SELECT {ORDER_COLUMNS} FROM file_rows
 """
 
+PARTITION_SKEW_REPORT_SQL = """
+WITH per AS (
+  SELECT topic, "partition", CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day, order_id, count(*) AS n
+  FROM dec GROUP BY ALL
+),
+tot AS (SELECT topic, "partition", day, sum(n) AS messages FROM per GROUP BY ALL),
+top AS (
+  SELECT topic, "partition", day, order_id, n FROM (
+    SELECT *, row_number() OVER (PARTITION BY topic, "partition", day ORDER BY n DESC, order_id ASC) AS rn
+    FROM per WHERE order_id IS NOT NULL) WHERE rn = 1
+)
+SELECT t.topic, t."partition", t.day, CAST(t.messages AS BIGINT) AS messages, p.order_id AS hottest_order_id,
+       COALESCE(p.n, 0) AS hottest_messages, COALESCE(p.n, 0) / t.messages AS hottest_share
+FROM tot t LEFT JOIN top p ON p.topic = t.topic AND p."partition" = t."partition" AND p.day = t.day
+"""
+
 _QUERIES = {
+    "partition_skew_report": PARTITION_SKEW_REPORT_SQL,
     "rejected_files": REJECTED_FILES_SQL,
     "order_file_load": ORDER_FILE_LOAD_SQL,
     "overwrite_partitions": OVERWRITE_PARTITIONS_SQL,

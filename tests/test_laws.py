@@ -173,3 +173,36 @@ def test_batch_assignment_matches_definition(spark):
     for (p, o), b in got.items():
         cands = [bid for (pp, bid), e in ends.items() if pp == p and e > o]
         assert b == (min(cands) if cands else None)
+
+
+def test_fulfilment_times_match_brute_force(spark, sf001):
+    dec = Inputs(spark, sf001).decoded().collect()
+    first = {}
+    newest = {}
+    for r in dec:
+        k, t = r["order_id"], r["updated_time"]
+        if k is None:
+            continue
+        rank = (t is not None, t or dt.datetime.min, r["partition"], r["offset"])
+        if k not in newest or rank > newest[k][0]:
+            newest[k] = (rank, r["category"])
+        if t is None or r["order_status"] is None:
+            continue
+        s = r["order_status"].strip().lower()
+        if s in ("pending", "completed"):
+            cur = first.setdefault(k, {})
+            cur[s] = min(cur.get(s, t), t)
+    hours = collections.defaultdict(list)
+    for k, d in first.items():
+        if "pending" in d and "completed" in d and d["completed"] >= d["pending"]:
+            hours[newest[k][1]].append((d["completed"] - d["pending"]).total_seconds() / 3600)
+    got = {r["category"]: r for r in feed.order_fulfilment_times(spark, sf001).collect()}
+    assert set(got) == set(hours)
+    for cat, vals in hours.items():
+        vals.sort()
+        r = got[cat]
+        assert r["orders"] == len(vals)
+        assert abs(r["avg_hours"] - sum(vals) / len(vals)) < 1e-6
+        for q, col in ((0.5, "p50_hours"), (0.95, "p95_hours")):
+            ranks = [i for i, v in enumerate(vals) if abs(v - r[col]) < 1e-9]
+            assert ranks and min(abs(i + 1 - q * len(vals)) for i in ranks) <= max(1.0, 0.01 * len(vals)) + 1
