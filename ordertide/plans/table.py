@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.codec import decode_messages, encode_order
 from ..operators import batches, lookups, merge, reports, sketches
 from ..schema import ENVELOPE_FIELDS, ORDER_FIELDS, ORDER_KEY, PARTITION_COL
-from ..session import new_work_dir
+from ..session import materialize, new_work_dir
 from ..sources import order_files
 from ..sources.order_table import OrderTable
 from ..sources.publish import keyed_order_messages, order_messages, publish_to_folder
@@ -222,9 +222,11 @@ def table_changes_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_vs_upsert_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders the partition-replacing job loses, duplicates or leaves stale."""
     inp = Inputs(spark, data_dir)
-    assigned = batches.assign_batches(inp.decoded(), inp.offset_log()).where(F.col("batch_id").isNotNull())
-    replaced = merge.merge_replace_partitions(inp.stored(), assigned, "batch_id")
-    return merge.replace_vs_upsert(replaced, inp.current_table())
+    # Both tables are built from the same decoded, batch-tagged messages: decode once.
+    tagged = materialize(batches.assign_batches(inp.decoded(), inp.offset_log()), "decoded-batches")
+    replaced = merge.merge_replace_partitions(inp.stored(), tagged.where(F.col("batch_id").isNotNull()), "batch_id")
+    upserted = merge.merge_upsert(inp.stored(), tagged)
+    return merge.replace_vs_upsert(replaced, upserted)
 
 
 # -- encode, publish, export, load ----------------------------------------------------
