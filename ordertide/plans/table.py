@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.codec import decode_messages, encode_order
 from ..operators import batches, lookups, merge, reports, sketches
-from ..schema import ENVELOPE_FIELDS, ORDER_FIELDS, ORDER_KEY, PARTITION_COL
+from ..schema import ENVELOPE_FIELDS, ORDER_KEY, PARTITION_COL
 from ..session import materialize, new_work_dir
 from ..sources import order_files
 from ..sources.order_table import OrderTable

@@ -4,14 +4,10 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
-import json
-
-import pytest
 from pyspark.sql import functions as F
 
-from helpers import envelope, messages_df, order
-from ordertide.functions.codec import decode_messages, parse_order
-from ordertide.operators import batches, sessions, sketches
+from ordertide.functions.codec import parse_order
+from ordertide.operators import batches, sessions
 from ordertide.plans import feed, table
 from ordertide.plans.inputs import Inputs
 from ordertide.schema import ENVELOPE_SCHEMA, ORDER_FIELDS
