@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..schema import ORDER_KEY, VERSION_COL
 from ..session import materialize
@@ -50,9 +48,64 @@ def user_sessions(decoded: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, mi
     )
 
 
-_KEEP_SCHEMA = T.StructType(
-    [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType())]
-)
+def _resend_orbits(rows: DataFrame, window_us: int) -> DataFrame:
+    """Kept (gid, partition, offset) of long-span groups under the sequential resend rule.
+
+    Within a group (``_gid``) in arrival order, copy 1 is kept and after a kept
+    copy the next kept one is g(i): the first copy arriving more than the window
+    after copy i. The kept copies are the orbit 1, g(1), g(g(1)), ... of that
+    function. g comes from one ordered scan over the copies and "probe" rows
+    placed one window after each copy; the orbit is then collected by pointer
+    doubling, so each round is a join and the number of rounds grows with the
+    logarithm of the orbit length. Hot groups are split by the ordered scans.
+    """
+    order = [F.col("_t").asc(), F.col("partition").asc(), F.col("offset").asc()]
+    numbered = materialize(ordered_scan(rows, ["_gid"], order).select("_gid", "_t", "partition", "offset", "_pos"), "resend-copies")
+    copies = numbered.select(
+        "_gid", F.col("_t").alias("_at"), F.lit(0).alias("_kind"), F.col("_pos").alias("_mpos"), F.lit(None).cast("long").alias("_src")
+    )
+    probes = numbered.select(
+        "_gid",
+        (F.col("_t") + F.lit(window_us)).alias("_at"),
+        F.lit(1).alias("_kind"),
+        F.lit(None).cast("long").alias("_mpos"),
+        F.col("_pos").cast("long").alias("_src"),
+    )
+    both = copies.unionByName(probes)
+    # Copies at exactly one window after a copy are still within it: they sort before the probe.
+    scanned = ordered_scan(
+        both, ["_gid"], [F.col("_at").asc(), F.col("_kind").asc(), F.col("_mpos").asc(), F.col("_src").asc()], running_max="_mpos"
+    )
+    sizes = numbered.groupBy("_gid").agg(F.max("_pos").alias("_size"))
+    nxt = F.coalesce(F.col("_run_max"), F.lit(0)) + 1
+    step = materialize(
+        scanned.where(F.col("_kind") == 1)
+        .join(sizes, "_gid")
+        .select("_gid", F.col("_src").alias("_from"), F.when(nxt <= F.col("_size"), nxt).cast("long").alias("_to")),
+        "resend-steps",
+    )
+    orbit = materialize(sizes.select("_gid", F.lit(1).cast("long").alias("_at_pos")), "resend-orbit-0")
+    jump = step
+    rounds = 0
+    while True:
+        rounds += 1
+        reached = orbit.join(jump, (orbit["_gid"] == jump["_gid"]) & (orbit["_at_pos"] == jump["_from"])).select(
+            orbit["_gid"], F.col("_to").alias("_at_pos")
+        ).where(F.col("_at_pos").isNotNull())
+        grown = materialize(orbit.unionByName(reached).distinct(), f"resend-orbit-{rounds}")
+        if grown.count() == orbit.count():
+            break
+        orbit = grown
+        j2 = jump.select(F.col("_gid").alias("_g2"), F.col("_from").alias("_f2"), F.col("_to").alias("_t2"))
+        jump = materialize(
+            jump.join(j2, (jump["_gid"] == j2["_g2"]) & (jump["_to"] == j2["_f2"]), "left").select(
+                "_gid", "_from", F.col("_t2").alias("_to")
+            ),
+            f"resend-jump-{rounds}",
+        )
+    return numbered.join(
+        orbit, (numbered["_gid"] == orbit["_gid"]) & (numbered["_pos"] == orbit["_at_pos"]), "left_semi"
+    ).select("_gid", "partition", "offset")
 
 
 def drop_resends(messages: DataFrame, window_seconds: int = RESEND_WINDOW_SECONDS) -> DataFrame:
@@ -60,29 +113,13 @@ def drop_resends(messages: DataFrame, window_seconds: int = RESEND_WINDOW_SECOND
 
     ``messages`` are distinct messages of one topic; arrival order is broker
     time, then partition, then offset. One aggregate per (key, payload) group
-    settles most cases on the JVM with map-side combine: a group seen once
-    keeps its message, and a group whose copies all arrive within the window
-    of its first keeps just that first one. Only groups spanning longer than
-    the window need the sequential rule (keep, then skip copies for the window,
-    then keep the next); those go to pandas with nothing but arrival times and
-    ids.
+    settles most cases with map-side combine: a group seen once keeps its
+    message, and a group whose copies all arrive within the window of its
+    first keeps just that first one. Groups spanning longer follow the
+    sequential rule (keep, skip copies for the window, keep the next), which
+    :func:`_resend_orbits` evaluates with joins rather than one pass per group.
     """
     window_us = int(window_seconds) * 1_000_000
-
-    def kept_in_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        # Greedy pass over one (key, value) group in arrival order.
-        pdf = pdf.sort_values(["_t", "partition", "offset"], kind="mergesort")
-        kept_p, kept_o = [], []
-        last = None
-        for t, p, o in zip(pdf["_t"].to_numpy(), pdf["partition"].to_numpy(), pdf["offset"].to_numpy()):
-            if last is None or t - last > window_us:
-                kept_p.append(int(p))
-                kept_o.append(int(o))
-                last = t
-        return pd.DataFrame(
-            {"partition": pd.Series(kept_p, dtype="int32"), "offset": pd.Series(kept_o, dtype="int64")}
-        )
-
     msgs = messages.withColumn("_t", F.unix_micros("timestamp"))
     groups = msgs.groupBy("key", "value").agg(
         F.count("*").alias("_n"),
@@ -90,21 +127,26 @@ def drop_resends(messages: DataFrame, window_seconds: int = RESEND_WINDOW_SECOND
         F.max("_t").alias("_last"),
     )
     repeated = groups.where(F.col("_n") >= 2)
-    short = repeated.where(F.col("_last") - F.col("_first._t") <= F.lit(window_us))
-    long = repeated.where(F.col("_last") - F.col("_first._t") > F.lit(window_us)).select(
-        F.col("key").alias("_k"), F.col("value").alias("_v")
-    )
+    span = F.col("_last") - F.col("_first._t")
     # Short groups: every copy but the first is dropped.
-    short_keys = short.select(F.col("key").alias("_k"), F.col("value").alias("_v"), "_first")
+    short_keys = repeated.where(span <= F.lit(window_us)).select(
+        F.col("key").alias("_k"), F.col("value").alias("_v"), "_first"
+    )
     in_short = msgs.join(short_keys, msgs["key"].eqNullSafe(short_keys["_k"]) & (msgs["value"] == short_keys["_v"]))
     dropped_short = in_short.where(
         (F.col("partition") != F.col("_first.partition")) | (F.col("offset") != F.col("_first.offset"))
     ).select("partition", "offset")
-    # Long groups: the sequential rule.
-    in_long = msgs.join(long, msgs["key"].eqNullSafe(long["_k"]) & (msgs["value"] == long["_v"]), "left_semi")
-    kept_long = in_long.select("key", "value", "_t", "partition", "offset").groupBy("key", "value").applyInPandas(
-        kept_in_group, _KEEP_SCHEMA
+    # Long groups: a compact id per group, then the sequential rule by joins.
+    long_keys = materialize(
+        repeated.where(span > F.lit(window_us)).select(
+            F.col("key").alias("_k"), F.col("value").alias("_v"), F.monotonically_increasing_id().alias("_gid")
+        ),
+        "resend-groups",
+    )
+    in_long = msgs.join(long_keys, msgs["key"].eqNullSafe(long_keys["_k"]) & (msgs["value"] == long_keys["_v"])).select(
+        "_gid", "_t", "partition", "offset"
     )
-    dropped_long = in_long.select("partition", "offset").join(kept_long, ["partition", "offset"], "left_anti")
+    kept_long = _resend_orbits(in_long, window_us)
+    dropped_long = in_long.join(kept_long, ["_gid", "partition", "offset"], "left_anti").select("partition", "offset")
     dropped = dropped_short.unionByName(dropped_long)
     return messages.join(dropped, ["partition", "offset"], "left_anti")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from ordertide.functions.codec import parse_order
@@ -202,3 +204,31 @@ def test_fulfilment_times_match_brute_force(spark, sf001):
         for q, col in ((0.5, "p50_hours"), (0.95, "p95_hours")):
             ranks = [i for i, v in enumerate(vals) if abs(v - r[col]) < 1e-9]
             assert ranks and min(abs(i + 1 - q * len(vals)) for i in ranks) <= max(1.0, 0.01 * len(vals)) + 1
+
+
+@pytest.mark.parametrize("split", [False, True])
+def test_drop_resends_random_long_groups(spark, split):
+    import random
+
+    rng = random.Random(7)
+    base = dt.datetime(2025, 1, 1)
+    rows = []
+    offset = 0
+    # Made-up resend bursts: a few payloads resent over days, some exactly 48 hours apart.
+    for g in range(12):
+        key = None if g % 5 == 0 else f"k{g % 3}".encode()
+        value = f"payload-{g}".encode()
+        hours = [0]
+        for _ in range(rng.randint(2, 40)):
+            hours.append(hours[-1] + rng.choice([0, 1, 12, 24, 47, 48, 49, 72]))
+        for h in hours:
+            rows.append((key, value, "shop.order-updates", rng.randint(0, 3), offset, base + dt.timedelta(hours=h), 0))
+            offset += 1
+    df = spark.createDataFrame(rows, ENVELOPE_SCHEMA)
+    if split:
+        spark.conf.set("spark.ordertide.hotGroupRows", "5")
+    try:
+        got = sorted((r["partition"], r["offset"]) for r in sessions.drop_resends(df).collect())
+    finally:
+        spark.conf.unset("spark.ordertide.hotGroupRows")
+    assert got == _brute_force_resends(df.collect(), 48 * 3600 * 1_000_000)
