@@ -1,9 +1,9 @@
 """Table write semantics as DataFrame transformations.
 
-* **upsert** (the documented behaviour): one row per order, the newest
+* **upsert**: one row per order, the newest
   version wins against the stored row; equal times go to the incoming row,
   then to the later message; among stored rows alone to the greater category.
-* **replace partitions** (the behaviour of the running job): keep each order's
+* **replace partitions**: keep each order's
   newest row within the batch, then replace every category partition the batch
   touches, without looking at what the table holds.
 

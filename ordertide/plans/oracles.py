@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the jobs, written straight from their definitions.
+"""DuckDB SQL stating what the jobs return, written straight from their definitions.
 
 Each query runs over the data folder's tables registered as views under their
 own names (``order_messages``, ``stored_orders``, ...). They restate the rules

@@ -1,4 +1,4 @@
-"""Every job with reference SQL gives exactly the SQL's rows on the sf0.01 tables."""
+"""Every job with DuckDB SQL stating its result gives exactly the SQL's rows on the sf0.01 tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Write semantics: partition replacement (as the job runs) and upsert (as documented)."""
+"""Write semantics: replacing the partitions a batch touches, and keyed upsert."""
 
 from __future__ import annotations
 
