@@ -62,6 +62,7 @@ def test_clean_and_reject_partition_the_messages(spark, decoded):
 
 
 def test_encode_round_trip(spark):
+    # Made-up orders, one with non-ASCII text and quotes, one all NULL.
     rows = [
         ("ORD1", "U", "P", 'Café "quoted"', "Books", 1.1, 3, dt.date(2024, 1, 2), "Paid", None, dt.datetime(2024, 1, 2, 3, 4, 5)),
         (None, None, None, None, None, None, None, None, None, None, None),
