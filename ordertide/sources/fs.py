@@ -38,3 +38,9 @@ def touch(spark: SparkSession, path: str, text: str = "") -> None:
             out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create a folder (and its parents)."""
+    fs, p = _path(spark, path)
+    fs.mkdirs(p)

@@ -2,9 +2,10 @@
 
 Layout under the table root::
 
-    version-00001/category_key=v_Books/part-....parquet
+    version-00001/category_key=v_Books/order_bucket=0/part-....parquet
     version-00001/category_key=__HIVE_DEFAULT_PARTITION__/...   (NULL category)
     _commits/00001                                             (marker)
+    _buckets/1                                                 (bucket count)
 
 ``category`` itself stays a data column, so values come back exactly as
 written: the empty string stays empty and digit-only text stays text. The
@@ -26,12 +27,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..schema import ORDER_FIELDS, ORDER_SCHEMA, PARTITION_COL
+from ..schema import ORDER_FIELDS, ORDER_KEY, ORDER_SCHEMA, PARTITION_COL
 from . import fs
 
 LAYOUT_COL = "category_key"
+BUCKET_COL = "order_bucket"
 _PREFIX = "v_"
-TABLE_SCHEMA = T.StructType(list(ORDER_SCHEMA.fields) + [T.StructField(LAYOUT_COL, T.StringType())])
+TABLE_SCHEMA = T.StructType(
+    list(ORDER_SCHEMA.fields)
+    + [T.StructField(LAYOUT_COL, T.StringType()), T.StructField(BUCKET_COL, T.IntegerType())]
+)
 
 # Rows per file aimed at when a partition is rewritten whole (about 128 MB of orders).
 TARGET_ROWS_PER_FILE = 1_000_000
@@ -43,11 +48,20 @@ def layout_key(category: str = PARTITION_COL):
 
 
 class OrderTable:
-    """A category-partitioned order table at ``root``."""
+    """A category-partitioned order table at ``root``.
+
+    Inside each category folder, orders are spread over ``buckets`` sub-folders
+    by a hash of ``order_id`` (``order_bucket=N``). An upsert then reads and
+    rewrites only the (category, bucket) folders that hold its orders, not whole
+    categories. The bucket count is fixed when the table is first written:
+    given explicitly, or sized so the largest category's buckets hold about
+    ``TARGET_ROWS_PER_FILE`` rows each (1 for small tables).
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._buckets = buckets
 
     # -- versions -------------------------------------------------------------
     def current_version(self) -> int | None:
@@ -72,6 +86,27 @@ class OrderTable:
     def exists(self) -> bool:
         return self.current_version() is not None
 
+    @property
+    def buckets(self) -> int:
+        """Bucket count of the table (recorded in its ``_buckets`` file)."""
+        if self._buckets is None:
+            names = fs.list_dirs(self.spark, f"{self.root}/_buckets")
+            self._buckets = int(names[0]) if names else 1
+        return self._buckets
+
+    def _record_buckets(self, n: int) -> None:
+        if not fs.list_dirs(self.spark, f"{self.root}/_buckets"):
+            fs.make_dir(self.spark, f"{self.root}/_buckets/{int(n)}")
+        self._buckets = int(n)
+
+    def bucket(self, order_id: str = ORDER_KEY):
+        """Bucket of an order: a hash of its id modulo the bucket count."""
+        return F.pmod(F.xxhash64(F.col(order_id)), F.lit(self.buckets)).cast("int")
+
+    def partition_keys(self, rows: DataFrame) -> DataFrame:
+        """(category_key, order_bucket) folder of each row."""
+        return rows.select(layout_key().alias(LAYOUT_COL), self.bucket().alias(BUCKET_COL))
+
     # -- create and read ------------------------------------------------------
     def ensure(self) -> bool:
         """Create an empty table with the declared schema if none exists.
@@ -80,6 +115,7 @@ class OrderTable:
         """
         if self.exists():
             return False
+        self._record_buckets(self._buckets or 1)
         empty = self.spark.createDataFrame([], TABLE_SCHEMA)
         self._publish(empty)
         return True
@@ -89,51 +125,77 @@ class OrderTable:
         path = self.data_path()
         self.spark.catalog.refreshByPath(path)
         df = self.spark.read.schema(TABLE_SCHEMA).option("basePath", path).parquet(path)
-        cols = ORDER_FIELDS + ([LAYOUT_COL] if with_layout else [])
+        cols = ORDER_FIELDS + ([LAYOUT_COL, BUCKET_COL] if with_layout else [])
         return df.select(*cols)
 
-    def read_partitions(self, categories: list) -> DataFrame:
-        """Rows of the given category values only (the scan reads just their folders)."""
-        values = [f"{_PREFIX}{c}" for c in categories if c is not None]
-        cond = F.col(LAYOUT_COL).isin(values) if values else F.lit(False)
-        if any(c is None for c in categories):
-            cond = cond | F.col(LAYOUT_COL).isNull()
+    def read_partitions(self, keys: list[tuple]) -> DataFrame:
+        """Rows of the given (category_key, order_bucket) folders only; the scan reads just those."""
+        by_layout: dict = {}
+        for layout, b in keys:
+            by_layout.setdefault(layout, set()).add(int(b))
+        cond = F.lit(False)
+        for layout, bs in by_layout.items():
+            on_layout = F.col(LAYOUT_COL).isNull() if layout is None else (F.col(LAYOUT_COL) == F.lit(layout))
+            cond = cond | (on_layout & F.col(BUCKET_COL).isin(sorted(bs)))
         return self.read(with_layout=True).where(cond).select(*ORDER_FIELDS)
 
     # -- writes ---------------------------------------------------------------
     def replace_all(self, rows: DataFrame, target_rows_per_file: int = TARGET_ROWS_PER_FILE) -> int:
         """Write ``rows`` as a new version and publish it atomically."""
-        return self._publish(self._sized(rows.select(*ORDER_FIELDS), target_rows_per_file))
+        rows = rows.select(*ORDER_FIELDS)
+        if not self.exists() and self._buckets is None:
+            largest = rows.groupBy(PARTITION_COL).count().agg(F.max("count")).first()[0] or 0
+            self._record_buckets(max(1, -(-int(largest) // target_rows_per_file)))
+        elif not self.exists():
+            self._record_buckets(self._buckets)
+        return self._publish(self._sized(rows, target_rows_per_file))
 
     def compact(self, target_rows_per_file: int = TARGET_ROWS_PER_FILE) -> int:
         """Rewrite each category partition into few large files, same contents."""
         return self.replace_all(self.read(), target_rows_per_file)
 
-    def overwrite_partitions(self, rows: DataFrame, touched: list | None = None) -> None:
-        """Replace every category partition present in ``rows``; keep the others.
+    def overwrite_partitions(self, rows: DataFrame, touched: list[tuple] | None = None) -> None:
+        """Replace every (category, bucket) folder present in ``rows``; keep the others.
 
-        ``touched`` optionally lists further category values whose partitions
-        must end up holding only what ``rows`` has for them, possibly nothing.
+        ``touched`` optionally lists further (category_key, order_bucket) folders
+        that must end up holding only what ``rows`` has for them, possibly nothing.
         """
         emptied: list = []
         if touched is not None:
             # Decided before the write: afterwards ``rows`` may no longer be readable
             # from the files it was computed from.
-            written = {r[0] for r in rows.select(PARTITION_COL).distinct().collect()}
-            emptied = [c for c in set(touched) if c not in written]
-        out = rows.select(*ORDER_FIELDS).withColumn(LAYOUT_COL, layout_key())
+            written = {tuple(r) for r in self.partition_keys(rows).distinct().collect()}
+            emptied = [k for k in set(map(tuple, touched)) if k not in written]
+        out = rows.select(*ORDER_FIELDS).withColumn(LAYOUT_COL, layout_key()).withColumn(BUCKET_COL, self.bucket())
         path = self.data_path()
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(LAYOUT_COL)
+            .partitionBy(LAYOUT_COL, BUCKET_COL)
             .parquet(path)
         )
         if emptied:
             self._empty_partitions(emptied)
 
-    def _empty_partitions(self, emptied: list) -> None:
-        """Overwrite with no rows the partitions of the ``emptied`` category values."""
+    def replace_categories(self, rows: DataFrame) -> None:
+        """Replace every category present in ``rows`` whole (all its buckets); keep the others.
+
+        ``rows`` is read twice (its folders, then the write), so callers cache it.
+        """
+        written = {tuple(r) for r in self.partition_keys(rows).distinct().collect()}
+        layouts = {k[0] for k in written}
+        values = [v for v in layouts if v is not None]
+        on_layouts = F.col(LAYOUT_COL).isin(values) if values else F.lit(False)
+        if None in layouts:
+            on_layouts = on_layouts | F.col(LAYOUT_COL).isNull()
+        existing = self.read(with_layout=True).where(on_layouts).select(LAYOUT_COL, BUCKET_COL).distinct().collect()
+        emptied = [tuple(r) for r in existing if tuple(r) not in written]
+        self.overwrite_partitions(rows)
+        if emptied:
+            self._empty_partitions(emptied)
+
+    def _empty_partitions(self, emptied: list[tuple]) -> None:
+        """Overwrite with no rows the ``emptied`` (category_key, order_bucket) folders."""
         path = self.data_path()
         self.spark.catalog.refreshByPath(path)
         folders = (
@@ -146,23 +208,24 @@ class OrderTable:
             self.spark.createDataFrame([], ORDER_SCHEMA).write.mode("overwrite").parquet(row["folder"])
 
     def _sized(self, rows: DataFrame, target_rows_per_file: int) -> DataFrame:
-        """Spread each category over ceil(rows / target) write tasks, no more."""
-        keyed = rows.withColumn(LAYOUT_COL, layout_key())
-        counts = keyed.groupBy(F.col(LAYOUT_COL).alias("_ck")).agg(
+        """Spread each (category, bucket) folder over ceil(rows / target) write tasks, no more."""
+        keyed = rows.withColumn(LAYOUT_COL, layout_key()).withColumn(BUCKET_COL, self.bucket())
+        counts = keyed.groupBy(F.col(LAYOUT_COL).alias("_ck"), F.col(BUCKET_COL).alias("_cb")).agg(
             F.greatest(F.lit(1), F.ceil(F.count("*") / F.lit(target_rows_per_file))).alias("_files")
         )
         chunk = F.pmod(F.xxhash64(*ORDER_FIELDS), F.col("_files"))
+        same = keyed[LAYOUT_COL].eqNullSafe(counts["_ck"]) & (keyed[BUCKET_COL] == counts["_cb"])
         return (
-            keyed.join(counts, keyed[LAYOUT_COL].eqNullSafe(counts["_ck"]), "left")
+            keyed.join(counts, same, "left")
             .select(*[keyed[c] for c in keyed.columns], chunk.alias("_chunk"))
-            .repartition(LAYOUT_COL, "_chunk")
+            .repartition(LAYOUT_COL, BUCKET_COL, "_chunk")
             .drop("_chunk")
         )
 
     def _publish(self, rows: DataFrame) -> int:
         version = (self.current_version() or 0) + 1
         path = f"{self.root}/version-{version:05d}"
-        rows.write.mode("errorifexists").partitionBy(LAYOUT_COL).parquet(path)
+        rows.write.mode("errorifexists").partitionBy(LAYOUT_COL, BUCKET_COL).parquet(path)
         fs.touch(self.spark, f"{self.root}/_commits/{version:05d}")
         return version
 

@@ -62,7 +62,7 @@ def test_compaction_leaves_few_files_per_partition(spark, tmp_path):
 
     def files_per_partition():
         root = pathlib.Path(table.data_path().replace("file:", ""))
-        return {d.name: len(list(d.glob("*.parquet"))) for d in root.iterdir() if d.is_dir()}
+        return {d.name: len(list(d.rglob("*.parquet"))) for d in root.iterdir() if d.is_dir()}
 
     before = files_per_partition()
     assert max(before.values()) > 1

@@ -42,10 +42,11 @@ def _versions(rows):
     return sorted(times[r["updated_time"].strftime("%Y-%m-%d %H:%M:%S")] for r in rows)
 
 
+@pytest.mark.parametrize("buckets", [1, 4])
 @pytest.mark.parametrize("mode", ["replace", "upsert"])
-def test_scenario_batch_by_batch_with_restarts(spark, tmp_path, mode):
+def test_scenario_batch_by_batch_with_restarts(spark, tmp_path, mode, buckets):
     source = tmp_path / "topic"
-    table = OrderTable(spark, str(tmp_path / "table"))
+    table = OrderTable(spark, str(tmp_path / "table"), buckets=buckets)
     checkpoint = str(tmp_path / "checkpoint")
     for step, offsets in enumerate(BATCHES):
         rows = envelope([SCENARIO[i] for i in offsets], start_offset=offsets[0])
@@ -60,11 +61,12 @@ def test_scenario_batch_by_batch_with_restarts(spark, tmp_path, mode):
     assert final.where("order_id = 'ORD041' AND product_name = 'Wireless Mouse3'").count() == 1
 
 
-def test_upsert_removes_moved_order_and_empties_partition(spark, tmp_path):
+@pytest.mark.parametrize("buckets", [1, 4])
+def test_upsert_removes_moved_order_and_empties_partition(spark, tmp_path, buckets):
     from helpers import order
 
     source = tmp_path / "topic"
-    table = OrderTable(spark, str(tmp_path / "table"))
+    table = OrderTable(spark, str(tmp_path / "table"), buckets=buckets)
     checkpoint = str(tmp_path / "checkpoint")
     for step, payload in enumerate([order("a", "X", 1), order("a", "Y", 2)]):
         rows = envelope([payload], start_offset=step)
@@ -90,3 +92,19 @@ def test_table_keeps_empty_and_digit_categories(spark, tmp_path):
     table.compact()
     assert table.current_version() == before + 1
     assert sorted((r["order_id"], r["category"]) for r in table.read().collect()) == got
+
+
+def test_replace_mode_replaces_every_bucket_of_a_category(spark, tmp_path):
+    from helpers import order
+
+    source = tmp_path / "topic"
+    table = OrderTable(spark, str(tmp_path / "table"), buckets=4)
+    checkpoint = str(tmp_path / "checkpoint")
+    batches = [[order(f"o{i}", "X", 1) for i in range(8)], [order("o0", "X", 2)]]
+    offset = 0
+    for step, payloads in enumerate(batches):
+        rows = envelope(payloads, start_offset=offset)
+        offset += len(payloads)
+        spark.createDataFrame(rows, ENVELOPE_SCHEMA).write.parquet(str(source / f"batch={step}"))
+        run_to_end(OrderStreamJob(table, mode="replace").start(stream_topic(spark, str(source)), checkpoint), 600)
+    assert [(r["order_id"], r["updated_time"].hour) for r in table.read().collect()] == [("o0", 2)]
