@@ -84,7 +84,10 @@ def last_committed_batch(batch_commits: DataFrame):
 
 
 def committed_positions(offset_log: DataFrame, batch_commits: DataFrame) -> DataFrame:
-    """End offset per partition of the last committed batch (empty when none)."""
+    """End offset per partition of the last committed batch (empty when none).
+
+    One row per topic partition, so callers broadcast it.
+    """
     last = last_committed_batch(batch_commits)
     plan = offset_log.select("batch_id", "topic", "partition", "end_offset").dropDuplicates(
         ["batch_id", "topic", "partition"]
@@ -137,7 +140,7 @@ def batch_latency(messages: DataFrame, offset_log: DataFrame, batch_commits: Dat
 
 def consumer_lag(messages: DataFrame, offset_log: DataFrame, batch_commits: DataFrame) -> DataFrame:
     """Per partition: newest offset, committed position and messages not yet committed."""
-    committed = committed_positions(offset_log, batch_commits)
+    committed = F.broadcast(committed_positions(offset_log, batch_commits))
     with_pos = messages.join(committed, ["topic", "partition"], "left")
     behind = F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset"))
     return with_pos.groupBy("topic", "partition").agg(
@@ -156,7 +159,7 @@ def resume_plan(messages: DataFrame, offset_log: DataFrame, batch_commits: DataF
     go to new batches (``replay_batch_id`` NULL).
     """
     last = last_committed_batch(batch_commits)
-    committed = committed_positions(offset_log, batch_commits)
+    committed = F.broadcast(committed_positions(offset_log, batch_commits))
     pending = messages.join(committed, ["topic", "partition"], "left").where(
         F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset"))
     ).select(*messages.columns)

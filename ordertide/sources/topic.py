@@ -121,8 +121,12 @@ def from_start_offsets(messages: DataFrame, start_offsets: DataFrame) -> DataFra
     A partition without a start position is read from its earliest offset.
     ``start_offsets`` holds one row per (topic, partition): a tiny side.
     """
-    starts = start_offsets.dropDuplicates(["topic", "partition"]).select(
-        F.col("topic").alias("_s_topic"), F.col("partition").alias("_s_partition"), "start_offset"
+    # One row per topic partition: small by construction, so it is broadcast and
+    # a busy partition's messages are never gathered by the join.
+    starts = F.broadcast(
+        start_offsets.dropDuplicates(["topic", "partition"]).select(
+            F.col("topic").alias("_s_topic"), F.col("partition").alias("_s_partition"), "start_offset"
+        )
     )
     joined = messages.join(
         starts,
