@@ -33,16 +33,18 @@ def batch_intervals(offset_log: DataFrame, messages: DataFrame) -> DataFrame:
     plan = offset_log.select("batch_id", "topic", "partition", "end_offset").dropDuplicates(
         ["batch_id", "topic", "partition"]
     )
-    firsts = messages.groupBy("topic", "partition").agg(F.min("offset").alias("_first"))
+    firsts = messages.groupBy("topic", "partition").agg(F.min("offset").alias("_first"), F.max("offset").alias("_last"))
     w = Window.partitionBy("topic", "partition").orderBy("batch_id")
     prev_end = F.max("end_offset").over(w.rowsBetween(Window.unboundedPreceding, -1))
     with_start = plan.join(firsts, ["topic", "partition"], "left").withColumn(
         "start_offset",
         F.coalesce(prev_end, F.least(F.col("_first"), F.col("end_offset")), F.col("end_offset")),
     )
-    return with_start.where(F.col("start_offset") < F.col("end_offset")).select(
-        "batch_id", "topic", "partition", "start_offset", "end_offset"
-    )
+    # Offsets past the partition's last message hold nothing to match: clamp the end
+    # so a far-off planned end does not fan out into empty offset buckets.
+    clamped_end = F.least(F.col("end_offset"), F.coalesce(F.col("_last") + 1, F.col("end_offset")))
+    clamped = with_start.select("batch_id", "topic", "partition", "start_offset", clamped_end.alias("end_offset"))
+    return clamped.where(F.col("start_offset") < F.col("end_offset"))
 
 
 def _bucket_width(intervals: DataFrame) -> int:
