@@ -232,3 +232,15 @@ def test_drop_resends_random_long_groups(spark, split):
     finally:
         spark.conf.unset("spark.ordertide.hotGroupRows")
     assert got == _brute_force_resends(df.collect(), 48 * 3600 * 1_000_000)
+
+
+def test_batch_assignment_with_far_offsets(spark):
+    # Made-up offset log whose last planned end lies far beyond the landed messages.
+    log = spark.createDataFrame(
+        [(1, "t", 0, 1_000_000_005), (2, "t", 0, 1_000_000_010), (3, "t", 0, 10**15)],
+        "batch_id long, topic string, partition int, end_offset long",
+    )
+    offsets = [1_000_000_000 + i for i in range(0, 20, 3)]
+    msgs = spark.createDataFrame([("t", 0, o) for o in offsets], "topic string, partition int, offset long")
+    got = {r["offset"]: r["batch_id"] for r in batches.assign_batches(msgs, log).collect()}
+    assert got == {o: (1 if o < 1_000_000_005 else 2 if o < 1_000_000_010 else 3) for o in offsets}
