@@ -54,3 +54,22 @@ def test_upsert_ignores_batch_cuts(spark):
     for cut in range(1, len(msgs)):
         assert _apply(spark, [msgs[:cut], msgs[cut:]], "upsert") == whole
     assert whole == [("a", "Z", 3), ("b", "X", 1), ("c", "Z", 4)]
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_upsert_laws_on_random_feeds(spark, seed):
+    import random
+
+    rng = random.Random(seed)
+    # Made-up feed: a few orders moving between categories, with ties and missing times.
+    msgs = [
+        (rng.choice(["a", "b", "c", "d"]), rng.choice(["X", "Y", None]), rng.choice([None, 1, 2, 2, 3, 4]))
+        for _ in range(12)
+    ]
+    whole = _apply(spark, [msgs], "upsert")
+    cuts = sorted(rng.sample(range(1, len(msgs)), 2))
+    parts = [msgs[: cuts[0]], msgs[cuts[0] : cuts[1]], msgs[cuts[1] :]]
+    assert _apply(spark, parts, "upsert") == whole
+    assert _apply(spark, parts + [parts[-1]], "upsert") == whole
+    keys = [k for k, _, _ in whole]
+    assert len(keys) == len(set(keys))
