@@ -156,30 +156,36 @@ def custom_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- lookups on the current table ---------------------------------------------------
 def lookup_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status of each probe's order in the current table."""
     inp = Inputs(spark, data_dir)
     return lookups.lookup_status(inp.current_table(), inp.probes())
 
 
 def filter_in_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current rows of the orders the probes name."""
     inp = Inputs(spark, data_dir)
     return lookups.filter_in_list(inp.current_table(), inp.probes())
 
 
 def count_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many current rows the probes' order ids match."""
     inp = Inputs(spark, data_dir)
     return lookups.count_orders(inp.current_table(), inp.probes())
 
 
 def integrity_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per probe, whether the current row carries the expected product name."""
     inp = Inputs(spark, data_dir)
     return lookups.integrity_match(inp.current_table(), inp.probes())
 
 
 def most_recent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two most recently updated orders of the current table."""
     return lookups.most_recent_orders(Inputs(spark, data_dir).current_table())
 
 
 def recent_orders_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two most recently updated orders of each category."""
     return lookups.recent_orders_per_category(Inputs(spark, data_dir).current_table())
 
 
@@ -191,10 +197,12 @@ def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 95th percentile of order value per category."""
     return sketches.order_value_quantiles(Inputs(spark, data_dir).current_table())
 
 
 def duplicate_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that occupy several rows of the stored table."""
     return reports.duplicate_order_rows(Inputs(spark, data_dir).stored())
 
 
@@ -231,6 +239,7 @@ def replace_vs_upsert_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- encode, publish, export, load ----------------------------------------------------
 def encode_orders_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows serialised as JSON messages in the wire format."""
     return Inputs(spark, data_dir).stored().select(ORDER_KEY, encode_order().alias("json"))
 
 
@@ -262,4 +271,5 @@ def order_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files that cannot be loaded."""
     return order_files.rejected_files(Inputs(spark, data_dir).files())
