@@ -15,4 +15,4 @@ def test_runs_a_job_and_writes_its_rows(spark, data_root, tmp_path):
     out = str(tmp_path / "out")
     assert main(["most_recent_orders", f"{data_root}/sf0.001", out]) == 0
     rows = spark.read.parquet(out).collect()
-    assert [r["rank"] for r in rows] == [1, 2] or sorted(r["rank"] for r in rows) == [1, 2]
+    assert sorted(r["rank"] for r in rows) == [1, 2]
