@@ -10,6 +10,7 @@ from ..operators import batches, reports, sessions, sketches, versions
 from ..operators.merge import status_as_of
 from ..schema import AUDIT_TOPIC, ENVELOPE_FIELDS, ORDER_FIELDS, ORDER_KEY, ORDER_TOPIC
 from ..session import new_work_dir
+from ..sources import versioned
 from ..sources.topic import distinct_messages, from_start_offsets, key_value_text
 from .inputs import Inputs
 
@@ -160,10 +161,9 @@ def category_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity intervals of every order's versions, written as a table."""
-    path = new_work_dir(spark, "version-history")
-    history = versions.version_history(Inputs(spark, data_dir).decoded())
-    history.write.parquet(path)
-    return spark.read.parquet(path)
+    root = new_work_dir(spark, "version-history")
+    versioned.publish(versions.version_history(Inputs(spark, data_dir).decoded()), root)
+    return versioned.read_latest(spark, root)
 
 
 def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:

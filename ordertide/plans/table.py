@@ -9,7 +9,7 @@ from ..functions.codec import decode_messages, encode_order
 from ..operators import batches, lookups, merge, reports, sketches
 from ..schema import ENVELOPE_FIELDS, ORDER_KEY, PARTITION_COL
 from ..session import materialize, new_work_dir
-from ..sources import order_files
+from ..sources import order_files, versioned
 from ..sources.order_table import OrderTable
 from ..sources.publish import keyed_order_messages, order_messages, publish_to_folder
 from ..sources.topic import stream_topic
@@ -191,9 +191,9 @@ def recent_orders_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-category rollup of the current table, written as a summary table."""
-    path = new_work_dir(spark, "category-summary")
-    lookups.category_summary(Inputs(spark, data_dir).current_table()).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    root = new_work_dir(spark, "category-summary")
+    versioned.publish(lookups.category_summary(Inputs(spark, data_dir).current_table()), root)
+    return versioned.read_latest(spark, root)
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

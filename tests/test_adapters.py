@@ -70,3 +70,16 @@ def test_compaction_leaves_few_files_per_partition(spark, tmp_path):
     after = files_per_partition()
     assert set(after) == set(before) and max(after.values()) == 1
     assert table.read().count() == 300
+
+
+def test_versioned_tables_replace_whole_contents(spark, tmp_path):
+    from ordertide.sources import versioned
+
+    root = str(tmp_path / "summary")
+    assert versioned.latest(spark, root) is None
+    versioned.publish(spark.range(3), root)
+    versioned.publish(spark.range(5, 7), root)
+    assert sorted(r["id"] for r in versioned.read_latest(spark, root).collect()) == [5, 6]
+    # A version without its commit marker is not visible.
+    spark.range(100, 101).write.parquet(f"{root}/version-00003")
+    assert sorted(r["id"] for r in versioned.read_latest(spark, root).collect()) == [5, 6]
