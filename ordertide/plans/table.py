@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from ..functions.codec import decode_messages, encode_order
 from ..operators import batches, lookups, merge, reports, sketches
-from ..schema import ENVELOPE_FIELDS, ORDER_KEY, PARTITION_COL
+from ..schema import ENVELOPE_FIELDS, ORDER_FIELDS, ORDER_KEY, PARTITION_COL
 from ..session import materialize, new_work_dir
 from ..sources import order_files, versioned
 from ..sources.order_table import OrderTable
 from ..sources.publish import keyed_order_messages, order_messages, publish_to_folder
 from ..sources.topic import stream_topic
 from ..streaming import landing
-from ..streaming.ingest import OrderStreamJob, run_stages, run_to_end
+from ..streaming.ingest import OrderStreamJob, run_stages, run_to_end, upsert_into_table
 from ..streaming.windows import hourly_updates_in_batches
 from ..sources.export import export_json_arrays
 from .inputs import Inputs
@@ -29,22 +29,40 @@ def _message_stream(spark: SparkSession, inp: Inputs) -> DataFrame:
 
 # -- single batch writes ----------------------------------------------------------
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All order messages as one upsert batch into the stored table."""
+    """All order messages written as one upsert batch into the order table, read back."""
     inp = Inputs(spark, data_dir)
-    return merge.merge_upsert(inp.stored(), inp.decoded())
+    target = OrderTable(spark, new_work_dir(spark, "merge-upsert"))
+    target.replace_all(merge.one_row_per_order(inp.stored()))
+    upsert_into_table(target, inp.decoded())
+    return target.read()
 
 
 def merge_replace_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All order messages as one partition-replacing batch onto the stored table."""
+    """All order messages written as one partition-replacing batch onto the stored table, read back."""
     inp = Inputs(spark, data_dir)
-    return merge.merge_replace_partitions(inp.stored(), inp.decoded())
+    target = OrderTable(spark, new_work_dir(spark, "merge-replace"))
+    target.replace_all(inp.stored())
+    rows = merge.replace_partitions_rows(inp.decoded()).persist()
+    try:
+        if not rows.isEmpty():
+            target.replace_categories(rows)
+    finally:
+        rows.unpersist()
+    return target.read()
 
 
 def overwrite_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored table with the categories of the landed order files replaced."""
+    """The stored table with every category of the landed files' orders replaced, read back."""
     inp = Inputs(spark, data_dir)
-    incoming = order_files.file_orders(inp.files())
-    return merge.overwrite_partitions(inp.stored(), incoming)
+    target = OrderTable(spark, new_work_dir(spark, "overwrite"))
+    target.replace_all(inp.stored())
+    incoming = order_files.file_orders(inp.files()).select(*ORDER_FIELDS).persist()
+    try:
+        if not incoming.isEmpty():
+            target.replace_categories(incoming)
+    finally:
+        incoming.unpersist()
+    return target.read()
 
 
 # -- table lifecycle ----------------------------------------------------------------
