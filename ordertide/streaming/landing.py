@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.codec import decode_messages
 from ..operators.versions import normalized_status
-from ..schema import ENVELOPE_FIELDS, MESSAGE_ID
+from ..schema import ENVELOPE_FIELDS, ENVELOPE_SCHEMA, MESSAGE_ID
+from ..sources import fs
 
 # Copies of one message carry the same broker time; state for a message id is
 # dropped once the broker-time watermark is this far past it.
@@ -26,15 +27,37 @@ def distinct_stream(source: DataFrame, horizon: str = COPY_HORIZON) -> DataFrame
 def land_raw(source: DataFrame, landing_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append every message once to a raw landing table, envelope untouched.
 
-    The file sink and the checkpoint together make the landing exactly-once:
-    a restart appends only messages not landed before.
+    Each micro-batch drops its own copies, then drops messages the landing
+    table already holds: only landed rows inside the batch's offset range of
+    each partition are read (a tiny per-partition range table, broadcast).
+    There is no watermark, so late messages are never dropped, and a replayed
+    batch appends nothing. Appends become visible when their job commits.
     """
-    out = distinct_stream(source).select(*ENVELOPE_FIELDS)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.dropDuplicates(MESSAGE_ID).select(*ENVELOPE_FIELDS).persist()
+        try:
+            if rows.isEmpty():
+                return
+            if fs.exists(spark, landing_path):
+                ranges = F.broadcast(
+                    rows.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
+                )
+                landed = spark.read.schema(ENVELOPE_SCHEMA).parquet(landing_path).select(*MESSAGE_ID)
+                seen = landed.join(ranges, ["topic", "partition"]).where(
+                    F.col("offset").between(F.col("_lo"), F.col("_hi"))
+                ).select(*MESSAGE_ID)
+                rows_new = rows.join(seen, MESSAGE_ID, "left_anti")
+            else:
+                rows_new = rows
+            rows_new.write.mode("append").parquet(landing_path)
+        finally:
+            rows.unpersist()
+
     return (
-        out.writeStream.format("parquet")
-        .option("path", landing_path)
+        source.writeStream.foreachBatch(append)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from helpers import envelope, order
@@ -51,3 +52,21 @@ def test_file_loader_skips_loaded_files_and_quarantines_bad_ones(spark, tmp_path
     assert sorted((r["order_id"], r["category"]) for r in table.read().collect()) == [("a", "Z"), ("b", "Y")]
     # The earlier files were not read again.
     assert spark.read.parquet(quarantine).count() == 1
+
+
+def test_landing_appends_each_message_once_across_restarts(spark, tmp_path):
+    from ordertide.streaming.landing import land_raw
+
+    source = tmp_path / "topic"
+    landing = str(tmp_path / "raw")
+    checkpoint = str(tmp_path / "checkpoint")
+    first = envelope([order("a", "X", 1), order("b", "X", 2)], start_offset=0)
+    # The second file repeats offset 1 and brings a message with a much older broker time.
+    late = list(envelope([order("c", "Y", 3)], start_offset=2)[0])
+    late[5] = dt.datetime(2020, 1, 1)
+    second = [envelope([order("b", "X", 2)], start_offset=1)[0], tuple(late)]
+    for step, rows in enumerate([first, second]):
+        spark.createDataFrame(rows, ENVELOPE_SCHEMA).write.parquet(str(source / f"batch={step}"))
+        run_to_end(land_raw(stream_topic(spark, str(source)), landing, checkpoint), 600)
+    got = sorted(r["offset"] for r in spark.read.parquet(landing).collect())
+    assert got == [0, 1, 2]
