@@ -29,7 +29,7 @@ SEQUENCE_TOKENS = 1024
 OPEN_WINDOWS = 64
 #: Token id that ends each document.
 END_OF_TEXT = 0
-#: Leftover windows that one task merges.
+#: Leftover windows that are merged at a time, on average.
 MERGE_WINDOWS = 512
 #: How the byte-level vocabulary splits text before its merges apply.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -137,9 +137,9 @@ def _rows(windows: Iterable[Window], size: int, first_id: int) -> Iterator[pa.Re
         yield batch()
 
 
-def _first_id(level: int) -> int:
-    """Sequence ids are apart by level of merging, then by partition, then by 2**32 windows."""
-    return (level << 56) + (TaskContext.get().partitionId() << 32)
+def _first_id(level: int, part: int) -> int:
+    """Sequence ids are apart by level of merging, then by task, then by 2**32 windows."""
+    return (level << 56) + (part << 32)
 
 
 def pack_documents(
@@ -166,7 +166,7 @@ def pack_documents(
                 yield Piece(doc_id, 0, len(ids), ids)
 
     def first(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _rows(pack(tokenized(batches), size, open_windows), size, _first_id(0))
+        return _rows(pack(tokenized(batches), size, open_windows), size, _first_id(0, TaskContext.get().partitionId()))
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     packed = materialize(rows.mapInArrow(first, PIECE_SCHEMA), "packed")
@@ -180,16 +180,17 @@ def pack_documents(
     return done.unionByName(left).drop("open_ids")
 
 
-def _merge(left: DataFrame, tasks: int, size: int, open_windows: int, level: int) -> DataFrame:
-    def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                yield Piece(row["doc_id"], row["start"], row["doc_tokens"], np.frombuffer(row["open_ids"], dtype="<u4"))
+def _merge(left: DataFrame, groups: int, size: int, open_windows: int, level: int) -> DataFrame:
+    """Merge part-full windows in ``groups`` groups; each leaves one at most."""
 
-    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _rows(pack(pieces(batches), size, open_windows), size, _first_id(level))
+    def merge(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
+        pieces = (
+            Piece(row["doc_id"], row["start"], row["doc_tokens"], np.frombuffer(row["open_ids"], dtype="<u4"))
+            for row in table.to_pylist()
+        )
+        return pa.Table.from_batches(_rows(pack(pieces, size, open_windows), size, _first_id(level, key[0].as_py())))
 
-    return left.repartition(tasks, "sequence_id").mapInArrow(merge, PIECE_SCHEMA)
+    return left.groupBy(F.pmod(F.xxhash64("sequence_id"), F.lit(groups)).alias("group")).applyInArrow(merge, PIECE_SCHEMA)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
