@@ -163,41 +163,37 @@ def _fold_by_bucket(
         shutil.rmtree(folder)
 
 
-def distinct_texts(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
-    """One whole row per distinct ``text``: the one with the largest ``doc_id``.
-
-    Adds ``text_sha256`` (binary) and ``group_size``. Texts are equal when identical
-    character by character; a null text equals an empty one. A null ``doc_id`` loses to any
-    other; of repeated rows one stays. An empty table gives an empty table. Further
-    columns, whatever their names, are carried along.
-    """
-    content = F.coalesce(F.col("text"), F.lit(""))
-    names = [f"c{i}" for i in range(len(docs.columns))]
+def _folded(docs: DataFrame, table_bytes: int) -> DataFrame:
+    """The winning row of each text: columns c0, c1 ... in the order of ``docs``, digest, content and copies."""
+    content = F.coalesce(F.col("text").cast("string"), F.lit(""))
     keyed = docs.select(
         F.unhex(F.sha2(content, 256)).alias(DIGEST),
         content.cast("binary").alias(CONTENT),
         F.col("doc_id").cast("long").alias(RANK),
         F.lit(1).cast("long").alias(COPIES),
-        # The text itself is not sent twice: a flag says whether it was null.
-        *(
-            (F.col("text").isNull() if c == "text" else docs[f"`{c}`"]).alias(n)
-            for c, n in zip(docs.columns, names)
-        ),
+        # The text is not sent twice: its own column only tells whether it was null.
+        *(F.col(f"`{c}`").isNull().alias(f"c{i}") if c == "text" else F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns)),
     )
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return fold_copies(batches, table_bytes)
 
     schema = StructType([StructField(f.name, f.dataType, True) for f in keyed.schema])
-    folded = keyed.mapInArrow(fold, schema).repartition(DIGEST).mapInArrow(fold, schema)
-    back = (
-        F.when(~F.col(n), F.col(CONTENT).cast("string")) if c == "text" else F.col(n)
-        for c, n in zip(docs.columns, names)
-    )
-    return folded.select(
-        *(col.alias(c) for col, c in zip(back, docs.columns)),
-        F.col(DIGEST).alias("text_sha256"),
-        F.col(COPIES).alias("group_size"),
+    return keyed.mapInArrow(fold, schema).repartition(DIGEST).mapInArrow(fold, schema)
+
+
+def distinct_texts(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
+    """One whole row of ``docs`` per distinct ``text``: the one with the largest ``doc_id``.
+
+    Texts are equal when identical character by character; a null text equals an empty one. A null
+    ``doc_id`` loses to any other, and of repeated rows one stays. An empty table gives an empty table.
+    Further columns, whatever their names, are carried along.
+    """
+    return _folded(docs, table_bytes).select(
+        *(
+            (F.when(~F.col(f"c{i}"), F.col(CONTENT).cast("string")) if c == "text" else F.col(f"c{i}")).alias(c)
+            for i, c in enumerate(docs.columns)
+        )
     )
 
 
@@ -208,8 +204,8 @@ def copy_groups(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
     row of each group has ``kept``, also when rows repeat with the same doc_id. The rules
     are those of :func:`distinct_texts`. Only digests and ids are sent for this step.
     """
-    winners = distinct_texts(docs.select("doc_id", "text"), table_bytes).select(
-        "text_sha256", F.col("doc_id").alias("keep_id"), "group_size"
+    winners = _folded(docs.select("doc_id", "text"), table_bytes).select(
+        F.col(DIGEST).alias("text_sha256"), F.col("c0").alias("keep_id"), F.col(COPIES).alias("group_size")
     )
     rows = (
         docs.select("doc_id", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("text_sha256"))
