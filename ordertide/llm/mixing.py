@@ -112,8 +112,11 @@ def mix_schedule(docs: DataFrame, weights: Mapping[str, float] | None = None, bl
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """All rows of ``docs``, in the order of the mix. Rules as for :func:`mix_schedule`."""
-    placed = mix_schedule(docs, weights, block_chars)
-    return placed.repartitionByRange("mix_slot").sortWithinPartitions("mix_slot", "mix_start").select(*(placed[f"`{c}`"] for c in docs.columns))
+    names = {f"c{i}": c for i, c in enumerate(docs.columns)}
+    rows = docs.select(*(F.col(f"`{c}`").alias(n) for n, c in names.items()), "doc_id", "text", "source")
+    placed = mix_schedule(rows, weights, block_chars).select(*names, "mix_slot", "mix_start")
+    ordered = placed.repartitionByRange("mix_slot").sortWithinPartitions("mix_slot", "mix_start")
+    return ordered.select(*(F.col(n).alias(c) for n, c in names.items()))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
