@@ -20,7 +20,7 @@ BLOCK_CHARS = 65_536
 #: Slots in a cycle; weights are rounded to whole parts of it.
 CYCLE = 1_000
 #: Documents that one task numbers at a time, on average.
-BUCKET_DOCS = 20_000
+BUCKET_DOCS = 5_000
 #: Weight of a source in a mix is its share of the text to this power.
 FLATTENING = 0.5
 
