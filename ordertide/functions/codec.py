@@ -38,6 +38,7 @@ def json_read_options(time_zone: str = "UTC") -> dict[str, str]:
         "timestampFormat": TIMESTAMP_FORMAT,
         "timeZone": time_zone,
         "allowNonNumericNumbers": "false",
+        "allowSingleQuotes": "false",
     }
 
 
@@ -59,9 +60,20 @@ def _with_corrupt(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(CORRUPT_FIELD, T.StringType())])
 
 
+def is_one_value(text: Column) -> Column:
+    """Whether text is a single JSON value, with nothing but white space around it."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
 def parse_order(text: Column, schema: T.StructType = ORDER_SCHEMA) -> Column:
-    """Parse JSON text into a struct of ``schema`` plus the corrupt-record field."""
-    return F.from_json(text, _with_corrupt(schema), json_read_options())
+    """Parse JSON text into a struct of ``schema`` plus the corrupt-record field.
+
+    The JSON reader stops at the end of the first object, so text with more after
+    it is made unreadable first.
+    """
+    whole = text.isNull() | (F.btrim(text, F.lit(WHITESPACE)) == "") | is_one_value(text)
+    strict = F.when(whole, text).otherwise(F.concat(F.lit("?"), text))
+    return F.from_json(strict, _with_corrupt(schema), json_read_options())
 
 
 def decode_messages(

@@ -125,7 +125,7 @@ def decode_quality(decoded_with_status: DataFrame) -> DataFrame:
 def unknown_fields(messages: DataFrame) -> DataFrame:
     """Top-level payload fields outside the order schema, per field name."""
     obj = F.from_json(payload_text("value"), "map<string,string>")
-    keys = messages.select("timestamp", F.explode(F.map_keys(obj)).alias("field_name"))
+    keys = messages.select("timestamp", F.explode(F.array_distinct(F.map_keys(obj))).alias("field_name"))
     return (
         keys.where(~F.col("field_name").isin(ORDER_FIELDS))
         .groupBy("field_name")

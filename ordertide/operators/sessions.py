@@ -132,7 +132,7 @@ def drop_resends(messages: DataFrame, window_seconds: int = RESEND_WINDOW_SECOND
     short_keys = repeated.where(span <= F.lit(window_us)).select(
         F.col("key").alias("_k"), F.col("value").alias("_v"), "_first"
     )
-    in_short = msgs.join(short_keys, msgs["key"].eqNullSafe(short_keys["_k"]) & (msgs["value"] == short_keys["_v"]))
+    in_short = msgs.join(short_keys, msgs["key"].eqNullSafe(short_keys["_k"]) & msgs["value"].eqNullSafe(short_keys["_v"]))
     dropped_short = in_short.where(
         (F.col("partition") != F.col("_first.partition")) | (F.col("offset") != F.col("_first.offset"))
     ).select("partition", "offset")
@@ -143,7 +143,7 @@ def drop_resends(messages: DataFrame, window_seconds: int = RESEND_WINDOW_SECOND
         ),
         "resend-groups",
     )
-    in_long = msgs.join(long_keys, msgs["key"].eqNullSafe(long_keys["_k"]) & (msgs["value"] == long_keys["_v"])).select(
+    in_long = msgs.join(long_keys, msgs["key"].eqNullSafe(long_keys["_k"]) & msgs["value"].eqNullSafe(long_keys["_v"])).select(
         "_gid", "_t", "partition", "offset"
     )
     kept_long = _resend_orbits(in_long, window_us)

@@ -15,7 +15,7 @@ from ..sources.topic import distinct_messages, from_start_offsets, key_value_tex
 from .inputs import Inputs
 
 # Moment at which order_status_as_of reports each order's status.
-STATUS_AS_OF = "2025-06-01 00:00:00"
+STATUS_AS_OF = "2025-06-01 00:00:00 UTC"
 
 
 # -- decoding -----------------------------------------------------------------

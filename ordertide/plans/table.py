@@ -19,12 +19,11 @@ from ..streaming.windows import hourly_updates_in_batches
 from ..sources.export import export_json_arrays
 from .inputs import Inputs
 
-STREAM_TIMEOUT_SECONDS = 3600
-
 
 def _message_stream(spark: SparkSession, inp: Inputs) -> DataFrame:
     """The landed order topic of the data folder, read as a stream from the earliest message."""
-    return stream_topic(spark, inp.data_dir, file_pattern="order_messages.parquet")
+    # The pattern matches the table as one file and as a folder of part files.
+    return stream_topic(spark, f"{inp.data_dir}/order_messages.parque[t]")
 
 
 # -- single batch writes ----------------------------------------------------------
@@ -102,7 +101,7 @@ def _run_ingest(spark: SparkSession, data_dir: str, name: str, seed: DataFrame,
     inp = Inputs(spark, data_dir)
     job = OrderStreamJob(table, **job_args)
     source = _message_stream(spark, inp)
-    run_to_end(job.start(source, f"{work}/checkpoint", name=None), STREAM_TIMEOUT_SECONDS)
+    run_to_end(job.start(source, f"{work}/checkpoint", name=None))
     return table
 
 
@@ -136,7 +135,7 @@ def land_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "landing")
     inp = Inputs(spark, data_dir)
     source = _message_stream(spark, inp)
-    run_to_end(landing.land_raw(source, f"{work}/raw", f"{work}/checkpoint"), STREAM_TIMEOUT_SECONDS)
+    run_to_end(landing.land_raw(source, f"{work}/raw", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/raw").select(*ENVELOPE_FIELDS)
 
 
@@ -145,7 +144,7 @@ def live_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "status-counts")
     inp = Inputs(spark, data_dir)
     source = _message_stream(spark, inp)
-    run_to_end(landing.status_counts(source, f"{work}/counts", f"{work}/checkpoint"), STREAM_TIMEOUT_SECONDS)
+    run_to_end(landing.status_counts(source, f"{work}/counts", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/counts")
 
 
@@ -168,7 +167,7 @@ def custom_stages(spark: SparkSession, data_dir: str) -> DataFrame:
         batch.dropDuplicates(["topic", "partition", "offset"]).write.mode("append").parquet(out)
 
     source = _message_stream(spark, inp)
-    run_to_end(run_stages(source, transform, sink, f"{work}/checkpoint"), STREAM_TIMEOUT_SECONDS)
+    run_to_end(run_stages(source, transform, sink, f"{work}/checkpoint"))
     return spark.read.parquet(out)
 
 

@@ -23,6 +23,8 @@ should use :func:`merge_into_sql` instead.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -205,7 +207,9 @@ class OrderTable:
             .collect()
         )
         for row in folders:
-            self.spark.createDataFrame([], ORDER_SCHEMA).write.mode("overwrite").parquet(row["folder"])
+            # The column holds a URI; the writer takes a path, whose own escapes must stay.
+            folder = unquote(row["folder"])
+            self.spark.createDataFrame([], ORDER_SCHEMA).write.mode("overwrite").parquet(folder)
 
     def _sized(self, rows: DataFrame, target_rows_per_file: int) -> DataFrame:
         """Spread each (category, bucket) folder over ceil(rows / target) write tasks, no more."""

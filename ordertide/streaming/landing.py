@@ -11,25 +11,22 @@ from ..operators.versions import normalized_status
 from ..schema import ENVELOPE_FIELDS, ENVELOPE_SCHEMA, MESSAGE_ID
 from ..sources import fs
 
-# Copies of one message carry the same broker time; state for a message id is
-# dropped once the broker-time watermark is this far past it.
-COPY_HORIZON = "7 days"
 
-
-def distinct_stream(source: DataFrame, horizon: str = COPY_HORIZON) -> DataFrame:
+def distinct_stream(source: DataFrame) -> DataFrame:
     """Streaming messages with copies of one (topic, partition, offset) dropped.
 
-    The deduplication state is bounded by a watermark on broker time.
+    There is no watermark, so a message counts however late it arrives. The
+    state holds one small entry per message; keep it in a RocksDB state store.
     """
-    return source.withWatermark("timestamp", horizon).dropDuplicates(MESSAGE_ID + ["timestamp"])
+    return source.dropDuplicates(MESSAGE_ID)
 
 
 def land_raw(source: DataFrame, landing_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append every message once to a raw landing table, envelope untouched.
 
     Each micro-batch drops its own copies, then drops messages the landing
-    table already holds: only landed rows inside the batch's offset range of
-    each partition are read (a tiny per-partition range table, broadcast).
+    table already holds. The ids of all landed rows are read for that and cut
+    down to the batch's offset range of each partition before the join.
     There is no watermark, so late messages are never dropped, and a replayed
     batch appends nothing. Appends become visible when their job commits.
     """

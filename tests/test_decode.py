@@ -16,6 +16,11 @@ CASES = [
     ("not json", {}, True),
     ('{"order_id":"A"', {}, True),
     ('[{"order_id":"A"}]', {}, True),
+    ('{"order_id":"A"} trailing', {}, True),
+    ('{"order_id":"A"} {"order_id":"B"}', {}, True),
+    ('{"order_id":"A"},{"order_id":"B"}', {}, True),
+    ("{'order_id':'A'}", {}, True),
+    ('\n {"order_id":"A"} ', {"order_id": "A"}, False),
     (None, {}, False),
     ("", {}, False),
     ("{}", {}, False),
@@ -55,7 +60,7 @@ def test_clean_and_reject_partition_the_messages(spark, decoded):
     kept = clean_fields(tagged.where("reason IS NULL").select("offset", *ORDER_FIELDS)).collect()
     assert set(rejected) | {r["offset"] for r in kept} == set(range(len(CASES)))
     assert not set(rejected) & {r["offset"] for r in kept}
-    assert rejected[3] == rejected[4] == rejected[5] == "missing_key"
+    assert rejected[8] == rejected[9] == rejected[10] == "missing_key"
     assert rejected[0] == "corrupt"
     padded = [r for r in kept if r["offset"] == len(CASES) - 1][0]
     assert padded["order_id"] == "A" and padded["category"] is None and padded["order_status"] == "Done"
@@ -73,3 +78,16 @@ def test_encode_round_trip(spark):
     enc = df.select(encode_order().alias("json"))
     back = enc.select(parse_order(F.col("json")).alias("o")).select(*[f"o.{f}" for f in ORDER_FIELDS]).collect()
     assert sorted(map(tuple, back), key=str) == sorted(rows, key=str)
+
+
+def test_files_that_hold_more_than_one_value_are_set_aside(spark):
+    from ordertide.sources.order_files import file_orders, rejected_files
+
+    # Made-up exports; the first four load.
+    contents = [
+        '[{"order_id":"a"},\n {"order_id":"b"}]', '{"order_id":"c"}', "[]", '\ufeff[{"order_id":"d"}]\n',
+        '{"order_id":"e"}\n{"order_id":"f"}', '[{"order_id":"g"}] more', '["x"]', '["{\\"order_id\\":\\"h\\"}"]', "[1]", "", "[null]",
+    ]
+    files = spark.createDataFrame([(str(i), dt.datetime(2023, 1, 1), c) for i, c in enumerate(contents)], "file_path string, modified_at timestamp, content string")
+    assert sorted(r.order_id for r in file_orders(files).collect()) == ["a", "b", "c", "d"]
+    assert {int(r.file_path) for r in rejected_files(files).collect()} == set(range(4, len(contents)))

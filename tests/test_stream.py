@@ -2,69 +2,87 @@
 
 from __future__ import annotations
 
-import json
-
 import pytest
 
-from helpers import envelope
+from helpers import envelope, order, triples
 from ordertide.schema import ENVELOPE_SCHEMA
 from ordertide.sources.order_table import OrderTable
 from ordertide.sources.topic import stream_topic
 from ordertide.streaming.ingest import OrderStreamJob, run_to_end
 
-
-def _msg(oid, uid, pid, name, status, date, ddate, time, price, qty):
-    # A made-up order message in the wire format.
-    return json.dumps(
-        {
-            "order_id": oid, "user_id": uid, "product_id": pid, "product_name": name, "category": "Electronics",
-            "price": price, "quantity": qty, "order_date": date, "order_status": status, "delivery_date": ddate,
-            "updated_time": time,
-        }
-    )
-
-
-SCENARIO = [
-    _msg("ORD021", "USR001", "PRD001", "Wireless Mouse", "Pending", "2024-11-15", "2024-11-17", "2024-11-17 12:20:00", 25.99, 2),
-    _msg("ORD022", "USR002", "PRD002", "Bluetooth Keyboard", "Completed", "2024-11-15", "2024-11-18", "2024-11-17 15:20:00", 45.99, 1),
-    _msg("ORD021", "USR001", "PRD001", "Wireless Mouse", "Pending", "2024-11-15", "2024-11-17", "2024-11-17 15:21:00", 25.99, 2),
-    _msg("ORD021", "USR001", "PRD001", "Wireless Mouse", "Completed", "2024-11-15", "2024-11-17", "2024-11-17 15:22:00", 25.99, 2),
-    _msg("ORD041", "USR003", "PRD003", "Wireless Mouse3", "Pending", "2024-11-17", "2024-11-25", "2024-11-17 15:24:00", 125.99, 1),
-    _msg("ORD042", "USR004", "PRD004", "Bluetooth Keyboard4", "Pending", "2024-11-17", "2024-11-25", "2024-11-17 15:25:00", 145.99, 1),
+# Made-up feed in three batches: new orders in two categories, then an update together with an older
+# version that arrives late, then a new order beside untouched ones.
+FEED = [
+    [order("lamp", "Home", 8), order("novel", "Books", 9), order("atlas", "Books", 9)],
+    [order("novel", "Books", 11), order("atlas", "Books", 7)],
+    [order("rug", "Home", 12)],
 ]
-BATCHES = [[0, 1], [2], [3], [4, 5]]
-# Surviving message offsets after each batch.
-EXPECTED = {"replace": [[0, 1], [2], [3], [4, 5]], "upsert": [[0, 1], [1, 2], [1, 3], [1, 3, 4, 5]]}
-
-
-def _versions(rows):
-    times = {json.loads(m)["updated_time"]: i for i, m in enumerate(SCENARIO)}
-    return sorted(times[r["updated_time"].strftime("%Y-%m-%d %H:%M:%S")] for r in rows)
+LAMP, RUG = ("lamp", "Home", 8), ("rug", "Home", 12)
+EXPECTED = {
+    # Every touched category holds the batch alone.
+    "replace": [
+        [("atlas", "Books", 9), LAMP, ("novel", "Books", 9)],
+        [("atlas", "Books", 7), LAMP, ("novel", "Books", 11)],
+        [("atlas", "Books", 7), ("novel", "Books", 11), RUG],
+    ],
+    # Every order has its newest version.
+    "upsert": [
+        [("atlas", "Books", 9), LAMP, ("novel", "Books", 9)],
+        [("atlas", "Books", 9), LAMP, ("novel", "Books", 11)],
+        [("atlas", "Books", 9), LAMP, ("novel", "Books", 11), RUG],
+    ],
+}
 
 
 @pytest.mark.parametrize("buckets", [1, 4])
 @pytest.mark.parametrize("mode", ["replace", "upsert"])
-def test_scenario_batch_by_batch_with_restarts(spark, tmp_path, mode, buckets):
-    source = tmp_path / "topic"
+def test_feed_batch_by_batch_with_restarts(spark, tmp_path, mode, buckets):
+    source, offset = tmp_path / "topic", 0
     table = OrderTable(spark, str(tmp_path / "table"), buckets=buckets)
-    checkpoint = str(tmp_path / "checkpoint")
-    for step, offsets in enumerate(BATCHES):
-        rows = envelope([SCENARIO[i] for i in offsets], start_offset=offsets[0])
+    for step, payloads in enumerate(FEED):
+        rows = envelope(payloads, start_offset=offset)
+        offset += len(payloads)
         spark.createDataFrame(rows, ENVELOPE_SCHEMA).coalesce(1).write.parquet(str(source / f"batch={step}"))
         # Each run is a restart from the same checkpoint: only the new file is read.
-        job = OrderStreamJob(table, mode=mode)
-        run_to_end(job.start(stream_topic(spark, str(source)), checkpoint), 600)
-        assert _versions(table.read().collect()) == EXPECTED[mode][step]
-    final = table.read()
-    recent = [r["order_id"] for r in final.orderBy(final.updated_time.desc()).limit(2).collect()]
-    assert recent == ["ORD042", "ORD041"]
-    assert final.where("order_id = 'ORD041' AND product_name = 'Wireless Mouse3'").count() == 1
+        run_to_end(OrderStreamJob(table, mode=mode).start(stream_topic(spark, str(source)), str(tmp_path / "checkpoint")), 600)
+        assert triples(table.read().collect()) == EXPECTED[mode][step]
 
 
 @pytest.mark.parametrize("buckets", [1, 4])
-def test_upsert_removes_moved_order_and_empties_partition(spark, tmp_path, buckets):
-    from helpers import order
+def test_no_row_stays_in_folders_with_odd_names(spark, tmp_path, buckets):
+    from helpers import messages_df
+    from ordertide.functions.codec import decode_messages
+    from ordertide.streaming.ingest import upsert_into_table
 
+    names = ["Home Garden", "A%B", "a%20b", " Books ", "C#/D", "it's + \"q\"", "Möbel", "x=y:z"]
+    table = OrderTable(spark, str(tmp_path / "table"), buckets=buckets)
+    table.ensure()
+    upsert_into_table(table, decode_messages(messages_df(spark, [order(n, n, 1) for n in names])))
+    upsert_into_table(table, decode_messages(messages_df(spark, [order(n, "moved", 2) for n in names], start_offset=50)))
+    assert triples(table.read().collect()) == sorted((n, "moved", 2) for n in names)
+
+
+def test_time_limit_is_an_error(spark, tmp_path):
+    rows = spark.createDataFrame(envelope([order("a", "X", 1)]), ENVELOPE_SCHEMA)
+    rows.write.parquet(str(tmp_path / "topic"))
+    query = OrderStreamJob(OrderTable(spark, str(tmp_path / "table"))).start(
+        stream_topic(spark, str(tmp_path / "topic")), str(tmp_path / "checkpoint"), trigger={"processingTime": "1 hour"}
+    )
+    with pytest.raises(TimeoutError):
+        run_to_end(query, 1)
+
+
+def test_topic_in_one_file_or_many(spark, tmp_path, sf001):
+    from ordertide.plans import table as jobs
+
+    messages = spark.read.parquet(f"{sf001}/order_messages.parquet")
+    messages.repartition(4).write.parquet(str(tmp_path / "order_messages.parquet"))
+    want = {tuple(r) for r in jobs.live_status_counts(spark, sf001).collect()}
+    assert {tuple(r) for r in jobs.live_status_counts(spark, str(tmp_path)).collect()} == want
+
+
+@pytest.mark.parametrize("buckets", [1, 4])
+def test_upsert_removes_moved_order_and_empties_partition(spark, tmp_path, buckets):
     source = tmp_path / "topic"
     table = OrderTable(spark, str(tmp_path / "table"), buckets=buckets)
     checkpoint = str(tmp_path / "checkpoint")
@@ -95,8 +113,6 @@ def test_table_keeps_empty_and_digit_categories(spark, tmp_path):
 
 
 def test_replace_mode_replaces_every_bucket_of_a_category(spark, tmp_path):
-    from helpers import order
-
     source = tmp_path / "topic"
     table = OrderTable(spark, str(tmp_path / "table"), buckets=4)
     checkpoint = str(tmp_path / "checkpoint")
