@@ -139,7 +139,7 @@ def fit_languages(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> Langua
     """Train on the ``text`` and ``lang`` of ``docs``; rows without either are left out.
 
     Document frequencies are counted over all rows. The weights are learned from the
-    ``training_rows`` rows of the smallest hashes.
+    ``training_rows`` distinct texts of the smallest hashes.
     """
     known = docs.where("lang is not null and text is not null").select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
     counted = known.select("text").mapInArrow(_document_counts, "bucket long, docs long").groupBy("bucket").agg(F.sum("docs").alias("docs")).toPandas()
@@ -147,7 +147,10 @@ def fit_languages(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> Langua
     frequency[counted["bucket"]] = counted["docs"]  # the last place holds the number of documents
     idf = (np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1).astype(np.float32)
 
-    chosen = known.withColumn("turn", F.xxhash64("text", "lang")).orderBy("turn", "lang").limit(training_rows)
+    # The bound is found on hashes alone, so that no task gathers the texts of all others.
+    turn = F.xxhash64("text", "lang")
+    last = known.select(turn.alias("turn")).distinct().orderBy("turn").limit(training_rows).agg(F.max("turn")).first()[0]
+    chosen = known.where(turn <= F.lit(last)).distinct()
     rows = chosen.select("text", "lang").mapInArrow(_vectors, "lang string, at binary, counts binary").toPandas()
     rows = rows[rows["at"].str.len() > 0].sort_values(["lang", "at", "counts"], ignore_index=True)
     languages = tuple(sorted(rows["lang"].unique()))
