@@ -38,8 +38,11 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences."""
-    return pack_documents(docs)
+    """Pack all documents into sequences, numbered in the order of the mix.
+
+    A stored table has no order, so the places in the mix are worked out again from its rows.
+    """
+    return pack_documents(mix_sources(docs))
 
 
 STAGES = [

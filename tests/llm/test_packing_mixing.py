@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ordertide.llm import mixing, packing
 
 TEXTS = [(1, "Hello  world's end.\n\nNext 12 lines"), (2, None), (3, ""), (3, "twice"), (4, "çà et là " * 900), (None, "no id"), (5, "<|endoftext|>")]
@@ -43,6 +44,15 @@ def test_pieces_give_back_all_tokens(docs, size):
     assert sorted(filled)[1:] == [size] * (len(filled) - 1) and min(filled) <= size
 
 
+def test_pipeline_packs_in_the_order_of_the_mix(spark, docs, tmp_path):
+    rows = [(i, f"{i} " + "a b " * 5000, "en", "small" if i % 8 == 0 else "big") for i in range(64)]
+    docs(rows).repartition(6).write.parquet(f"{tmp_path}/docs")
+    table = spark.read.parquet(f"{tmp_path}/docs")
+    packed = corpus_pipeline.pack(spark, table, str(tmp_path)).where("start = 0").orderBy("sequence_id").collect()
+    mixed = mixing.mix_schedule(table).orderBy("mix_slot", "mix_start").collect()
+    assert [r.doc_id for r in packed] == [r.doc_id for r in mixed]
+
+
 def test_packing_nothing(docs):
     assert packing.pack_documents(docs([])).count() == 0
 
