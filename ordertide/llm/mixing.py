@@ -1,64 +1,71 @@
 """Mixing of sources to target weights by proportionate-fair scheduling.
 
-The text of each source is cut into blocks of equal size. Block ``j`` of a source of weight
-``w`` is released at slot ``floor(j / w)`` and due at ``ceil((j + 1) / w)``. In each slot the
-released block with the earliest deadline goes next, so that at any point every source is
-less than one block away from its share. With weights in whole parts the schedule repeats
-after that many slots. One cycle is worked out once and places any number of blocks.
+The text of each source is cut into blocks of equal size. Were all sources read at once, each at
+its weight, block ``j`` of a source of weight ``w`` would run from ``j / w`` to ``(j + 1) / w``. One
+slot takes one block: of those that would have begun, the one that would end first. So at any
+point every source that has text left is less than one block away from its exact share.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import heapq
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 #: Characters in a block.
 BLOCK_CHARS = 65_536
-#: Slots in a cycle; weights are rounded to whole parts of it.
-CYCLE = 1_000
 #: Documents that one task numbers at a time, on average.
 BUCKET_DOCS = 5_000
 #: Weight of a source in a mix is its share of the text to this power.
 FLATTENING = 0.5
+#: Blocks whose slots make up one row of the schedule.
+RUN_BLOCKS = 4_096
+#: Allowance for rounding errors, in slots.
+TINY = 1e-6
 
 
-def whole_parts(weights: Mapping[str, float], cycle: int = CYCLE) -> dict[str, int]:
-    """Weights as whole parts that add up to the cycle, one at least for each source."""
-    cycle = max(cycle, len(weights))
+def block_slots(weights: Sequence[float], blocks: Sequence[int]) -> list[np.ndarray]:
+    """The slot of each block of each source, for weights that add up to 1.
+
+    Slots are those of an endless schedule: the ones of sources that have run out stay free.
+    """
+    weight, size = np.array(weights, dtype=float), np.array(blocks, dtype=np.int64)
+    # While sources run out, the blocks taken grow ever more slowly than the slots passed.
+    ends = np.argsort(size / weight, kind="stable")
+    passed = np.append(0.0, (size / weight)[ends])
+    taken = np.append(0.0, np.cumsum(np.diff(passed) * np.cumsum(weight[ends][::-1])[::-1]))
+
+    source = np.repeat(np.arange(len(size)), size)
+    block = np.arange(len(source)) - np.repeat(np.cumsum(size) - size, size)
+    begin = np.floor(np.interp(block / weight[source], passed, taken) - TINY)
+    by_end = np.lexsort((source, (block + 1) / weight[source]))
+    begin = begin[by_end]
+    coming = np.argsort(begin, kind="stable")
+    turns, ready, at = np.empty(len(source), dtype=np.int64), [], 0
+    for turn in range(len(source)):
+        while at < len(coming) and (not ready or begin[coming[at]] <= turn):
+            heapq.heappush(ready, int(coming[at]))
+            at += 1
+        turns[by_end[heapq.heappop(ready)]] = turn
+    slots = np.ceil(np.interp(turns + 1, taken, passed) - TINY).astype(np.int64) - 1
+    return np.split(slots, np.cumsum(size)[:-1])
+
+
+def _schedule(spark: SparkSession, weights: Mapping[str, float], blocks: Mapping[str, int]) -> DataFrame:
+    """Slots by source and run of blocks, with the source's share."""
     total = sum(weights.values())
-    spare = cycle - len(weights)
-    exact = {s: max(0.0, w / total * cycle - 1) for s, w in weights.items()}
-    scale = spare / (sum(exact.values()) or 1)
-    parts = {s: 1 + int(x * scale) for s, x in exact.items()}
-    by_rest = sorted(weights, key=lambda s: (int(exact[s] * scale) - exact[s] * scale, str(s)))
-    for s in by_rest[: cycle - sum(parts.values())]:
-        parts[s] += 1
-    return parts
-
-
-def cycle_slots(parts: Mapping[str, int]) -> dict[str, list[int]]:
-    """The slot of each block of each source within one cycle, by earliest deadline first."""
-    cycle = sum(parts.values())
-    slots: dict[str, list[int]] = {s: [] for s in parts}
-    for slot in range(cycle):
-        due = [
-            (-(-(len(slots[s]) + 1) * cycle // n), str(s), s)
-            for s, n in parts.items()
-            if len(slots[s]) < n and len(slots[s]) * cycle // n <= slot
-        ]
-        slots[min(due)[2]].append(slot)
-    return slots
-
-
-def _slot(source: Column, block: Column, parts: Mapping[str, int]) -> Column:
-    """Place of a source's block in the endless schedule."""
-    cycle = sum(parts.values())
-    slots = cycle_slots(parts)
-    in_cycle = F.create_map(*(x for s in parts for x in (F.lit(s), F.array(*map(F.lit, slots[s])))))[source]
-    return F.floor(block / F.size(in_cycle)) * cycle + F.get(in_cycle, (block % F.size(in_cycle)).cast("int"))
+    shares = [w / total for w in weights.values()]
+    rows = [
+        (source, share, at // RUN_BLOCKS, slots[at : at + RUN_BLOCKS])
+        for source, share, slots in zip(weights, shares, block_slots(shares, [blocks[s] for s in weights]))
+        for at in range(0, len(slots), RUN_BLOCKS)
+    ]
+    return spark.createDataFrame(pa.table([list(c) for c in zip(*rows)], ["source", "share", "run", "slots"]))
 
 
 def mix_schedule(docs: DataFrame, weights: Mapping[str, float] | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
@@ -70,8 +77,8 @@ def mix_schedule(docs: DataFrame, weights: Mapping[str, float] | None = None, bl
     documents come in a fixed shuffled order. Without ``weights`` the target of a source is its share of
     the text to the power 0.5, scaled to 1 in all. A source that runs out leaves its slots to the others.
     No row is dropped: null is a source of its own, and sources without a weight get the smallest one
-    given. Null texts take no room. An empty table gives an empty table. The sources of a mix are
-    settings: their sizes, one row for each, are read by the driver.
+    given. Null texts take no room. An empty table gives an empty table. The driver reads the sizes
+    of the sources and works out one slot for each block.
     """
     added = ("mix_slot", "mix_block", "mix_start", "mix_weight")
     names = [c for c in docs.columns if c not in added]
@@ -87,25 +94,28 @@ def mix_schedule(docs: DataFrame, weights: Mapping[str, float] | None = None, bl
         return docs.select(*(f"`{c}`" for c in names), *(F.lit(0).cast("long").alias(c) for c in added[:3]), F.lit(0.0).alias(added[3]))
     given = {"null" if s is None else f"={s}": w for s, w in (weights or {}).items() if w > 0}
     least = min(given.values(), default=0)
-    parts = whole_parts({r["source"]: given.get(r["source"], least) if given else max(r["chars"], 1) ** FLATTENING for r in sizes})
+    targets = {r["source"]: given.get(r["source"], least) if given else max(r["chars"], 1) ** FLATTENING for r in sizes}
+    # Empty texts at the end of a source start where it ends.
+    schedule = _schedule(docs.sparkSession, targets, {r["source"]: r["chars"] // block_chars + 1 for r in sizes})
 
     # A running total over many tasks: the sums of hash buckets first, then the order within each.
     rows = rows.withColumn("bucket", F.pmod("order", F.lit(1 + sum(r["docs"] for r in sizes) // BUCKET_DOCS)))
     earlier = F.sum("total").over(Window.partitionBy("source").orderBy("bucket")) - F.col("total")
     offsets = rows.groupBy("source", "bucket").agg(F.sum("chars").alias("total")).select("source", "bucket", earlier.alias("earlier"))
     inside = Window.partitionBy("source", "bucket").orderBy("order").rowsBetween(Window.unboundedPreceding, 0)
-    share = F.create_map(*(x for s, n in parts.items() for x in (F.lit(s), F.lit(n / sum(parts.values())))))
     return (
         rows.withColumn("inside", F.sum("chars").over(inside) - F.col("chars"))
         .join(offsets, ["source", "bucket"])
         .withColumn("start", F.col("earlier") + F.col("inside"))
         .withColumn("block", F.floor(F.col("start") / block_chars))
+        .withColumn("run", F.floor(F.col("block") / RUN_BLOCKS))
+        .join(F.broadcast(schedule), ["source", "run"])
         .select(
             *(F.col(f"c{i}").alias(c) for i, c in enumerate(names)),
-            _slot(F.col("source"), F.col("block"), parts).alias("mix_slot"),
+            F.get("slots", (F.col("block") % RUN_BLOCKS).cast("int")).alias("mix_slot"),
             F.col("block").alias("mix_block"),
             F.col("start").alias("mix_start"),
-            share[F.col("source")].alias("mix_weight"),
+            F.col("share").alias("mix_weight"),
         )
     )
 

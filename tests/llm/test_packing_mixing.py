@@ -57,14 +57,32 @@ def test_packing_nothing(docs):
     assert packing.pack_documents(docs([])).count() == 0
 
 
-def test_schedule_stays_within_one_block():
-    parts = mixing.whole_parts({"a": 5, "b": 3, "c": 1.5, "d": 0.001, "e": 0.5}, 100)
-    assert sum(parts.values()) == 100 and min(parts.values()) >= 1
-    slots = mixing.cycle_slots(parts)
-    assert sorted(x for s in slots.values() for x in s) == list(range(100))
-    for s, n in parts.items():
-        taken = np.isin(np.arange(100), slots[s]).cumsum()
-        assert np.abs(taken - np.arange(1, 101) * n / 100).max() < 1
+@pytest.mark.parametrize(
+    "weights, blocks",
+    [
+        ([5, 3, 1.5, 0.001, 0.5], [900, 2000, 700, 3, 60]),
+        ([1, 2], [4000, 8000]),
+        ([1 + i % 7 for i in range(1500)], [1 + i % 11 for i in range(1500)]),
+    ],
+)
+def test_schedule_stays_within_one_block(weights, blocks):
+    shares = np.array(weights) / sum(weights)
+    slots = mixing.block_slots(shares, blocks)
+    assert [len(s) for s in slots] == blocks and all((np.diff(s) > 0).all() for s in slots)
+    used = np.sort(np.concatenate(slots))
+    assert (np.diff(used) > 0).all()
+    full = int(min(np.array(blocks) / shares))  # until then no source has run out
+    assert (used[:full] == np.arange(full)).all()
+    for share, own in zip(shares, slots):
+        taken = np.searchsorted(own, np.arange(full), side="right")
+        assert np.abs(taken - np.arange(1, full + 1) * share).max(initial=0) < 1 + 1e-5
+
+
+def test_mix_reports_exact_weights_of_many_sources(docs):
+    table = docs([(i, "x", "en", f"s{i}") for i in range(1200)])
+    placed = mixing.mix_schedule(table, {f"s{i}": 1 + i % 2 for i in range(1200)}).collect()
+    assert all(r.mix_weight == pytest.approx((1 + r.doc_id % 2) / 1800) for r in placed)
+    assert sorted(r.mix_slot for r in placed)[:600] == list(range(600))
 
 
 def test_mix_keeps_rows_and_follows_weights(docs, monkeypatch):
