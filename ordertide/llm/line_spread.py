@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Sites from which a line counts as boilerplate, and the words that it must have.
+#: Sites from which a line counts as boilerplate, and the words that it must have unless the caller says otherwise.
 MIN_SITES = 5
 MIN_WORDS = 3
 #: Sketches have 2**10 registers. Their estimates are within 10 % (three standard errors).
@@ -18,6 +18,7 @@ SKETCH_BITS = 10
 MARGIN = 0.1
 
 _SPACES = "[ \\t\\n\\r\\x0B\\f]+"
+_NOT_BLANK = "[^ \\t\\n\\r\\x0B\\f]"
 
 
 def line_sites(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
@@ -48,8 +49,8 @@ def drop_shared_lines(
 ) -> DataFrame:
     """``docs`` without the lines that ``min_sites`` sites or more share, but for their first place.
 
-    Lines end at a line feed and are compared character by character. Lines of fewer than ``min_words`` words
-    always stay. The first place of a shared line, in the document with the smallest doc_id, stays
+    Lines end at a line feed and are compared character by character. Blank lines and
+    those of fewer than ``min_words`` words always stay. The first place of a shared line, in the document with the smallest doc_id, stays
     too, so that no text is lost from the corpus. Adds ``n_lines`` and ``n_dropped``; columns of
     these names are replaced. A null text stays null, a null doc_id comes first, repeated rows lose the same
     lines, and an empty table gives an empty table.
@@ -66,6 +67,7 @@ def drop_shared_lines(
     )
     lines = (
         rows.select("site", "key", "doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+        .where(F.col("line").rlike(_NOT_BLANK))
         .where(F.size(F.split(F.trim(F.regexp_replace("line", _SPACES, " ")), " ")) >= min_words)
         .select(
             "site",
@@ -94,5 +96,6 @@ def drop_shared_lines(
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that many sources share."""
-    return drop_shared_lines(spark.read.parquet(f"{data_dir}/documents.parquet")).select("doc_id", "source", "text", "n_lines", "n_dropped")
+    """Every document without the lines that many sources share, however short they are."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return drop_shared_lines(docs, min_words=1).select("doc_id", "source", "text", "n_lines", "n_dropped")

@@ -121,6 +121,15 @@ def test_lines_on_many_sites(docs):
     assert line_spread.drop_shared_lines(docs([])).count() == 0
 
 
+def test_short_lines_on_many_sites(spark, docs, tmp_path):
+    rows = [(i, f"Read more\n\n \nown {i}\nok", "en", f"s{i % 6}") for i in range(12)] + [(20 + i, "four", "en", f"s{i}") for i in range(4)]
+    docs(rows).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.text, r.n_dropped) for r in line_spread.document_lines(spark, str(tmp_path)).collect()}
+    assert got[0] == (rows[0][1], 0)  # their first place
+    assert all(got[i] == (f"\n \nown {i}", 2) for i in range(1, 12))
+    assert all(got[20 + i] == ("four", 0) for i in range(4))
+
+
 def test_tool_calls(spark):
     # A made-up conversation.
     call = lambda id, arguments, name="add": (id, name, arguments)
