@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -33,6 +34,8 @@ END_OF_TEXT = 0
 MERGE_WINDOWS = 512
 #: How the byte-level vocabulary splits text before its merges apply.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A run of white space that is long for the fast tokenizer, which takes stack for each character of it.
+LONG_SPACE = re.compile(r"(?<!\s)\s{100000}")
 
 PIECE_SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,"
@@ -113,6 +116,23 @@ def load_tokenizer(path: str):
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+@lru_cache(maxsize=2)
+def load_full_tokenizer(path: str):
+    """The tokenizer of a JSON file, slower but without a limit to runs of white space."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
+def encode(text: str, vocabulary: str) -> list[int]:
+    """Token ids of a text by the rank file ``vocabulary`` or the JSON file of the same name."""
+    if LONG_SPACE.search(text):
+        return load_full_tokenizer(f"{os.path.splitext(vocabulary)[0]}.json").encode(text, add_special_tokens=False).ids
+    return load_tokenizer(vocabulary).encode_ordinary(text)
+
+
 def _rows(windows: Iterable[Window], size: int, first_id: int) -> Iterator[pa.RecordBatch]:
     """Result rows of packed windows; pieces of a window that is not full carry their ids."""
     columns: list[list] = [[] for _ in range(8)]
@@ -154,15 +174,16 @@ def pack_documents(
     little-endian 32-bit integers), doc_tokens, sequence_id, offset (in the sequence). Each document ends
     with id 0, so an empty or null text takes one token. Every sequence is full but one.
     ``vocabulary`` is the path of a rank file and defaults to the 50k byte-level one in
-    ``$TOKENIZER_DIR``; strings of special tokens are ordinary text. Repeated rows are packed each,
+    ``$TOKENIZER_DIR``; the JSON file of the same name beside it serves texts with very long runs of white
+    space. Strings of special tokens are ordinary text. Repeated rows are packed each,
     a null doc_id stays null, and an empty table gives an empty table. Other columns are not read.
     """
 
     def tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
-        tokenizer = load_tokenizer(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+        path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.array([*tokenizer.encode_ordinary(text.as_py() or ""), END_OF_TEXT], dtype=np.uint32)
+                ids = np.array([*encode(text.as_py() or "", path), END_OF_TEXT], dtype=np.uint32)
                 yield Piece(doc_id, 0, len(ids), ids)
 
     def first(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -44,6 +44,15 @@ def test_pieces_give_back_all_tokens(docs, size):
     assert sorted(filled)[1:] == [size] * (len(filled) - 1) and min(filled) <= size
 
 
+def test_very_long_runs_of_white_space(docs):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = [(1, "a" + " " * 1_100_000 + "b"), (2, "\n" * 1_100_000), (3, "a" + " " * 99_999 + "b")]
+    want = {i: len(tokenizer.encode(text, add_special_tokens=False).ids) + 1 for i, text in texts}
+    rows = packing.pack_documents(docs(texts)).collect()
+    assert {r.doc_id: r.doc_tokens for r in rows} == want
+    assert sum(r.length for r in rows) == sum(want.values())
+
+
 def test_pipeline_packs_in_the_order_of_the_mix(spark, docs, tmp_path):
     rows = [(i, f"{i} " + "a b " * 5000, "en", "small" if i % 8 == 0 else "big") for i in range(64)]
     docs(rows).repartition(6).write.parquet(f"{tmp_path}/docs")
