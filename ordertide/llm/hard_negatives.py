@@ -36,6 +36,11 @@ EXACT_BITS = 53
 LIMIT = 2**63 - 1
 
 
+def _as_kind(values: np.ndarray, kind: type) -> np.ndarray:
+    """Whole numbers in floating point, or as Python numbers of any size."""
+    return np.frompyfunc(int, 1, 1)(values) if kind is object else values.astype(kind)
+
+
 class Packed:
     """Whole-number vectors, several to each number."""
 
@@ -47,14 +52,15 @@ class Packed:
         self.kind = np.float64 if self.width <= EXACT_BITS else object
         lead = -(-self.rows // self.fields)
         biased = np.zeros((lead * self.fields, self.size), dtype=self.kind)
-        biased[: self.rows] = vectors.astype(self.kind) + self.bias
+        vectors = _as_kind(vectors, self.kind)
+        biased[: self.rows] = vectors + self.bias
         shifts = np.array([2 ** (self.width * f) for f in range(self.fields)], dtype=self.kind)
         self.packs = (biased.reshape(self.fields, lead, self.size) * shifts[:, None, None]).sum(axis=0).T
-        self.sums = vectors.astype(self.kind).sum(axis=1)
+        self.sums = vectors.sum(axis=1)
 
     def scores(self, anchors: np.ndarray) -> np.ndarray:
         """Inner products of all anchors (rows) and vectors (columns)."""
-        anchors = anchors.astype(self.kind)
+        anchors = _as_kind(anchors, self.kind)
         products = (anchors + self.bias) @ self.packs
         if self.kind is not object:
             products = products.astype(np.int64)
