@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schema import ORDER_FIELDS, ORDER_KEY, PARTITION_COL, VERSION_COL
-from .ordered import ordered_scan
-from .versions import newest_first, newest_per_key
+from .ordered import ordered_scan, prefix_sums
+from .versions import newest_first, newest_per_key, normalized_status
 
 MESSAGE_TIES = ("partition", "offset")
 
@@ -196,3 +196,51 @@ def replace_vs_upsert(replaced: DataFrame, upserted: DataFrame) -> DataFrame:
     rows = F.coalesce(F.col("r_rows"), F.lit(0)).cast("long")
     kind = F.when(rows == 0, "lost").when(rows >= 2, "duplicated").when(~same, "stale")
     return j.select(ORDER_KEY, kind.alias("kind"), rows.alias("r_rows")).where(F.col("kind").isNotNull())
+
+
+def table_growth(seed: DataFrame, versions: DataFrame, slices: DataFrame) -> DataFrame:
+    """What readers of an upserted table see after each slice of its messages: batch_id, orders, units, completed.
+
+    ``versions`` holds the rows that the table's commits wrote, with the ``batch_id`` of their slice and a text ``_tie``
+    that grows with the message. Each order adds what changes when a slice brings it a newer version;
+    the changes of all slices are then added up. ``slices`` lists every ``batch_id``.
+    """
+    rows = seed.select(*ORDER_FIELDS, F.lit(None).cast("string").alias("_tie"), F.lit(None).cast("long").alias("batch_id"))
+    rows = rows.unionByName(versions.select(*ORDER_FIELDS, "_tie", "batch_id")).where(F.col(ORDER_KEY).isNotNull())
+    newer = F.struct(
+        *(c for name in (VERSION_COL, "_tie", PARTITION_COL) for c in (F.col(name).isNotNull().alias(f"has{name}"), F.col(name).alias(name)))
+    )
+    done = F.coalesce(normalized_status() == "completed", F.lit(False)).cast("long")
+    rows = rows.select(
+        ORDER_KEY, "batch_id", F.struct(newer.alias("key"), F.coalesce("quantity", F.lit(0)).cast("long").alias("units"), done.alias("completed")).alias("state")
+    )
+    best = rows.groupBy(ORDER_KEY, "batch_id").agg(F.max("state").alias("state"))
+    scanned = ordered_scan(best, [ORDER_KEY], [F.col("batch_id").asc_nulls_first()], running_max="state")
+    changed = scanned.where(F.col("_run_max").isNull() | (F.col("state.key") > F.col("_run_max.key")))
+    steps = changed.groupBy("batch_id").agg(
+        F.sum(F.col("_run_max").isNull().cast("long")).alias("orders"),
+        *(F.sum(F.col(f"state.{c}") - F.coalesce(F.col(f"_run_max.{c}"), F.lit(0))).alias(c) for c in ("units", "completed")),
+    )
+    sums = ["orders", "units", "completed"]
+    every = slices.select("batch_id").distinct().select("batch_id", *(F.lit(0).cast("long").alias(c) for c in sums))
+    whole = steps.unionByName(every).groupBy("batch_id").agg(*(F.sum(c).alias(c) for c in sums))
+    return prefix_sums(whole, "batch_id", sums).where(F.col("batch_id").isNotNull())
+
+
+def replace_snapshots(stored: DataFrame, batches: DataFrame) -> DataFrame:
+    """Snapshots of a table whose batches replace the categories they touch.
+
+    Per batch: added_records, deleted_records, changed_partitions and total_records. A batch takes the place of the rows that
+    the last batch before it left in a category, or the stored ones.
+    """
+    reduced = reduce_batch(batches.where(F.col("batch_id").isNotNull()), "batch_id")
+    written = reduced.groupBy("batch_id", PARTITION_COL).agg(F.count("*").alias("rows"))
+    held = stored.groupBy(PARTITION_COL).agg(F.count("*").alias("rows")).withColumn("batch_id", F.lit(None).cast("long"))
+    scanned = ordered_scan(written.unionByName(held), [PARTITION_COL], [F.col("batch_id").asc_nulls_first()], carry=["rows"])
+    steps = scanned.groupBy("batch_id").agg(
+        F.sum("rows").alias("added_records"),
+        F.sum(F.coalesce("_prev_rows", F.lit(0))).alias("deleted_records"),
+        F.count("*").alias("changed_partitions"),
+    )
+    steps = steps.withColumn("total_records", F.col("added_records") - F.col("deleted_records"))
+    return prefix_sums(steps, "batch_id", ["total_records"]).where(F.col("batch_id").isNotNull())

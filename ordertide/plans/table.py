@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 
 from ..functions.codec import decode_messages, encode_order
 from ..operators import batches, lookups, merge, reports, sketches
-from ..schema import ENVELOPE_FIELDS, ORDER_FIELDS, ORDER_KEY, PARTITION_COL
+from ..schema import ENVELOPE_FIELDS, ORDER_FIELDS, ORDER_KEY, ORDER_TOPIC, PARTITION_COL
 from ..session import materialize, new_work_dir
-from ..sources import order_files, versioned
-from ..sources.order_table import OrderTable
+from ..sources import fs, order_files, versioned
+from ..sources.order_table import OrderTable, message_place
 from ..sources.publish import keyed_order_messages, order_messages, publish_to_folder
 from ..sources.topic import stream_topic
-from ..streaming import landing
+from ..streaming import landing, replay
 from ..streaming.ingest import OrderStreamJob, run_stages, run_to_end, upsert_into_table
 from ..streaming.windows import hourly_updates_in_batches
 from ..sources.export import export_json_arrays
 from .inputs import Inputs
 
+#: Files, and so micro-batches, that a topic is spread over to test restarts.
+RESTART_FILES = 6
 
 def _message_stream(spark: SparkSession, inp: Inputs) -> DataFrame:
     """The landed order topic of the data folder, read as a stream from the earliest message."""
@@ -41,12 +43,7 @@ def merge_replace_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     target = OrderTable(spark, new_work_dir(spark, "merge-replace"))
     target.replace_all(inp.stored())
-    rows = merge.replace_partitions_rows(inp.decoded()).persist()
-    try:
-        if not rows.isEmpty():
-            target.replace_categories(rows)
-    finally:
-        rows.unpersist()
+    target.replace_categories(merge.replace_partitions_rows(inp.decoded()))
     return target.read()
 
 
@@ -55,12 +52,7 @@ def overwrite_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     target = OrderTable(spark, new_work_dir(spark, "overwrite"))
     target.replace_all(inp.stored())
-    incoming = order_files.file_orders(inp.files()).select(*ORDER_FIELDS).persist()
-    try:
-        if not incoming.isEmpty():
-            target.replace_categories(incoming)
-    finally:
-        incoming.unpersist()
+    target.replace_categories(order_files.file_orders(inp.files()).select(*ORDER_FIELDS))
     return target.read()
 
 
@@ -130,6 +122,59 @@ def order_stream_replace_partitions(spark: SparkSession, data_dir: str) -> DataF
     ).read()
 
 
+def order_stream_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An ingest that keeps running while recorded slices arrive, and what readers saw after each slice.
+
+    Every slice lands as files of at most 3,000 messages, and a micro-batch takes one file.
+    """
+    inp = Inputs(spark, data_dir)
+    work = new_work_dir(spark, "stream-continuous")
+    table = OrderTable(spark, f"{work}/table")
+    table.replace_all(merge.one_row_per_order(inp.stored()))
+    messages = inp.messages().where(F.col("topic") == ORDER_TOPIC)
+    log = inp.offset_log().where(F.col("topic") == ORDER_TOPIC)
+    files = replay.stage_slices(messages, log, f"{work}/staged")
+    fs.make_dir(spark, f"{work}/arriving")
+    source = stream_topic(spark, f"{work}/arriving", max_files_per_trigger=1)
+    query = OrderStreamJob(table).start(source, f"{work}/checkpoint", trigger={"processingTime": "0 seconds"})
+    try:
+        replay.deliver(spark, files, f"{work}/arriving")
+        query.processAllAvailable()  # raises what ended the stream, if anything did
+    finally:
+        query.stop()
+
+    versions = table.upserts().select("*", F.lit(ORDER_TOPIC).alias("topic"), *message_place())
+    seen = merge.table_growth(table.read(version=1), batches.assign_batches(versions, log), log)
+    sizes = batches.batch_sizes(inp.order_messages(), log, inp.batch_commits())
+    return seen.join(sizes.select("batch_id", "messages"), "batch_id").select("batch_id", "messages", "orders", "units", "completed")
+
+
+def stream_restart_equivalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two runs of the upsert stream over one topic, one of them stopped and restarted, and how they differ."""
+    inp = Inputs(spark, data_dir)
+    work = new_work_dir(spark, "restarts")
+    topic = f"{work}/topic"
+    inp.messages().repartitionByRange(RESTART_FILES, "offset").write.option("maxRecordsPerFile", 1_000_000).parquet(topic)
+    per_batch = max(1, len([f for f in fs.list_files(spark, topic) if f.endswith(".parquet")]) // RESTART_FILES)
+    seed = materialize(merge.one_row_per_order(inp.stored()), "restart-seed")
+    tables = []
+    for name, before, after in (("whole", (), ()), ("restarted", (1, 4), (2, 4))):
+        table = OrderTable(spark, f"{work}/{name}")
+        table.replace_all(seed)
+        job = replay.InterruptedJob(table, record_reads=True, before=before, after=after)
+        replay.run_with_restarts(job, stream_topic(spark, topic, max_files_per_trigger=per_batch), f"{work}/{name}-checkpoint")
+        tables.append(table)
+    return replay.compare_runs(*tables)
+
+
+def order_table_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows added, deleted and left by each recorded batch of the partition-replacing job."""
+    inp = Inputs(spark, data_dir)
+    return merge.replace_snapshots(inp.stored(), batches.assign_batches(inp.decoded(), inp.offset_log())).select(
+        "batch_id", "added_records", "deleted_records", "changed_partitions", "total_records"
+    )
+
+
 def land_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the order topic once per message into an append-only table."""
     work = new_work_dir(spark, "landing")

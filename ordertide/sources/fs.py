@@ -29,6 +29,22 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path`` (empty when it does not exist)."""
+    fs, p = _path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
+
+
+def move_in(spark: SparkSession, source: str, target: str) -> None:
+    """Move a finished file to where a reader waits for it, dated now."""
+    fs, p = _path(spark, source)
+    fs.setTimes(p, spark.sparkContext._jvm.System.currentTimeMillis(), -1)
+    if not fs.rename(p, _path(spark, target)[1]):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def touch(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small marker file; creation is atomic on Hadoop file systems."""
     fs, p = _path(spark, path)

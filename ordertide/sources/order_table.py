@@ -1,43 +1,50 @@
-"""The order table: category-partitioned Parquet with atomically published layouts.
+"""The order table: a log of commits over category-partitioned Parquet.
 
 Layout under the table root::
 
-    version-00001/category_key=v_Books/order_bucket=0/part-....parquet
-    version-00001/category_key=__HIVE_DEFAULT_PARTITION__/...   (NULL category)
-    _commits/00001                                             (marker)
-    _buckets/1                                                 (bucket count)
-
-``category`` itself stays a data column, so values come back exactly as
-written: the empty string stays empty and digit-only text stays text. The
-folder column ``category_key`` is ``'v_' || category`` (NULL for NULL), which
-keeps NULL and the empty string in different partitions.
-
-Whole-table rewrites (seeding, compaction) write a new version folder and then
-create its commit marker; readers always take the newest committed version, so
-they see either the old or the new files, never a mix. Per-batch partition
-overwrites work in place on the current version with Spark's dynamic partition
-overwrite; plain Parquet gives those no cross-partition atomicity, so a table
-has one writer at a time. Table formats with atomic commits (Iceberg, Delta)
-should use :func:`merge_into_sql` instead.
+    data/commit=000000000003-1f0c9a52/category_key=v_Books/part-....parquet
+    data/commit=000000000003-1f0c9a52/category_key=__HIVE_DEFAULT_PARTITION__/...   (NULL category)
+    _commits/000000000003.upsert.<writer>.1f0c9a52                                  (marker)
+
+Nothing is ever changed in place. Each write goes to a folder of its own and counts once its marker
+exists, so readers see whole commits only, also while a stream writes, and a write that dies half-way is never
+seen. There are three kinds of commits:
+
+* ``all``: the folder holds the whole table (seeding, compaction);
+* ``upsert``: it holds the newest versions of some orders. Readers merge them with what came before, so
+  that a batch costs as much as its own rows;
+* ``replace``: it holds whole categories, which take the place of earlier ones.
+
+``compact`` folds everything into one ``all`` commit, after which reads are plain scans. Older folders stay
+readable with ``read(version=...)`` until someone deletes them. A table has one writer at a time.
+
+``category`` stays a data column, so values come back exactly as written: the empty string stays
+empty and digit-only text stays text. The folder column ``category_key`` is ``'v_' || category`` (NULL for
+NULL), which keeps NULL and the empty string apart.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+import uuid
+from itertools import groupby
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..schema import ORDER_FIELDS, ORDER_KEY, ORDER_SCHEMA, PARTITION_COL
+from ..operators.versions import newest_per_key
+from ..schema import ORDER_FIELDS, ORDER_KEY, ORDER_SCHEMA, PARTITION_COL, VERSION_COL
 from . import fs
 
 LAYOUT_COL = "category_key"
-BUCKET_COL = "order_bucket"
+COMMIT_COL = "commit"
 _PREFIX = "v_"
-TABLE_SCHEMA = T.StructType(
-    list(ORDER_SCHEMA.fields)
-    + [T.StructField(LAYOUT_COL, T.StringType()), T.StructField(BUCKET_COL, T.IntegerType())]
+#: Hidden column that decides between versions of equal time; NULL for seeded rows, which lose.
+TIE_COL = "_tie"
+FILE_FIELDS = [*ORDER_FIELDS, TIE_COL]
+FILE_SCHEMA = T.StructType(
+    [*ORDER_SCHEMA.fields, *(T.StructField(c, T.StringType()) for c in (TIE_COL, COMMIT_COL, LAYOUT_COL))]
 )
 
 # Rows per file aimed at when a partition is rewritten whole (about 128 MB of orders).
@@ -49,65 +56,89 @@ def layout_key(category: str = PARTITION_COL):
     return F.concat(F.lit(_PREFIX), F.col(category))
 
 
+def tie_key(rows: DataFrame, ties: tuple[str, ...], origin: str = "1") -> Column:
+    """Text that sorts like the columns ``ties``; a greater ``origin`` goes before them all."""
+    kinds = dict(rows.dtypes)
+    parts = [F.lit(origin)]
+    for c in ties:
+        if kinds[c] == "string":
+            parts.append(F.concat(F.coalesce(F.col(c), F.lit("")), F.lit("\x00")))
+        else:
+            number = F.unix_micros(c) + F.lit(2**61) if kinds[c] == "timestamp" else F.col(c).cast("long")
+            parts.append(F.lpad(F.coalesce(number, F.lit(0)).cast("string"), 20, "0"))
+    return F.concat(*parts)
+
+
+def message_place(tie: str = TIE_COL) -> list[Column]:
+    """Topic partition and offset of a message's row, from its tie-break text."""
+    return [F.substring(tie, 2, 20).cast("int").alias("partition"), F.substring(tie, 22, 20).cast("long").alias("offset")]
+
+
+def newest_version() -> list[Column]:
+    """Newest time first; at equal times messages before seeded rows, then the later message, then the greater category."""
+    return [F.col(VERSION_COL).desc_nulls_last(), F.col(TIE_COL).desc_nulls_last(), F.col(PARTITION_COL).desc_nulls_last()]
+
+
+class Commit(NamedTuple):
+    """One committed write."""
+
+    version: int
+    kind: str
+    writer: str
+    attempt: str
+
+    @property
+    def name(self) -> str:
+        return f"{self.version:012d}-{self.attempt}"
+
+
 class OrderTable:
     """A category-partitioned order table at ``root``.
 
-    Inside each category folder, orders are spread over ``buckets`` sub-folders
-    by a hash of ``order_id`` (``order_bucket=N``). An upsert then reads and
-    rewrites only the (category, bucket) folders that hold its orders, not whole
-    categories. The bucket count is fixed when the table is first written:
-    given explicitly, or sized so the largest category's buckets hold about
-    ``TARGET_ROWS_PER_FILE`` rows each (1 for small tables).
+    ``buckets`` is the least number of files that a category gets when the table is rewritten; orders are
+    spread over them by a hash of ``order_id``.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._buckets = buckets
+        self.buckets = buckets or 1
 
-    # -- versions -------------------------------------------------------------
-    def current_version(self) -> int | None:
-        """Newest version whose commit marker exists, or None."""
-        names = self._commit_names()
-        return max(names) if names else None
-
-    def _commit_names(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits")
-        fsys = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fsys.exists(p):
-            return []
-        return [int(s.getPath().getName()) for s in fsys.listStatus(p) if s.getPath().getName().isdigit()]
+    # -- commits --------------------------------------------------------------
+    def commits(self) -> list[Commit]:
+        """All commits, oldest first."""
+        found = (name.split(".") for name in fs.list_files(self.spark, f"{self.root}/_commits"))
+        return sorted(Commit(int(version), *rest) for version, *rest in found)
 
-    def data_path(self, version: int | None = None) -> str:
-        v = self.current_version() if version is None else version
-        if v is None:
-            raise FileNotFoundError(f"no order table at {self.root}")
-        return f"{self.root}/version-{v:05d}"
+    def current_version(self) -> int | None:
+        """Number of the newest commit, or None."""
+        return max((c.version for c in self.commits()), default=None)
 
     def exists(self) -> bool:
-        return self.current_version() is not None
+        return bool(self.commits())
 
-    @property
-    def buckets(self) -> int:
-        """Bucket count of the table (recorded in its ``_buckets`` file)."""
-        if self._buckets is None:
-            names = fs.list_dirs(self.spark, f"{self.root}/_buckets")
-            self._buckets = int(names[0]) if names else 1
-        return self._buckets
-
-    def _record_buckets(self, n: int) -> None:
-        if not fs.list_dirs(self.spark, f"{self.root}/_buckets"):
-            fs.make_dir(self.spark, f"{self.root}/_buckets/{int(n)}")
-        self._buckets = int(n)
-
-    def bucket(self, order_id: str = ORDER_KEY):
-        """Bucket of an order: a hash of its id modulo the bucket count."""
-        return F.pmod(F.xxhash64(F.col(order_id)), F.lit(self.buckets)).cast("int")
-
-    def partition_keys(self, rows: DataFrame) -> DataFrame:
-        """(category_key, order_bucket) folder of each row."""
-        return rows.select(layout_key().alias(LAYOUT_COL), self.bucket().alias(BUCKET_COL))
+    def data_path(self, version: int | None = None) -> str:
+        """Folder that a commit wrote, the newest one's unless told otherwise."""
+        found = [c for c in self.commits() if version in (None, c.version)]
+        if not found:
+            raise FileNotFoundError(f"no order table at {self.root}")
+        return f"{self.root}/data/{COMMIT_COL}={found[-1].name}"
+
+    def _commit(self, rows: DataFrame, kind: str, writer: str = "", reads: DataFrame | None = None) -> int | None:
+        """Write ``rows`` and publish them; None if there were none to write or ``writer`` committed before."""
+        before = self.commits()
+        if writer and any(c.writer == writer for c in before):
+            return None
+        commit = Commit(before[-1].version + 1 if before else 1, kind, writer, uuid.uuid4().hex[:8])
+        path = f"{self.root}/data/{COMMIT_COL}={commit.name}"
+        keyed = rows.select(*FILE_FIELDS, layout_key().alias(LAYOUT_COL))
+        keyed.write.option("parquet.bloom.filter.enabled#order_id", "true").partitionBy(LAYOUT_COL).parquet(path)
+        if reads is not None:
+            reads.write.parquet(f"{self.root}/reads/{COMMIT_COL}={commit.name}")
+        elif kind != "all" and not fs.list_dirs(self.spark, path):
+            return None
+        fs.touch(self.spark, f"{self.root}/_commits/{commit.version:012d}.{kind}.{writer}.{commit.attempt}")
+        return commit.version
 
     # -- create and read ------------------------------------------------------
     def ensure(self) -> bool:
@@ -117,121 +148,101 @@ class OrderTable:
         """
         if self.exists():
             return False
-        self._record_buckets(self._buckets or 1)
-        empty = self.spark.createDataFrame([], TABLE_SCHEMA)
-        self._publish(empty)
+        self._commit(_untied(self.spark.createDataFrame([], ORDER_SCHEMA)), "all")
         return True
 
-    def read(self, with_layout: bool = False) -> DataFrame:
-        """Current contents with the declared schema, from the newest committed version."""
-        path = self.data_path()
-        self.spark.catalog.refreshByPath(path)
-        df = self.spark.read.schema(TABLE_SCHEMA).option("basePath", path).parquet(path)
-        cols = ORDER_FIELDS + ([LAYOUT_COL, BUCKET_COL] if with_layout else [])
-        return df.select(*cols)
-
-    def read_partitions(self, keys: list[tuple]) -> DataFrame:
-        """Rows of the given (category_key, order_bucket) folders only; the scan reads just those."""
-        by_layout: dict = {}
-        for layout, b in keys:
-            by_layout.setdefault(layout, set()).add(int(b))
-        cond = F.lit(False)
-        for layout, bs in by_layout.items():
-            on_layout = F.col(LAYOUT_COL).isNull() if layout is None else (F.col(LAYOUT_COL) == F.lit(layout))
-            cond = cond | (on_layout & F.col(BUCKET_COL).isin(sorted(bs)))
-        return self.read(with_layout=True).where(cond).select(*ORDER_FIELDS)
+    def _scan(self, commits: list[Commit], folder: str = "data", schema: T.StructType = FILE_SCHEMA) -> DataFrame:
+        base = f"{self.root}/{folder}"
+        paths = [f"{base}/{COMMIT_COL}={c.name}" for c in commits]
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
+
+    def read(self, version: int | None = None, keys: DataFrame | None = None, hidden: bool = False) -> DataFrame:
+        """Contents as of the newest commit, or as of ``version``, with the declared schema.
+
+        With ``keys`` (a column ``order_id``) only those orders are read, before versions are merged. ``hidden``
+        adds the tie-break column.
+        """
+        commits = [c for c in self.commits() if version is None or c.version <= version]
+        if not commits:
+            raise FileNotFoundError(f"no order table at {self.root}")
+        start = max(i for i, c in enumerate(commits) if c.kind == "all")
+
+        def scan(part: list[Commit]) -> DataFrame:
+            rows = self._scan(part)
+            return rows if keys is None else rows.join(keys.select(ORDER_KEY).distinct(), ORDER_KEY, "left_semi")
+
+        rows = scan(commits[start : start + 1])
+        for kind, group in groupby(commits[start + 1 :], key=lambda c: c.kind):
+            part = list(group)
+            if kind == "upsert":
+                both = rows.select(*FILE_FIELDS).unionByName(scan(part).select(*FILE_FIELDS))
+                rows = newest_per_key(both.where(F.col(ORDER_KEY).isNotNull()), [ORDER_KEY], newest_version())
+            else:
+                # One row per category and commit decides, also for categories whose orders are not asked for.
+                last = self._scan(part).groupBy(F.col(PARTITION_COL).alias("_in")).agg(F.max(COMMIT_COL).alias("_last"))
+                new = scan(part)
+                kept = rows.select(*FILE_FIELDS).join(last, F.col(PARTITION_COL).eqNullSafe(F.col("_in")), "left_anti")
+                same = F.col(PARTITION_COL).eqNullSafe(F.col("_in")) & (F.col(COMMIT_COL) == F.col("_last"))
+                rows = kept.unionByName(new.join(last, same).select(*FILE_FIELDS))
+        return rows.select(*(FILE_FIELDS if hidden else ORDER_FIELDS))
+
+    def upserts(self) -> DataFrame:
+        """The rows of all upserts with their tie-break and ``commit``, whatever became of them later."""
+        found = [c for c in self.commits() if c.kind == "upsert"]
+        rows = self._scan(found) if found else self.spark.createDataFrame([], FILE_SCHEMA)
+        return rows.select(*FILE_FIELDS, COMMIT_COL)
+
+    def reads(self) -> DataFrame:
+        """The messages that recorded batches read: topic, partition, offset and how often in the batch (``rows``)."""
+        schema = T.StructType.fromDDL("topic string, partition int, offset long, rows long")
+        names = set(fs.list_dirs(self.spark, f"{self.root}/reads"))
+        found = [c for c in self.commits() if f"{COMMIT_COL}={c.name}" in names]
+        with_commit = T.StructType([*schema.fields, T.StructField(COMMIT_COL, T.StringType())])
+        rows = self._scan(found, "reads", with_commit) if found else self.spark.createDataFrame([], schema)
+        return rows.select(*schema.names)
 
     # -- writes ---------------------------------------------------------------
     def replace_all(self, rows: DataFrame, target_rows_per_file: int = TARGET_ROWS_PER_FILE) -> int:
-        """Write ``rows`` as a new version and publish it atomically."""
-        rows = rows.select(*ORDER_FIELDS)
-        if not self.exists() and self._buckets is None:
-            largest = rows.groupBy(PARTITION_COL).count().agg(F.max("count")).first()[0] or 0
-            self._record_buckets(max(1, -(-int(largest) // target_rows_per_file)))
-        elif not self.exists():
-            self._record_buckets(self._buckets)
-        return self._publish(self._sized(rows, target_rows_per_file))
+        """Make ``rows`` the whole table."""
+        return self._commit(self._sized(_untied(rows), target_rows_per_file), "all")
 
     def compact(self, target_rows_per_file: int = TARGET_ROWS_PER_FILE) -> int:
-        """Rewrite each category partition into few large files, same contents."""
-        return self.replace_all(self.read(), target_rows_per_file)
+        """Fold all commits into few large files for each category, same contents."""
+        return self._commit(self._sized(self.read(hidden=True), target_rows_per_file), "all")
 
-    def overwrite_partitions(self, rows: DataFrame, touched: list[tuple] | None = None) -> None:
-        """Replace every (category, bucket) folder present in ``rows``; keep the others.
+    def upsert(self, rows: DataFrame, ties: tuple[str, ...], origin: str = "1", writer: str = "", reads: DataFrame | None = None) -> int | None:
+        """Insert or update one row per ``order_id`` of ``rows``; rows without one are left out.
 
-        ``touched`` optionally lists further (category_key, order_bucket) folders
-        that must end up holding only what ``rows`` has for them, possibly nothing.
+        The newest version wins wherever batches are cut and however often they are replayed: at equal times
+        rows win over seeded ones, then by ``origin`` and ``ties``. A ``writer`` commits once. ``reads`` is kept beside the rows.
         """
-        emptied: list = []
-        if touched is not None:
-            # Decided before the write: afterwards ``rows`` may no longer be readable
-            # from the files it was computed from.
-            written = {tuple(r) for r in self.partition_keys(rows).distinct().collect()}
-            emptied = [k for k in set(map(tuple, touched)) if k not in written]
-        out = rows.select(*ORDER_FIELDS).withColumn(LAYOUT_COL, layout_key()).withColumn(BUCKET_COL, self.bucket())
-        path = self.data_path()
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(LAYOUT_COL, BUCKET_COL)
-            .parquet(path)
-        )
-        if emptied:
-            self._empty_partitions(emptied)
+        tied = rows.where(F.col(ORDER_KEY).isNotNull()).withColumn(TIE_COL, tie_key(rows, ties, origin))
+        return self._commit(newest_per_key(tied, [ORDER_KEY], newest_version()), "upsert", writer, reads)
 
-    def replace_categories(self, rows: DataFrame) -> None:
-        """Replace every category present in ``rows`` whole (all its buckets); keep the others.
+    def overwrite_partitions(self, rows: DataFrame, writer: str = "") -> int | None:
+        """Replace every category present in ``rows``; keep the others."""
+        return self._commit(_untied(rows), "replace", writer)
 
-        ``rows`` is read twice (its folders, then the write), so callers cache it.
-        """
-        written = {tuple(r) for r in self.partition_keys(rows).distinct().collect()}
-        layouts = {k[0] for k in written}
-        values = [v for v in layouts if v is not None]
-        on_layouts = F.col(LAYOUT_COL).isin(values) if values else F.lit(False)
-        if None in layouts:
-            on_layouts = on_layouts | F.col(LAYOUT_COL).isNull()
-        existing = self.read(with_layout=True).where(on_layouts).select(LAYOUT_COL, BUCKET_COL).distinct().collect()
-        emptied = [tuple(r) for r in existing if tuple(r) not in written]
-        self.overwrite_partitions(rows)
-        if emptied:
-            self._empty_partitions(emptied)
-
-    def _empty_partitions(self, emptied: list[tuple]) -> None:
-        """Overwrite with no rows the ``emptied`` (category_key, order_bucket) folders."""
-        path = self.data_path()
-        self.spark.catalog.refreshByPath(path)
-        folders = (
-            self.read_partitions(emptied)
-            .select(F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]*$", 1).alias("folder"))
-            .distinct()
-            .collect()
-        )
-        for row in folders:
-            # The column holds a URI; the writer takes a path, whose own escapes must stay.
-            folder = unquote(row["folder"])
-            self.spark.createDataFrame([], ORDER_SCHEMA).write.mode("overwrite").parquet(folder)
+    def replace_categories(self, rows: DataFrame, writer: str = "") -> int | None:
+        """The same, with the rows of each category written together."""
+        return self._commit(_untied(rows).repartition(PARTITION_COL), "replace", writer)
 
     def _sized(self, rows: DataFrame, target_rows_per_file: int) -> DataFrame:
-        """Spread each (category, bucket) folder over ceil(rows / target) write tasks, no more."""
-        keyed = rows.withColumn(LAYOUT_COL, layout_key()).withColumn(BUCKET_COL, self.bucket())
-        counts = keyed.groupBy(F.col(LAYOUT_COL).alias("_ck"), F.col(BUCKET_COL).alias("_cb")).agg(
-            F.greatest(F.lit(1), F.ceil(F.count("*") / F.lit(target_rows_per_file))).alias("_files")
+        """Spread each category over ceil(rows / target) write tasks, no more."""
+        counts = rows.groupBy(F.col(PARTITION_COL).alias("_in")).agg(
+            F.greatest(F.lit(self.buckets), F.ceil(F.count("*") / F.lit(target_rows_per_file))).alias("_files")
         )
-        chunk = F.pmod(F.xxhash64(*ORDER_FIELDS), F.col("_files"))
-        same = keyed[LAYOUT_COL].eqNullSafe(counts["_ck"]) & (keyed[BUCKET_COL] == counts["_cb"])
+        chunk = F.pmod(F.xxhash64(ORDER_KEY), F.col("_files"))
         return (
-            keyed.join(counts, same, "left")
-            .select(*[keyed[c] for c in keyed.columns], chunk.alias("_chunk"))
-            .repartition(LAYOUT_COL, BUCKET_COL, "_chunk")
+            rows.join(counts, F.col(PARTITION_COL).eqNullSafe(F.col("_in")))
+            .select(*FILE_FIELDS, chunk.alias("_chunk"))
+            .repartition(PARTITION_COL, "_chunk")
             .drop("_chunk")
         )
 
-    def _publish(self, rows: DataFrame) -> int:
-        version = (self.current_version() or 0) + 1
-        path = f"{self.root}/version-{version:05d}"
-        rows.write.mode("errorifexists").partitionBy(LAYOUT_COL, BUCKET_COL).parquet(path)
-        fs.touch(self.spark, f"{self.root}/_commits/{version:05d}")
-        return version
+
+def _untied(rows: DataFrame) -> DataFrame:
+    return rows.select(*ORDER_FIELDS, F.lit(None).cast("string").alias(TIE_COL))
 
 
 def merge_into_sql(table: str, source_view: str) -> str:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..sources.order_files import FILE_TIES, file_orders, rejected_files, stream_landing_folder
 from ..sources.order_table import OrderTable
-from .ingest import upsert_into_table
+from .ingest import batch_writer
 
 
 class FileLoadJob:
@@ -36,7 +36,8 @@ class FileLoadJob:
                 .partitionBy("stream_batch")
                 .parquet(self.quarantine_path)
             )
-            upsert_into_table(self.table, file_orders(files), FILE_TIES)
+            # At equal times a file's row wins over a message's.
+            self.table.upsert(file_orders(files), FILE_TIES, origin="2", writer=batch_writer(files, batch_id))
         finally:
             files.unpersist()
 
