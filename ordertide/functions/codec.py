@@ -61,8 +61,14 @@ def _with_corrupt(schema: T.StructType) -> T.StructType:
 
 
 def is_one_value(text: Column) -> Column:
-    """Whether text is a single JSON value, with nothing but white space around it."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    """Whether text is a single JSON value, with nothing but white space around it.
+
+    The reader stops at the first bracket that closes the array. Only if that is the one added here does a further
+    element count.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(alone & followed, F.lit(False))
 
 
 def parse_order(text: Column, schema: T.StructType = ORDER_SCHEMA) -> Column:

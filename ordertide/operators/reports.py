@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.codec import payload_text, reject_reason, seconds_between, utc_date
+from ..functions.codec import is_one_value, json_read_options, payload_text, reject_reason, seconds_between, utc_date
 from ..schema import ORDER_FIELDS, ORDER_KEY, PARTITION_COL, VERSION_COL
 
 
@@ -124,7 +124,8 @@ def decode_quality(decoded_with_status: DataFrame) -> DataFrame:
 
 def unknown_fields(messages: DataFrame) -> DataFrame:
     """Top-level payload fields outside the order schema, per field name."""
-    obj = F.from_json(payload_text("value"), "map<string,string>")
+    text = payload_text("value")
+    obj = F.from_json(F.when(is_one_value(text), text), "map<string,string>", json_read_options())
     keys = messages.select("timestamp", F.explode(F.array_distinct(F.map_keys(obj))).alias("field_name"))
     return (
         keys.where(~F.col("field_name").isin(ORDER_FIELDS))

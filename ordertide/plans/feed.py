@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.codec import clean_fields, decode_messages, reject_reason
 from ..operators import batches, reports, sessions, sketches, versions
@@ -45,18 +46,28 @@ def stream_from_start_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_start_offsets(inp.order_messages(), inp.start_offsets()).select(*ENVELOPE_FIELDS)
 
 
+def split_orders(inp: Inputs) -> DataFrame:
+    """Decoded messages written in two parts, those to use and the quarantine (``rejected``), in one pass."""
+    tagged = inp.decoded(with_status=True).withColumn("reason", reject_reason("is_corrupt", ORDER_KEY))
+    root = new_work_dir(inp.spark, "split-orders")
+
+    def write(rows: DataFrame, path: str) -> None:
+        rows.withColumn("rejected", F.col("reason").isNotNull()).write.partitionBy("rejected").parquet(path)
+
+    versioned.publish(tagged, root, write)
+    schema = T.StructType([*tagged.schema.fields, T.StructField("rejected", T.BooleanType())])
+    return inp.spark.read.schema(schema).parquet(versioned.latest(inp.spark, root))
+
+
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded messages that are usable, trimmed and blank-to-NULL."""
-    d = Inputs(spark, data_dir).decoded(with_status=True)
-    kept = d.where(reject_reason("is_corrupt", ORDER_KEY).isNull())
+    kept = split_orders(Inputs(spark, data_dir)).where("not rejected")
     return clean_fields(kept.select("topic", "partition", "offset", *ORDER_FIELDS))
 
 
 def reject_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages that cannot become table rows, with payload text and reason."""
-    d = Inputs(spark, data_dir).decoded(with_status=True)
-    tagged = d.withColumn("reason", reject_reason("is_corrupt", ORDER_KEY))
-    return tagged.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "raw_value", "reason")
+    """The quarantine of messages that cannot become table rows, with payload text and reason."""
+    return split_orders(Inputs(spark, data_dir)).where("rejected").select("topic", "partition", "offset", "raw_value", "reason")
 
 
 def decode_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

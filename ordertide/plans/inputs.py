@@ -11,6 +11,7 @@ from ..schema import (
     ENVELOPE_SCHEMA,
     OFFSET_LOG_SCHEMA,
     ORDER_FILES_SCHEMA,
+    ORDER_KEY,
     ORDER_PROBES_SCHEMA,
     ORDER_SCHEMA,
     ORDER_TOPIC,
@@ -62,6 +63,13 @@ class Inputs:
     def probes(self) -> DataFrame:
         return self._read("order_probes", ORDER_PROBES_SCHEMA)
 
-    def current_table(self) -> DataFrame:
-        """The order table after upserting every order message into the stored table."""
-        return merge_upsert(self.stored(), self.decoded())
+    def current_table(self, keys: DataFrame | None = None) -> DataFrame:
+        """The order table after upserting every order message into the stored table.
+
+        With ``keys`` (a column ``order_id``) only those orders are merged.
+        """
+        stored, decoded = self.stored(), self.decoded()
+        if keys is not None:
+            wanted = keys.select(ORDER_KEY).distinct()
+            stored, decoded = (rows.join(wanted, ORDER_KEY, "left_semi") for rows in (stored, decoded))
+        return merge_upsert(stored, decoded)

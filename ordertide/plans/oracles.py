@@ -517,6 +517,60 @@ WHERE NOT EXISTS (SELECT 1 FROM file_rows r WHERE r.category IS NOT DISTINCT FRO
 UNION ALL SELECT {ORDER_COLUMNS} FROM file_rows
 """
 
+ORDER_TABLE_SNAPSHOTS_SQL = """
+WITH reduced AS (
+  SELECT batch_id, category FROM (
+    SELECT *, row_number() OVER (PARTITION BY batch_id, order_id ORDER BY updated_time DESC NULLS LAST,
+                                 "partition" DESC, "offset" DESC) AS rn
+    FROM assigned WHERE batch_id IS NOT NULL) WHERE rn = 1
+),
+written AS (SELECT batch_id, category, count(*) AS n FROM reduced GROUP BY ALL),
+held AS (SELECT category, count(*) AS n FROM stored_orders GROUP BY ALL),
+steps AS (
+  SELECT w.batch_id, w.n, coalesce(lag(w.n) OVER (PARTITION BY w.category ORDER BY w.batch_id), h.n, 0) AS gone
+  FROM written w LEFT JOIN held h ON h.category IS NOT DISTINCT FROM w.category
+)
+SELECT batch_id, CAST(sum(n) AS BIGINT) AS added_records, CAST(sum(gone) AS BIGINT) AS deleted_records, count(*) AS changed_partitions,
+       CAST((SELECT count(*) FROM stored_orders) + sum(sum(n) - sum(gone)) OVER (ORDER BY batch_id) AS BIGINT) AS total_records
+FROM steps GROUP BY batch_id
+"""
+
+ORDER_STREAM_CONTINUOUS_SQL = """
+WITH slices AS (SELECT DISTINCT batch_id FROM plan WHERE topic = 'shop.order-updates'),
+versions AS (
+  SELECT order_id, category, quantity, order_status, updated_time, 0 AS src, 0 AS p, 0 AS o, CAST(NULL AS BIGINT) AS batch_id
+  FROM stored_orders WHERE order_id IS NOT NULL
+  UNION ALL
+  SELECT order_id, category, quantity, order_status, updated_time, 1, "partition", "offset", batch_id
+  FROM assigned WHERE order_id IS NOT NULL AND batch_id IS NOT NULL
+),
+seen AS (
+  SELECT s.batch_id, v.quantity, v.order_status,
+         row_number() OVER (PARTITION BY s.batch_id, v.order_id ORDER BY v.updated_time DESC NULLS LAST, v.src DESC, v.p DESC,
+                            v.o DESC, v.category DESC NULLS LAST) AS rn
+  FROM slices s JOIN versions v ON v.batch_id IS NULL OR v.batch_id <= s.batch_id
+)
+SELECT batch_id, (SELECT count(*) FROM assigned a WHERE a.batch_id = seen.batch_id) AS messages, count(*) AS orders,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units, count(*) FILTER (lower(trim(order_status)) = 'completed') AS completed
+FROM seen WHERE rn = 1 GROUP BY batch_id
+"""
+
+RECONCILE_ORDER_FILES_SQL = f"""
+WITH {FILE_CTES.strip()},
+exported AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_time DESC NULLS LAST, modified_at DESC, file_path DESC, pos DESC) AS rn
+    FROM file_rows WHERE order_id IS NOT NULL) WHERE rn = 1
+)
+SELECT e.order_id, e.file_path, e.updated_time AS file_time, t.updated_time AS table_time,
+       CASE WHEN t.order_id IS NULL THEN 'missing'
+            WHEN coalesce(t.updated_time, '-infinity') < coalesce(e.updated_time, '-infinity') THEN 'behind'
+            WHEN coalesce(t.updated_time, '-infinity') > coalesce(e.updated_time, '-infinity') THEN 'ahead'
+            WHEN ({', '.join('e.' + c for c in ORDER_COLUMNS.split(', '))}) IS NOT DISTINCT FROM ({', '.join('t.' + c for c in ORDER_COLUMNS.split(', '))}) THEN 'match'
+            ELSE 'conflict' END AS finding
+FROM exported e LEFT JOIN t ON t.order_id = e.order_id
+"""
+
 PARTITION_SKEW_REPORT_SQL = """
 WITH per AS (
   SELECT topic, "partition", CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day, order_id, count(*) AS n
@@ -535,6 +589,9 @@ FROM tot t LEFT JOIN top p ON p.topic = t.topic AND p."partition" = t."partition
 
 _QUERIES = {
     "partition_skew_report": PARTITION_SKEW_REPORT_SQL,
+    "order_table_snapshots": ORDER_TABLE_SNAPSHOTS_SQL,
+    "order_stream_continuous": ORDER_STREAM_CONTINUOUS_SQL,
+    "reconcile_order_files": RECONCILE_ORDER_FILES_SQL,
     "rejected_files": REJECTED_FILES_SQL,
     "order_file_load": ORDER_FILE_LOAD_SQL,
     "overwrite_partitions": OVERWRITE_PARTITIONS_SQL,

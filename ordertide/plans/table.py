@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from ..functions.codec import decode_messages, encode_order
 from ..operators import batches, lookups, merge, reports, sketches
-from ..schema import ENVELOPE_FIELDS, ORDER_FIELDS, ORDER_KEY, ORDER_TOPIC, PARTITION_COL
+from ..schema import ENVELOPE_FIELDS, ORDER_FIELDS, ORDER_FILES_SCHEMA, ORDER_KEY, ORDER_TOPIC, PARTITION_COL
 from ..session import materialize, new_work_dir
 from ..sources import fs, order_files, versioned
 from ..sources.order_table import OrderTable, message_place
 from ..sources.publish import keyed_order_messages, order_messages, publish_to_folder
 from ..sources.topic import stream_topic
-from ..streaming import landing, replay
+from ..streaming import landing, repair, replay
+from ..streaming.file_load import FileLoadJob
 from ..streaming.ingest import OrderStreamJob, run_stages, run_to_end, upsert_into_table
 from ..streaming.windows import hourly_updates_in_batches
 from ..sources.export import export_json_arrays
+from .feed import reject_orders
 from .inputs import Inputs
 
 #: Files, and so micro-batches, that a topic is spread over to test restarts.
@@ -220,25 +222,25 @@ def custom_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status of each probe's order in the current table."""
     inp = Inputs(spark, data_dir)
-    return lookups.lookup_status(inp.current_table(), inp.probes())
+    return lookups.lookup_status(inp.current_table(inp.probes()), inp.probes())
 
 
 def filter_in_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current rows of the orders the probes name."""
     inp = Inputs(spark, data_dir)
-    return lookups.filter_in_list(inp.current_table(), inp.probes())
+    return lookups.filter_in_list(inp.current_table(inp.probes()), inp.probes())
 
 
 def count_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many current rows the probes' order ids match."""
     inp = Inputs(spark, data_dir)
-    return lookups.count_orders(inp.current_table(), inp.probes())
+    return lookups.count_orders(inp.current_table(inp.probes()), inp.probes())
 
 
 def integrity_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per probe, whether the current row carries the expected product name."""
     inp = Inputs(spark, data_dir)
-    return lookups.integrity_match(inp.current_table(), inp.probes())
+    return lookups.integrity_match(inp.current_table(inp.probes()), inp.probes())
 
 
 def most_recent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,10 +328,32 @@ def export_orders_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the orders of the parseable landed files into the stored table."""
+    """Load the landed files into the table; those that do not parse go to a quarantine."""
     inp = Inputs(spark, data_dir)
-    rows = order_files.file_orders(inp.files())
-    return merge.merge_upsert(inp.stored(), rows, order_files.FILE_TIES)
+    work = new_work_dir(spark, "file-load")
+    table = OrderTable(spark, f"{work}/table")
+    table.replace_all(merge.one_row_per_order(inp.stored()))
+    # The pattern matches the table as one file and as a folder of part files.
+    source = spark.readStream.schema(ORDER_FILES_SCHEMA).parquet(f"{inp.data_dir}/order_files.parque[t]")
+    run_to_end(FileLoadJob(table, f"{work}/quarantine").run(source, f"{work}/checkpoint"))
+    return table.read()
+
+
+def repair_rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected messages with formal faults only, repaired and upserted; the others stay in the quarantine."""
+    inp = Inputs(spark, data_dir)
+    work = new_work_dir(spark, "repair")
+    table = OrderTable(spark, f"{work}/table")
+    table.replace_all(merge.one_row_per_order(inp.stored()))
+    versioned.publish(reject_orders(spark, data_dir), f"{work}/quarantine")
+    return repair.repair_quarantine(table, f"{work}/quarantine")
+
+
+def reconcile_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order of the exported files against the table that the stream maintains."""
+    inp = Inputs(spark, data_dir)
+    exported = materialize(order_files.newest_file_orders(inp.files()), "file-orders")
+    return order_files.reconcile(exported, inp.current_table(exported))
 
 
 def rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:

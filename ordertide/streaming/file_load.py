@@ -42,7 +42,10 @@ class FileLoadJob:
             files.unpersist()
 
     def start(self, spark: SparkSession, landing_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+        return self.run(stream_landing_folder(spark, landing_path), checkpoint, trigger)
+
+    def run(self, source: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+        """Load a stream of whole files (file_path, modified_at, content)."""
         self.table.ensure()
-        source = stream_landing_folder(spark, landing_path)
         writer = source.writeStream.foreachBatch(self.handle_batch).option("checkpointLocation", checkpoint)
         return writer.trigger(**(trigger or {"availableNow": True})).start()
