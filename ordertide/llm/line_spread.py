@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Sites from which a line counts as boilerplate, and the words that it must have unless the caller says otherwise.
+#: Sites from which a line counts as boilerplate, and the words that it must have.
 MIN_SITES = 5
-MIN_WORDS = 3
+MIN_WORDS = 1
 #: Sketches have 2**10 registers. Their estimates are within 10 % (three standard errors).
 SKETCH_BITS = 10
 MARGIN = 0.1
@@ -83,11 +83,13 @@ def drop_shared_lines(
         .agg(F.collect_set("place.at").alias("gone"))
         .select(F.to_json("key").alias("row_key"), "gone")
     )
-    joined = rows.withColumn("row_key", F.to_json("key")).join(dropped, "row_key", "left")
-    parts = F.split("text", "\n")
-    kept = F.when(F.col("gone").isNull(), F.col("text")).otherwise(
-        F.array_join(F.filter(parts, lambda _, at: ~F.array_contains("gone", at)), "\n")
-    )
+    split = rows.withColumn("row_key", F.to_json("key")).withColumn("parts", F.split("text", "\n")).drop("text")
+    joined = split.join(dropped, "row_key", "left")
+    parts = F.col("parts")
+    # The places that stay come from a hash set, so that the work grows with the lines.
+    stay = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "gone")
+    lines_left = F.when(F.col("gone").isNull(), parts).otherwise(F.transform(stay, lambda at: F.get(parts, at)))
+    kept = F.array_join(lines_left, "\n")
     return joined.select(
         *((kept if c == "text" else F.col(f"c{i}")).alias(c) for i, c in enumerate(names)),
         F.coalesce(F.size(parts), F.lit(0)).alias("n_lines"),
@@ -98,4 +100,4 @@ def drop_shared_lines(
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that many sources share, however short they are."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return drop_shared_lines(docs, min_words=1).select("doc_id", "source", "text", "n_lines", "n_dropped")
+    return drop_shared_lines(docs).select("doc_id", "source", "text", "n_lines", "n_dropped")

@@ -4,7 +4,8 @@ A page is cut into blocks of text. For every root-to-leaf tag path the length of
 its punctuation are added up, links apart. Both are smoothed over neighbouring paths
 in page order and fused into one score. Paths that reach a share of the best score are content,
 and the elements that hold them select the blocks of the article. Parts that mark
-themselves as something else (menus, footers, adverts, forms, comments ...) never take part.
+themselves as something else (menus, footers, adverts, forms, comments ...) do not take part, unless they hold
+most of the text.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import re
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -34,6 +36,9 @@ OTHER_NAMES = frozenset(
     " complementary contentinfo notice notices cookie cookies consent gdpr popup modal overlay newsletter subscribe"
     " signup login share sharing social related recommended comment comments reply replies respond disqus form search toolbar".split()
 )
+#: Those that can hold a whole page all the same. The text of the others is not even read.
+WRAPPER_TAGS = frozenset(["form"])
+UNREAD_TAGS = OTHER_TAGS - WRAPPER_TAGS
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure"
     " footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td"
@@ -55,14 +60,24 @@ WORDS = re.compile(r"[a-z]+")
 PUNCTUATION = re.compile(r"[.,;:!?¡¿…。，！？]")
 
 
+class Element(NamedTuple):
+    """An open element: its tag, its node, the path down to it and to the block-level element around it."""
+
+    tag: str
+    node: int
+    path: int
+    block_path: int
+
+
 @dataclass
 class Block:
     """Text between two block-level tags."""
 
-    path: tuple[str, ...]
+    node: int
+    path: int
     in_article: bool
     parts: list[str] = field(default_factory=list)
-    leaves: list[tuple[tuple[str, ...], str]] = field(default_factory=list)
+    leaves: list[tuple[int, str]] = field(default_factory=list)
 
     @property
     def text(self) -> str:
@@ -70,25 +85,40 @@ class Block:
 
 
 class PageReader(HTMLParser):
-    """Collects the text blocks of a page with their tag paths."""
+    """Collects the text blocks of a page with their elements and tag paths.
+
+    Elements are nodes and paths are numbers that know their parent, so that work and memory grow with the page, not with
+    its depth. Node 0 and path 0 stand for the page itself.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.tags: list[str] = []
-        self.labels: list[str] = []
-        self.other: list[bool] = []
+        self.open: list[Element] = []
+        self.places: dict[str, list[int]] = {}
+        self.node_parents, self.marked = [0], [False]
+        self.path_parents, self.paths = [0], {}
+        self.unread = 0
         self.blocks: list[Block] = []
         self.block: Block | None = None
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Marked sections mean nothing in HTML: they are comments up to the next bracket."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
+
+    def _last(self, tags: Iterable[str]) -> int:
+        return max((self.places[t][-1] for t in tags if self.places.get(t)), default=-1)
+
     def _close(self, names: Iterable[str], scope: Iterable[str] = ()) -> None:
-        for at in range(len(self.tags) - 1, -1, -1):
-            if self.tags[at] in names:
-                if any(t in BLOCK_TAGS for t in self.tags[at:]):
-                    self.block = None
-                del self.tags[at:], self.labels[at:], self.other[at:]
-                return
-            if self.tags[at] in scope:
-                return
+        at = self._last(names)
+        if at < 0 or at < self._last(scope):
+            return
+        while len(self.open) > at:
+            tag = self.open.pop().tag
+            self.places[tag].pop()
+            self.unread -= tag in UNREAD_TAGS
+            if tag in BLOCK_TAGS:
+                self.block = None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ENDS:
@@ -102,10 +132,16 @@ class PageReader(HTMLParser):
                 self.block.parts.append("\n")
             return
         named = [v for k, v in attrs if k in ("class", "id", "role") and v]
-        marked = tag in OTHER_TAGS or (tag not in ("html", "body") and not OTHER_NAMES.isdisjoint(WORDS.findall(" ".join(named).lower())))
-        self.tags.append(tag)
-        self.labels.append(".".join([tag, *named]))
-        self.other.append(marked or (bool(self.other) and self.other[-1]))
+        marked = tag in WRAPPER_TAGS or (tag not in ("html", "body") and not OTHER_NAMES.isdisjoint(WORDS.findall(" ".join(named).lower())))
+        around = self.open[-1] if self.open else Element("", 0, 0, 0)
+        self.node_parents.append(around.node)
+        self.marked.append(marked)
+        path = self.paths.setdefault((around.path, ".".join([tag, *named])), len(self.path_parents))
+        if path == len(self.path_parents):
+            self.path_parents.append(around.path)
+        self.places.setdefault(tag, []).append(len(self.open))
+        self.open.append(Element(tag, len(self.marked) - 1, path, path if tag in BLOCK_TAGS else around.block_path))
+        self.unread += tag in UNREAD_TAGS
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # a slash does not close an element in HTML
@@ -114,16 +150,41 @@ class PageReader(HTMLParser):
         self._close((tag,), () if tag in BLOCK_TAGS else BLOCK_TAGS)
 
     def handle_data(self, data: str) -> None:
-        if self.other and self.other[-1]:
+        if self.unread:
             return
+        here = self.open[-1] if self.open else Element("", 0, 0, 0)
         if self.block is None:
             if not data.strip():
                 return
-            depth = max((i for i, t in enumerate(self.tags) if t in BLOCK_TAGS), default=-1) + 1
-            self.block = Block(tuple(self.labels[:depth]), "article" in self.tags or "main" in self.tags)
+            self.block = Block(here.node, here.block_path, bool(self.places.get("article") or self.places.get("main")))
             self.blocks.append(self.block)
         self.block.parts.append(data)
-        self.block.leaves.append((tuple(self.labels), "" if "a" in self.tags else data))
+        self.block.leaves.append((here.path, "" if self.places.get("a") else data))
+
+    def article_blocks(self) -> list[Block]:
+        """Blocks with text outside the elements that mark themselves as something else.
+
+        A form or a name is no such mark if the element holds half of the text around it or more, and no article lies outside:
+        then it is a form around the whole page, or a wrapper named after the sidebar that it lacks.
+        """
+        blocks = [b for b in self.blocks if b.text]
+        sizes, articles = [0] * len(self.marked), [0] * len(self.marked)
+        for b in blocks:
+            sizes[b.node] += len(b.text)
+            articles[b.node] += b.in_article
+        for node in range(len(sizes) - 1, 0, -1):
+            sizes[self.node_parents[node]] += sizes[node]
+            articles[self.node_parents[node]] += articles[node]
+        dropped, around = [False] * len(sizes), [sizes[0]] * len(sizes)
+        for node in range(1, len(sizes)):
+            parent = self.node_parents[node]
+            # What the text is compared with: that of the nearest marked element that stays, else of the page.
+            around[node] = around[parent]
+            dropped[node] = dropped[parent]
+            if self.marked[node] and not dropped[parent]:
+                dropped[node] = 2 * sizes[node] < around[parent] or articles[node] < articles[0]
+                around[node] = sizes[node]
+        return [b for b in blocks if not dropped[b.node]]
 
 
 def smooth(values: np.ndarray) -> np.ndarray:
@@ -132,10 +193,10 @@ def smooth(values: np.ndarray) -> np.ndarray:
     return 0.25 * wide[:-2] + 0.5 * wide[1:-1] + 0.25 * wide[2:]
 
 
-def path_scores(blocks: Iterable[Block]) -> dict[tuple[str, ...], float]:
+def path_scores(blocks: Iterable[Block]) -> dict[int, float]:
     """Score of every tag path: smoothed text length times smoothed punctuation."""
-    length: dict[tuple[str, ...], int] = {}
-    marks: dict[tuple[str, ...], int] = {}
+    length: dict[int, int] = {}
+    marks: dict[int, int] = {}
     for path, text in (leaf for block in blocks for leaf in block.leaves):
         length[path] = length.get(path, 0) + len(text)
         marks[path] = marks.get(path, 0) + len(PUNCTUATION.findall(text))
@@ -150,13 +211,23 @@ def main_text(html: str | None, threshold: float = THRESHOLD) -> str:
     reader = PageReader()
     reader.feed(html or "")
     reader.close()
-    blocks = [b for b in reader.blocks if b.text]
-    blocks = [b for b in blocks if b.in_article] or blocks
+    blocks = reader.article_blocks()
     scores = path_scores(blocks)
     best = max(scores.values(), default=0)
+    if any(b.in_article for b in blocks):
+        # Elements named article or main are believed if they hold the best path; else they are teasers beside a plain body.
+        believed = any(b.in_article and any(scores[path] == best for path, _ in b.leaves) for b in blocks)
+        blocks = [b for b in blocks if b.in_article == believed]
+        scores = path_scores(blocks)
+        best = max(scores.values(), default=0)
     # An element that holds a content path holds its headings, lists and short paragraphs too.
-    holders = {b.path[:-1] for b in blocks if any(scores[path] >= threshold * best for path, _ in b.leaves)}
-    return "\n\n".join(b.text for b in blocks if any(b.path[:k] in holders for k in range(len(b.path) + 1)))
+    inside = [False] * len(reader.path_parents)
+    for b in blocks:
+        if any(scores[path] >= threshold * best for path, _ in b.leaves):
+            inside[reader.path_parents[b.path]] = True
+    for path in range(1, len(inside)):
+        inside[path] |= inside[reader.path_parents[path]]
+    return "\n\n".join(b.text for b in blocks if inside[b.path])
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

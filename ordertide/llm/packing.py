@@ -30,6 +30,8 @@ SEQUENCE_TOKENS = 1024
 OPEN_WINDOWS = 64
 #: Token id that ends each document.
 END_OF_TEXT = 0
+#: The one special token of the vocabulary; its id follows those of all others.
+SPECIAL_TOKEN = "<|endoftext|>"
 #: Leftover windows that are merged at a time, on average.
 MERGE_WINDOWS = 512
 #: How the byte-level vocabulary splits text before its merges apply.
@@ -113,24 +115,29 @@ def load_tokenizer(path: str):
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    special = {SPECIAL_TOKEN: len(ranks)}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 @lru_cache(maxsize=2)
-def load_full_tokenizer(path: str):
+def load_full_tokenizer(path: str, special: bool):
     """The tokenizer of a JSON file, slower but without a limit to runs of white space."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = not special
     return tokenizer
 
 
-def encode(text: str, vocabulary: str) -> list[int]:
-    """Token ids of a text by the rank file ``vocabulary`` or the JSON file of the same name."""
+def encode(text: str, vocabulary: str, special: bool = False) -> list[int]:
+    """Token ids of a text by the rank file ``vocabulary`` or the JSON file of the same name.
+
+    With ``special`` the string of the special token stands for its id; else it is ordinary text.
+    """
     if LONG_SPACE.search(text):
-        return load_full_tokenizer(f"{os.path.splitext(vocabulary)[0]}.json").encode(text, add_special_tokens=False).ids
-    return load_tokenizer(vocabulary).encode_ordinary(text)
+        return load_full_tokenizer(f"{os.path.splitext(vocabulary)[0]}.json", special).encode(text, add_special_tokens=False).ids
+    tokenizer = load_tokenizer(vocabulary)
+    return tokenizer.encode(text, allowed_special="all") if special and SPECIAL_TOKEN in text else tokenizer.encode_ordinary(text)
 
 
 def _rows(windows: Iterable[Window], size: int, first_id: int) -> Iterator[pa.RecordBatch]:
@@ -167,6 +174,7 @@ def pack_documents(
     vocabulary: str | None = None,
     size: int = SEQUENCE_TOKENS,
     open_windows: int = OPEN_WINDOWS,
+    special: bool = False,
 ) -> DataFrame:
     """Pack all documents into sequences of ``size`` tokens; one row per piece of a document.
 
@@ -175,7 +183,7 @@ def pack_documents(
     with id 0, so an empty or null text takes one token. Every sequence is full but one.
     ``vocabulary`` is the path of a rank file and defaults to the 50k byte-level one in
     ``$TOKENIZER_DIR``; the JSON file of the same name beside it serves texts with very long runs of white
-    space. Strings of special tokens are ordinary text. Repeated rows are packed each,
+    space. The string of the special token is ordinary text unless ``special`` is set. Repeated rows are packed each,
     a null doc_id stays null, and an empty table gives an empty table. Other columns are not read.
     """
 
@@ -183,7 +191,7 @@ def pack_documents(
         path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.array([*encode(text.as_py() or "", path), END_OF_TEXT], dtype=np.uint32)
+                ids = np.array([*encode(text.as_py() or "", path, special), END_OF_TEXT], dtype=np.uint32)
                 yield Piece(doc_id, 0, len(ids), ids)
 
     def first(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,5 +223,5 @@ def _merge(left: DataFrame, groups: int, size: int, open_windows: int, level: in
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 1,024 tokens."""
-    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """All documents packed into sequences of 1,024 tokens, with the ids that the tokenizer gives by default."""
+    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), special=True)

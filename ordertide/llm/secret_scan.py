@@ -3,21 +3,22 @@
 A worklist starts with the text itself. Each layer is searched for secrets and for parts that
 look encoded: URL escapes, Unicode escapes, base64, and what base64 holds in compressed form.
 A part that decodes becomes a new layer, unless the same layer was seen before, until none is left.
-Every layer knows where each of its characters comes from, so all findings are spans of the text.
+Compressed parts are unpacked and scanned in chunks. Every layer knows where each of its characters comes from, so all findings are spans of the text.
 """
 
 from __future__ import annotations
 
-import base64
 import binascii
 import bz2
 import hashlib
 import lzma
 import re
 import zlib
-from collections import deque
-from collections.abc import Iterator, Sequence
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
+from typing import NamedTuple
 from urllib.parse import unquote_to_bytes
 
 import pandas as pd
@@ -35,34 +36,57 @@ ASSIGN_CHARS = 6
 
 URL_PART = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_PART = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|\\U[0-9A-Fa-f]{8})")
-BASE64_PART = re.compile(r"(?:[A-Za-z0-9+/_-]{4}){4,}(?:[A-Za-z0-9+/_-]{2,3}={0,2})?")
+#: Characters of base64, also over lines of equal length.
+BASE64_PART = re.compile(r"(?:[A-Za-z0-9+/_-]{56,}\r?\n)*[A-Za-z0-9+/_-]{16,}|(?:[A-Za-z0-9+/_-]{56,}\r?\n)+[A-Za-z0-9+/_-]+")
+LINE_END = re.compile(r"\r?\n")
+#: Text inside decoded bytes: the shortest secret has twelve characters.
+READABLE = re.compile(
+    rb"(?:[\t\n\r\x20-\x7e]|[\xc2-\xdf][\x80-\xbf]|[\xe0-\xef][\x80-\xbf]{2}|[\xf0-\xf4][\x80-\xbf]{3}){12,}"
+)
+PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]|\xfd7zXZ\x00")
+#: Unpacked bytes that are held and scanned at a time, and how many come again with the next ones.
+CHUNK = 2**18
+OVERLAP = 2**13
 
 Span = tuple[str, int, int]
 
 
-@dataclass(frozen=True)
-class Layer:
-    """A decoded text and, for each character, its start and end in the original text."""
+class Run(NamedTuple):
+    """A stretch of a layer: where it begins there, and its place in the original text.
 
-    text: str
-    starts: Sequence[int]
-    ends: Sequence[int]
+    Characters of a copied stretch lie one by one from ``start``; those of a decoded one all stand for the whole place.
+    """
+
+    at: int
+    start: int
+    end: int
+    copied: bool
 
-    def span(self, start: int, end: int) -> tuple[int, int]:
-        return self.starts[start], max(self.ends[start], self.ends[end - 1])
 
+@dataclass(frozen=True)
+class Layer:
+    """A decoded text that knows where each stretch of it comes from."""
 
-class Constant(Sequence):
-    """The same number at every index."""
+    text: str
+    runs: list[Run]
 
-    def __init__(self, value: int, size: int) -> None:
-        self.value, self.size = value, size
+    def _run(self, at: int) -> Run:
+        return self.runs[bisect_right(self.runs, at, key=lambda r: r.at) - 1]
 
-    def __len__(self) -> int:
-        return self.size
+    def span(self, start: int, end: int) -> tuple[int, int]:
+        """The place in the original text of the characters from ``start`` to ``end``."""
+        first, last = self._run(start), self._run(end - 1)
+        begin = first.start + (start - first.at if first.copied else 0)
+        return begin, max(first.end if not first.copied else begin + 1, last.start + end - last.at if last.copied else last.end)
 
-    def __getitem__(self, at):
-        return [self.value] * len(range(*at.indices(self.size))) if isinstance(at, slice) else self.value
+    def part(self, start: int, end: int, at: int) -> Iterator[Run]:
+        """The runs between two characters, as they lie in a layer where these begin ``at``."""
+        k = bisect_right(self.runs, start, key=lambda r: r.at) - 1
+        while start < end and k < len(self.runs) and self.runs[k].at < end:
+            run = self.runs[k]
+            skipped = max(0, start - run.at)
+            yield Run(at + run.at + skipped - start, run.start + (skipped if run.copied else 0), run.end, run.copied)
+            k += 1
 
 
 def find_secrets(text: str) -> Iterator[Span]:
@@ -81,61 +105,76 @@ def ordered(spans: set[Span] | list[Span]) -> list[Span]:
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
-def _unpacked(raw: bytes) -> bytes | None:
-    """The content of compressed bytes; what comes before an error or a cut counts."""
-    if raw[:2] == b"\x1f\x8b":
-        unpack = zlib.decompressobj(31)
-    elif len(raw) > 2 and raw[0] == 0x78 and (raw[0] << 8 | raw[1]) % 31 == 0:
-        unpack = zlib.decompressobj()
-    elif raw[:3] == b"BZh":
-        unpack = bz2.BZ2Decompressor()
-    elif raw[:6] == b"\xfd7zXZ\x00":
-        unpack = lzma.LZMADecompressor()
-    else:
-        return None
-    out = bytearray()
+def _decompressed(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """The content of compressed bytes in chunks; what comes before an error or a cut counts."""
+    unpack = None
     try:
-        for at in range(0, len(raw), 1024):
-            out += unpack.decompress(raw[at : at + 1024])
+        for chunk in chunks:
+            for at in range(0, len(chunk), 1024):
+                data = chunk[at : at + 1024]
+                if unpack is None:
+                    kinds = {b"\x1f": lambda: zlib.decompressobj(31), b"x": zlib.decompressobj, b"B": bz2.BZ2Decompressor, b"\xfd": lzma.LZMADecompressor}
+                    unpack = kinds[data[:1]]()
+                while True:
+                    out = unpack.decompress(data, CHUNK)
+                    data = getattr(unpack, "unconsumed_tail", b"")
+                    if out:
+                        yield out
+                    if unpack.eof:
+                        return
+                    if len(out) < CHUNK and not data:
+                        break
     except (zlib.error, OSError, lzma.LZMAError, EOFError):
         pass
-    return bytes(out) or None
 
 
-def _readable(raw: bytes) -> str | None:
-    """Text of decoded bytes, unless they are no text."""
-    seen = set()
-    while (inner := _unpacked(raw)) is not None:
-        seen.add(hashlib.sha256(raw).digest())
-        if hashlib.sha256(inner).digest() in seen:  # archives can hold themselves
-            return None
-        raw = inner
-    try:
-        text = raw.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if sum(c.isprintable() or c in "\t\r\n" for c in text) >= 0.9 * len(text) else None
+def _unpacked(raw: bytes) -> Iterator[bytes]:
+    """Chunks of what compressed bytes hold in the end, however often they were compressed."""
+    chunks, seen = iter([raw]), set()
+    while True:
+        first = next(chunks, b"")
+        digest = hashlib.sha256(first).digest()
+        if digest in seen:  # archives can hold themselves
+            return
+        seen.add(digest)
+        chunks = chain([first], chunks)
+        if not PACKED.match(first):
+            yield from chunks
+            return
+        chunks = _decompressed(chunks)
+
+
+def _texts(raw: bytes) -> Iterator[tuple[str, int, int]]:
+    """Readable stretches of decoded bytes, plain or compressed, with their place there."""
+    packed = PACKED.search(raw)
+    while packed:
+        before = b""
+        for chunk in _unpacked(raw[packed.start() :]):
+            for m in READABLE.finditer(before + chunk):
+                yield m[0].decode("utf-8", "ignore"), packed.start(), len(raw)
+            before = (before + chunk)[-OVERLAP:]
+        packed = PACKED.search(raw, packed.start() + 1) if not before else None
+    for m in READABLE.finditer(raw):
+        yield m[0].decode("utf-8", "ignore"), *m.span()
 
 
 def _unescaped(layer: Layer) -> Iterator[Layer]:
-    """The whole layer with its URL or Unicode escapes resolved, characters mapped one by one."""
+    """The whole layer with its URL or Unicode escapes resolved."""
     text = layer.text
     for pattern, decode in (
         (URL_PART, lambda m: unquote_to_bytes(m).decode("utf-8", "replace")),
         (UNICODE_PART, lambda m: chr(int(m[2:], 16)) if int(m[2:], 16) <= 0x10FFFF else m),
     ):
-        parts, starts, ends, at = [], [], [], 0
+        parts, runs, at, size = [], [], 0, 0
         for m in pattern.finditer(text):
-            decoded = decode(m[0])
-            start, end = layer.span(*m.span())
-            parts += text[at : m.start()], decoded
-            starts += layer.starts[at : m.start()]
-            ends += layer.ends[at : m.start()]
-            starts += [start] * len(decoded)
-            ends += [end] * len(decoded)
+            runs += layer.part(at, m.start(), size)
+            size += m.start() - at
+            runs.append(Run(size, *layer.span(*m.span()), False))
+            parts += text[at : m.start()], decode(m[0])
+            size += len(parts[-1])
             at = m.end()
         if parts:
-            yield Layer("".join(parts) + text[at:], [*starts, *layer.starts[at:]], [*ends, *layer.ends[at:]])
+            yield Layer("".join(parts) + text[at:], [*runs, *layer.part(at, len(text), size)])
 
 
 def _decoded(layer: Layer) -> Iterator[Layer]:
@@ -143,32 +182,43 @@ def _decoded(layer: Layer) -> Iterator[Layer]:
     if "%" in layer.text or "\\" in layer.text:
         yield from _unescaped(layer)
     for m in BASE64_PART.finditer(layer.text):
-        part = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        try:
-            raw = base64.b64decode(part + "=" * (-len(part) % 4), validate=True)
-        except (binascii.Error, ValueError):
-            continue
-        text = _readable(raw)
-        if text:
-            start, end = layer.span(*m.span())
-            yield Layer(text, Constant(start, len(text)), Constant(end, len(text)))
+        part = LINE_END.sub("", m[0]).replace("-", "+").replace("_", "/")
+        wrapped = len(part) < len(m[0])
+        # A path or another word may come before the encoded part, so it can begin at any character.
+        for skip in range(4):
+            raw = binascii.a2b_base64(part[skip : skip + (len(part) - skip) // 4 * 4] + _padded(part[skip:]))
+            for text, start, end in _texts(raw):
+                first, last = (0, len(m[0])) if wrapped else (skip + start * 4 // 3, min(len(part), skip - (-end * 4 // 3)))
+                yield Layer(text, [Run(0, *layer.span(m.start() + first, m.start() + last), False)])
+
+
+def _padded(part: str) -> str:
+    """The last, incomplete group of base64 characters, filled up; empty if it holds no byte."""
+    rest = part[len(part) // 4 * 4 :]
+    return rest + "=" * (4 - len(rest)) if len(rest) > 1 else ""
 
 
 def scan(text: str) -> tuple[list[Span], list[Span]]:
-    """Secrets in the text as it stands, and those of all layers as spans of the text."""
+    """Secrets in the text as it stands, and those of all layers as spans of the text.
+
+    Layers are opened one at a time, each before its neighbour, so that only the way down to one is held in memory.
+    """
     base = list(find_secrets(text))
-    found = set(base)
-    work = deque(_decoded(Layer(text, range(len(text)), range(1, len(text) + 1))))
-    seen = {text}
+    found, seen = set(base), {hashlib.sha256(text.encode("utf-8", "surrogatepass")).digest()}
+    work = [_decoded(Layer(text, [Run(0, 0, len(text), True)]))]
     while work:
-        layer = work.popleft()
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
+        content = hashlib.sha256(layer.text.encode("utf-8", "surrogatepass")).digest()
         # The same text at another place is another layer; inside its own source it is a cycle.
-        key = (layer.text, layer.starts[0], layer.ends[-1]) if layer.text else ""
-        if key in seen or layer.text in seen:
+        key = (content, layer.runs[0].start, layer.runs[-1].end) if layer.text else content
+        if key in seen or content in seen:
             continue
         seen.add(key)
         found |= {(kind, *layer.span(start, end)) for kind, start, end in find_secrets(layer.text)}
-        work.extend(_decoded(layer))
+        work.append(_decoded(layer))
     return ordered(base), ordered(found)
 
 
@@ -188,8 +238,9 @@ def scan_documents(docs: DataFrame) -> DataFrame:
         return pd.DataFrame({c: [[dict(zip(names, s)) for s in r[i]] for r in both] for i, c in enumerate(("base", "every"))})
 
     others = [f"`{c}`" for c in docs.columns if c not in ("secrets", "base_secrets")]
-    found = docs.select("*", spans.asNondeterministic()(F.col("text").cast("string")).alias("_found_secrets"))
-    return found.select(*others, F.col("_found_secrets.every").alias("secrets"), F.col("_found_secrets.base").alias("base_secrets"))
+    whole = F.struct(*others).alias("row") if others else F.lit(None).alias("row")
+    found = docs.select(whole, spans.asNondeterministic()(F.col("text").cast("string")).alias("found"))
+    return found.select("row.*", F.col("found.every").alias("secrets"), F.col("found.base").alias("base_secrets"))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

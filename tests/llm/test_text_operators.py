@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import base64
+import bz2
 import gzip
 import random
 import re
+import time
+import tracemalloc
 from collections import Counter
 from urllib.parse import quote
 
@@ -74,6 +77,10 @@ HIDDEN = f"password = hunter{'2' * 6}"  # made up
         lambda s: base64.b64encode(s.encode()).decode(),
         lambda s: base64.b64encode(gzip.compress(s.encode())).decode(),
         lambda s: quote(base64.b64encode(gzip.compress(base64.b64encode(s.encode()))).decode()),
+        lambda s: "https://example.com/d/" + base64.urlsafe_b64encode(s.encode()).decode(),
+        lambda s: "x/" + base64.b64encode(gzip.compress(gzip.compress(s.encode()))).decode(),
+        lambda s: base64.encodebytes(b"some words before it, " * 9 + s.encode()).decode(),
+        lambda s: base64.encodebytes(bz2.compress(random.Random(1).randbytes(200) + s.encode())).decode(),
     ],
 )
 def test_nested_secrets_map_to_their_place(wrap):
@@ -84,6 +91,17 @@ def test_nested_secrets_map_to_their_place(wrap):
     assert all(9 <= start < end <= 9 + len(wrapped) for _, start, end in found)
 
 
+def test_memory_of_long_and_packed_texts():
+    bomb = base64.b64encode(gzip.compress(b"words, " * 3_000_000 + HIDDEN.encode())).decode()
+    for text in (f"a%20b {'word ' * 1_000_000} {quote(HIDDEN, safe='')}", f"see {bomb}"):
+        tracemalloc.start()
+        found = secret_scan.scan(text)[1]
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert any(kind == "assign" for kind, _, _ in found)
+        assert peak < 60_000_000
+
+
 def test_plain_secrets(docs):
     text = f'API_Key: "abc" token:"abcdef" secret: token: abcdefgh {KEY} AKIA12 {"a1" * 12}'
     base, found = secret_scan.scan(text)
@@ -109,11 +127,39 @@ def test_main_text(spark):
     assert [(r.text, r.n_chars) for r in got] == [(t, len(t)) for t in (want, "", "", "", "plain < text", "plain < text")]
 
 
+ARTICLE = "<p>" + "A long sentence, with some words in it. " * 9 + "</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<body><![foo[ b ]]>{ARTICLE}",
+        f"<body><![if IE]>{ARTICLE}<![endif]></body>",
+        f'<body><form id="aspnet"><nav>Home page, and more</nav>{ARTICLE}<div class="footer">Us, here.</div></form>',
+        f'<body><div class="content no-sidebar">{ARTICLE}<div class="sidebar">More, here.</div></div>',
+        f'<body><div class="layout has-comments">{ARTICLE}<div class="comments"><p>Nice, thanks.</p></div></div>',
+        f'<body><div class="teasers"><article>Buy it</article></div><div class="body"><div>{ARTICLE}</div></div>',
+        f"<body>{'<div>' * 50_000}{ARTICLE}",
+    ],
+)
+def test_articles_of_odd_pages(page):
+    started = time.monotonic()
+    assert main_text.main_text(page) == ("A long sentence, with some words in it. " * 9).strip()
+    assert time.monotonic() - started < 20
+
+
+def test_a_million_shared_lines(docs):
+    long = "\n".join(f"line {i % 50_000}" for i in range(300_000))
+    rows = [(i, long, "en", f"s{i}") for i in range(6)]
+    got = {r.doc_id: (r.n_lines, r.n_dropped, r.text) for r in line_spread.drop_shared_lines(docs(rows)).collect()}
+    assert got[0][1] == 250_000 and all(got[i][1:] == (300_000, "") for i in range(1, 6))
+
+
 def test_lines_on_many_sites(docs):
     rows = [(i, f"own line of {i}\nAll rights are reserved.\nok", "en", f"s{i % 7}") for i in range(40)]
     rows += [(50 + i, f"Seen on four sites\nbody text of {i}", "en", f"s{i % 4}") for i in range(20)]
     rows += [(80, None), (81, ""), (None, "All rights are reserved.", "en", None)]
-    got = {r.doc_id: r for r in line_spread.drop_shared_lines(docs(rows)).collect()}
+    got = {r.doc_id: r for r in line_spread.drop_shared_lines(docs(rows), min_words=3).collect()}
     assert got[None].text == "All rights are reserved."  # its first place
     assert all(got[i].text == f"own line of {i}\nok" and got[i].n_dropped == 1 for i in range(40))
     assert all(got[50 + i].n_dropped == 0 for i in range(20))
