@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schema import ORDER_KEY, VERSION_COL
@@ -108,6 +108,11 @@ def _resend_orbits(rows: DataFrame, window_us: int) -> DataFrame:
     ).select("_gid", "partition", "offset")
 
 
+def payload_digest(column: str) -> Column:
+    """SHA-256 of a binary column under its own name; NULL stays NULL."""
+    return F.unhex(F.sha2(column, 256)).alias(column)
+
+
 def drop_resends(messages: DataFrame, window_seconds: int = RESEND_WINDOW_SECONDS) -> DataFrame:
     """Drop messages repeating the key and payload of one kept at most ``window_seconds`` earlier.
 
@@ -120,7 +125,8 @@ def drop_resends(messages: DataFrame, window_seconds: int = RESEND_WINDOW_SECOND
     :func:`_resend_orbits` evaluates with joins rather than one pass per group.
     """
     window_us = int(window_seconds) * 1_000_000
-    msgs = messages.withColumn("_t", F.unix_micros("timestamp"))
+    # Digests stand for keys and payloads, so that only the last join moves whole messages.
+    msgs = messages.select("partition", "offset", F.unix_micros("timestamp").alias("_t"), *(payload_digest(c) for c in ("key", "value")))
     groups = msgs.groupBy("key", "value").agg(
         F.count("*").alias("_n"),
         F.min(F.struct("_t", "partition", "offset")).alias("_first"),

@@ -21,13 +21,15 @@ from ..sources.export import export_json_arrays
 from .feed import reject_orders
 from .inputs import Inputs
 
+#: Files of a landed topic that a micro-batch takes at most.
+FILES_PER_BATCH = 32
 #: Files, and so micro-batches, that a topic is spread over to test restarts.
 RESTART_FILES = 6
 
-def _message_stream(spark: SparkSession, inp: Inputs) -> DataFrame:
+def _message_stream(spark: SparkSession, inp: Inputs, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """The landed order topic of the data folder, read as a stream from the earliest message."""
     # The pattern matches the table as one file and as a folder of part files.
-    return stream_topic(spark, f"{inp.data_dir}/order_messages.parque[t]")
+    return stream_topic(spark, f"{inp.data_dir}/order_messages.parque[t]", max_files_per_trigger=files_per_batch)
 
 
 # -- single batch writes ----------------------------------------------------------
@@ -94,7 +96,8 @@ def _run_ingest(spark: SparkSession, data_dir: str, name: str, seed: DataFrame,
     table.replace_all(seed)
     inp = Inputs(spark, data_dir)
     job = OrderStreamJob(table, **job_args)
-    source = _message_stream(spark, inp)
+    # Recorded batches that replace categories must not be cut.
+    source = _message_stream(spark, inp, None if job.offset_log is not None else FILES_PER_BATCH)
     run_to_end(job.start(source, f"{work}/checkpoint", name=None))
     return table
 
@@ -192,7 +195,7 @@ def live_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     source = _message_stream(spark, inp)
     run_to_end(landing.status_counts(source, f"{work}/counts", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/counts")
+    return landing.read_status_counts(spark, f"{work}/counts")
 
 
 def hourly_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,11 +214,13 @@ def custom_stages(spark: SparkSession, data_dir: str) -> DataFrame:
         return decode_messages(df, keep=("topic", "partition", "offset", "timestamp"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.dropDuplicates(["topic", "partition", "offset"]).write.mode("append").parquet(out)
+        # A replayed batch takes the place of its own rows.
+        rows = batch.dropDuplicates(["topic", "partition", "offset"]).withColumn("stream_batch", F.lit(batch_id))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("stream_batch").parquet(out)
 
     source = _message_stream(spark, inp)
     run_to_end(run_stages(source, transform, sink, f"{work}/checkpoint"))
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).drop("stream_batch")
 
 
 # -- lookups on the current table ---------------------------------------------------

@@ -70,3 +70,53 @@ def test_landing_appends_each_message_once_across_restarts(spark, tmp_path):
         run_to_end(land_raw(stream_topic(spark, str(source)), landing, checkpoint), 600)
     got = sorted(r["offset"] for r in spark.read.parquet(landing).collect())
     assert got == [0, 1, 2]
+
+
+def test_status_counts_hold_intervals_and_count_once(spark, tmp_path):
+    from ordertide.streaming.landing import read_status_counts, status_counts
+
+    # Offsets 0 to 9 in three batches: out of order, some landed twice, one very late.
+    for step, offsets in enumerate([[0, 1, 2, 5, 5], [4, 2, 7, 8], [3, 9, 0, 6]]):
+        rows = [envelope([order("a", "X", 1, order_status=["Paid", " PAID ", None][o % 3])], start_offset=o)[0] for o in offsets]
+        spark.createDataFrame(rows, ENVELOPE_SCHEMA).coalesce(1).write.parquet(str(tmp_path / f"topic/b={step}"))
+        run_to_end(status_counts(stream_topic(spark, str(tmp_path / "topic")), str(tmp_path / "counts"), str(tmp_path / "checkpoint")), 600)
+        seen = {o for batch in [[0, 1, 2, 5, 5], [4, 2, 7, 8], [3, 9, 0, 6]][: step + 1] for o in batch}
+        got = dict(map(tuple, read_status_counts(spark, str(tmp_path / "counts")).collect()))
+        assert got == {"paid": sum(o % 3 < 2 for o in seen), None: sum(o % 3 == 2 for o in seen)}
+
+
+def test_intervals_merge():
+    import numpy as np
+
+    from ordertide.streaming.landing import new_offsets
+
+    none = np.empty(0, dtype=np.int64)
+    new, starts, ends = new_offsets(none, none, np.array([5, 1, 2, 9]))
+    assert new.all() and starts.tolist() == [1, 5, 9] and ends.tolist() == [3, 6, 10]
+    new, starts, ends = new_offsets(starts, ends, np.array([2, 3, 4, 7]))
+    assert new.tolist() == [False, True, True, True] and starts.tolist() == [1, 7, 9] and ends.tolist() == [6, 8, 10]
+    assert new_offsets(none, none, none)[0].size == 0
+
+
+def test_resends_dropped_while_streaming(spark, tmp_path):
+    from ordertide.operators.sessions import drop_resends
+    from ordertide.streaming.resends import stream_without_resends
+
+    # Made-up resends of three payloads, one of them unkeyed and one NULL, some exactly 48 hours apart.
+    rows = []
+    for i, hour in enumerate([0, 0, 1, 20, 47, 48, 49, 60, 96, 97, 98, 150, 151, 199, 200]):
+        payload = ["a", "b", None][i % 3]
+        at = dt.datetime(2025, 1, 1) + dt.timedelta(hours=hour)
+        rows.append((None if i % 3 else b"k", payload and payload.encode(), "shop.order-updates", 0, i, at, 0))
+    whole = spark.createDataFrame(rows, ENVELOPE_SCHEMA)
+    want = sorted(r["offset"] for r in drop_resends(whole).collect())
+    assert len(want) < len(rows)
+    for cuts in ([15], [5, 10, 15], [1, 2, 6, 9, 12, 15]):
+        name = f"cuts-{len(cuts)}"
+        for step, (start, end) in enumerate(zip([0, *cuts], cuts)):
+            part = rows[start:end] + rows[start : start + 1]  # landed twice
+            spark.createDataFrame(part, ENVELOPE_SCHEMA).coalesce(1).write.parquet(str(tmp_path / name / f"b={step}"))
+            kept = stream_without_resends(stream_topic(spark, str(tmp_path / name)))
+            writer = kept.writeStream.format("parquet").option("path", str(tmp_path / f"{name}-out"))
+            run_to_end(writer.option("checkpointLocation", str(tmp_path / f"{name}-cp")).trigger(availableNow=True).start(), 600)
+        assert sorted(r["offset"] for r in spark.read.parquet(str(tmp_path / f"{name}-out")).collect()) == want
