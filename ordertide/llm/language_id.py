@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 #: Hash buckets of n-grams, and the longest n-gram.
 BUCKETS = 1 << 15
@@ -138,8 +139,8 @@ def _vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_languages(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> LanguageModel:
     """Train on the ``text`` and ``lang`` of ``docs``; rows without either are left out.
 
-    Document frequencies are counted over all rows. The weights are learned from the
-    ``training_rows`` distinct texts of the smallest hashes.
+    Document frequencies are counted over all rows. The weights are learned from ``training_rows`` distinct texts, dealt out
+    evenly to the languages as far as these have any, so that a rare language is learned too.
     """
     known = docs.where("lang is not null and text is not null").select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
     counted = known.select("text").mapInArrow(_document_counts, "bucket long, docs long").groupBy("bucket").agg(F.sum("docs").alias("docs")).toPandas()
@@ -147,10 +148,12 @@ def fit_languages(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> Langua
     frequency[counted["bucket"]] = counted["docs"]  # the last place holds the number of documents
     idf = (np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1).astype(np.float32)
 
-    # The bound is found on hashes alone, so that no task gathers the texts of all others.
-    turn = F.xxhash64("text", "lang")
-    last = known.select(turn.alias("turn")).distinct().orderBy("turn").limit(training_rows).agg(F.max("turn")).first()[0]
-    chosen = known.where(turn <= F.lit(last)).distinct()
+    # Places are shared out on hashes alone, so that no task gathers the texts of all others.
+    known = known.withColumn("turn", F.xxhash64("text", "lang"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("turn"))
+    turns = known.select("lang", "turn").distinct().withColumn("rank", rank).where(F.col("rank") <= training_rows)
+    turns = turns.orderBy("rank", "turn").limit(training_rows).select("turn")
+    chosen = known.join(F.broadcast(turns), "turn").select("text", "lang").distinct()
     rows = chosen.select("text", "lang").mapInArrow(_vectors, "lang string, at binary, counts binary").toPandas()
     rows = rows[rows["at"].str.len() > 0].sort_values(["lang", "at", "counts"], ignore_index=True)
     languages = tuple(sorted(rows["lang"].unique()))

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-#: Characters in a block.
+#: Characters in a block, and how many blocks all text has at most: blocks grow with very large texts.
 BLOCK_CHARS = 65_536
+MAX_BLOCKS = 2**20
 #: Documents that one task numbers at a time, on average.
 BUCKET_DOCS = 5_000
 #: Weight of a source in a mix is its share of the text to this power.
@@ -78,7 +79,7 @@ def mix_schedule(docs: DataFrame, weights: Mapping[str, float] | None = None, bl
     the text to the power 0.5, scaled to 1 in all. A source that runs out leaves its slots to the others.
     No row is dropped: null is a source of its own, and sources without a weight get the smallest one
     given. Null texts take no room. An empty table gives an empty table. The driver reads the sizes
-    of the sources and works out one slot for each block.
+    of the sources and works out one slot for each block: about a million at most, since ``block_chars`` grows with more text.
     """
     added = ("mix_slot", "mix_block", "mix_start", "mix_weight")
     names = [c for c in docs.columns if c not in added]
@@ -95,6 +96,7 @@ def mix_schedule(docs: DataFrame, weights: Mapping[str, float] | None = None, bl
     given = {"null" if s is None else f"={s}": w for s, w in (weights or {}).items() if w > 0}
     least = min(given.values(), default=0)
     targets = {r["source"]: given.get(r["source"], least) if given else max(r["chars"], 1) ** FLATTENING for r in sizes}
+    block_chars = max(block_chars, -(-sum(r["chars"] for r in sizes) // MAX_BLOCKS))
     # Empty texts at the end of a source start where it ends.
     schedule = _schedule(docs.sparkSession, targets, {r["source"]: r["chars"] // block_chars + 1 for r in sizes})
 

@@ -94,6 +94,15 @@ def test_mix_reports_exact_weights_of_many_sources(docs):
     assert sorted(r.mix_slot for r in placed)[:600] == list(range(600))
 
 
+def test_large_mixes_have_larger_blocks(docs, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_BLOCKS", 40)
+    table = docs([(i, "x" * 10, "en", "ab"[i % 4 == 0]) for i in range(800)])
+    placed = mixing.mix_schedule(table, {"a": 1, "b": 1}, block_chars=10).collect()
+    assert len({(r.source, r.mix_block) for r in placed}) == 40
+    taken = Counter(r.source for r in placed if r.mix_slot < 20)
+    assert taken["a"] == taken["b"] == 200
+
+
 def test_mix_keeps_rows_and_follows_weights(docs, monkeypatch):
     monkeypatch.setattr(mixing, "BUCKET_DOCS", 50)  # several buckets to a source
     rows = [(i, f"{i:09d} ", "en", "big" if i % 3 else "small") for i in range(900)] + [(1, None), (1, None), (None, "x", "en", None)]

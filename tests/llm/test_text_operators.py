@@ -64,6 +64,15 @@ def test_languages_of_held_out_texts(docs):
     assert language_id.identify(table, nothing).where("lang_pred <> 'und'").count() == 0
 
 
+def test_rare_languages_are_learned(docs):
+    rng = random.Random(7)
+    words = {"en": "the and that with from this have which".split(), "sv": "och att det som inte med den har".split()}
+    rows = [(i, " ".join(rng.choices(words[x], k=12)), x) for i in range(1500) for x in ["sv" if i % 100 == 0 else "en"]]
+    model = language_id.fit_languages(docs(rows), training_rows=60)
+    got = language_id.identify(docs([(1, "och det som inte den har", None), (2, "this and that", None), (3, "the " * 100_000, None)]), model)
+    assert {r.doc_id: r.lang_pred for r in got.collect()} == {1: "sv", 2: "en", 3: "en"}
+
+
 KEY = "AKIA" + "Z9" * 8  # made up
 HIDDEN = f"password = hunter{'2' * 6}"  # made up
 
