@@ -27,36 +27,49 @@ def single_object(text: Column) -> Column:
     return F.when(is_array & (F.size(elements) == 1), elements[0]).otherwise(text)
 
 
-def _field_text(field: str, raw: str, typed: str) -> Column:
-    """``"field": value`` as JSON text, NULL if the object has no such field.
-
-    ``raw`` and ``typed`` are arrays of (key, value) of the same object, with values as text and with their types.
-    """
-    exact = F.exists(raw, lambda e: e["key"] == field)
-    alike = F.filter(raw, lambda e: F.translate(e["key"], _UPPER, _LOWER) == field)
-    name = F.when(exact, F.lit(field)).when(F.size(alike) == 1, alike[0]["key"])
-    value = F.element_at(F.filter(raw, lambda e: e["key"] == name), -1)["value"]
-    kind = F.schema_of_variant(F.element_at(F.filter(typed, lambda e: e["key"] == name), -1)["value"])
-    quoted = F.to_json(F.array(value))
-    text = F.when(value.isNull(), "null").when(kind == "STRING", quoted.substr(F.lit(2), F.length(quoted) - 2))
+def _name_of(field: str) -> Column:
+    """The name under which an object (``_raw``: its keys and values) has an order field, NULL if it has none."""
+    exact = F.exists("_raw", lambda e: e["key"] == field)
+    alike = F.filter("_raw", lambda e: F.translate(e["key"], _UPPER, _LOWER) == field)
+    return F.when(exact, F.lit(field)).when(F.size(alike) == 1, alike[0]["key"])
+
+
+def _found(field: str) -> Column:
+    """The value of a field as text, and whether it was sent as a string."""
+    name = F.col(f"_names.{field}")
+    raw, typed = (F.try_element_at(F.filter(c, lambda e: e["key"] == name), F.lit(-1))["value"] for c in ("_raw", "_typed"))
+    return F.struct(raw.alias("value"), (F.schema_of_variant(typed) == "STRING").alias("quoted"))
+
+
+def _field_text(field: str) -> Column:
+    """``"field": value`` as JSON text, NULL if the object has no such field."""
+    value, quoted = F.col(f"_found.{field}.value"), F.col(f"_found.{field}.quoted")
+    text = F.when(value.isNull(), "null")
     if field in NUMBER_FIELDS:
         number = F.btrim(value, F.lit(WHITESPACE))
-        text = F.when((kind == "STRING") & number.rlike(JSON_NUMBER), number).otherwise(text.otherwise(value))
-    else:
-        text = text.otherwise(value)
-    return F.when(name.isNotNull(), F.concat(F.lit(f'"{field}":'), text))
+        text = text.when(quoted & number.rlike(JSON_NUMBER), number)
+    listed = F.to_json(F.array(value))
+    text = text.when(quoted, listed.substr(F.lit(2), F.length(listed) - 2)).otherwise(value)
+    return F.when(F.col(f"_names.{field}").isNotNull(), F.concat(F.lit(f'"{field}":'), text))
+
+
+def _once(value: Column) -> Column:
+    """A value worked out a single time, however often later steps name it: the optimizer copies no generator."""
+    return F.explode(F.array(value))
 
 
 def repair_orders(rejects: DataFrame) -> DataFrame:
     """The repaired messages among ``rejects`` (topic, partition, offset, raw_value), decoded and cleaned."""
-    one = rejects.select(*MESSAGE_ID, single_object(F.col("raw_value")).alias("_text"))
+    one = rejects.select(*MESSAGE_ID, _once(single_object(F.col("raw_value"))).alias("_text"))
     whole = F.when(is_one_value(F.col("_text")), F.col("_text"))
-    entries = one.select(
-        *MESSAGE_ID,
-        F.map_entries(F.from_json(whole, "map<string,string>", _STRICT)).alias("_raw"),
-        F.map_entries(F.from_json(whole, "map<string,variant>", _STRICT)).alias("_typed"),
-    ).where("_raw is not null")
-    fields = F.concat_ws(",", *(_field_text(f, "_raw", "_typed") for f in ORDER_FIELDS))
-    parsed = entries.select(*MESSAGE_ID, parse_order(F.concat(F.lit("{"), fields, F.lit("}"))).alias("_order"))
+    entries = one.select(*MESSAGE_ID, _once(whole).alias("_text")).where("_text is not null")
+    for column, kind in (("_raw", "map<string,string>"), ("_typed", "map<string,variant>")):
+        entries = entries.select("*", _once(F.map_entries(F.from_json("_text", kind, _STRICT))).alias(column))
+    entries = entries.where("_raw is not null")
+    for column, part in (("_names", _name_of), ("_found", _found)):
+        entries = entries.select("*", _once(F.struct(*(part(f).alias(f) for f in ORDER_FIELDS))).alias(column))
+    fields = F.concat_ws(",", *map(_field_text, ORDER_FIELDS))
+    texts = entries.select(*MESSAGE_ID, _once(F.concat(F.lit("{"), fields, F.lit("}"))).alias("_text"))
+    parsed = texts.select(*MESSAGE_ID, _once(parse_order(F.col("_text"))).alias("_order"))
     usable = reject_reason(F.col(f"_order.{CORRUPT_FIELD}").isNotNull(), F.col(f"_order.{ORDER_KEY}")).isNull()
     return clean_fields(parsed.where(usable).select(*MESSAGE_ID, *(F.col(f"_order.{f}").alias(f) for f in ORDER_FIELDS)))
