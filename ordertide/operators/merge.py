@@ -145,7 +145,7 @@ def _rank_key() -> Column:
     )
 
 
-def table_changes(stored: DataFrame, batches: DataFrame, min_hot_rows: int | None = None) -> DataFrame:
+def table_changes(stored: DataFrame, batches: DataFrame) -> DataFrame:
     """Change feed of an upserted table: per batch, the orders it inserted or updated.
 
     ``batches`` holds decoded messages with ``batch_id``. Each batch is first
@@ -159,7 +159,7 @@ def table_changes(stored: DataFrame, batches: DataFrame, min_hot_rows: int | Non
     best = best.withColumn("_key", _rank_key()).withColumn(
         "_row", F.struct(F.col("_key"), F.col(PARTITION_COL).alias("cat"), F.col(VERSION_COL).alias("time"))
     )
-    scanned = ordered_scan(best, [ORDER_KEY], [F.col("batch_id").asc_nulls_first()], running_max="_row", min_rows=min_hot_rows)
+    scanned = ordered_scan(best, [ORDER_KEY], [F.col("batch_id").asc_nulls_first()], running_max="_row")
     with_prev = scanned.withColumn("_prev", F.col("_run_max"))
     changed = with_prev.where(
         F.col("batch_id").isNotNull() & (F.col("_prev").isNull() | (F.col("_key") > F.col("_prev._key")))

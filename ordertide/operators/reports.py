@@ -7,30 +7,24 @@ from pyspark.sql import functions as F
 
 from ..functions.codec import is_one_value, json_read_options, payload_text, reject_reason, seconds_between, utc_date
 from ..schema import ORDER_FIELDS, ORDER_KEY, PARTITION_COL, VERSION_COL
+from .ordered import ordered_scan
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """Maximal runs of missing offsets inside each topic partition.
 
-    A run of present offsets ends where ``offset + 1`` is missing and the next
-    run starts where ``offset - 1`` is missing; both are found with equi
-    anti-joins spread by offset. Only these run edges (two per gap) are then
-    ordered per partition, so a hot partition never lands in one task whole.
+    An ordered scan gives each message the next offset of its partition; a gap is where that is more than one ahead.
+    Rows landed twice are neighbours with equal offsets, which leave no gap.
     """
-    ids = messages.select("topic", "partition", "offset").distinct()
-    nxt = ids.select("topic", "partition", (F.col("offset") - 1).alias("offset"))
-    prv = ids.select("topic", "partition", (F.col("offset") + 1).alias("offset"))
-    bounds = ids.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
-    ends = ids.join(nxt, ["topic", "partition", "offset"], "left_anti").join(bounds, ["topic", "partition"])
-    ends = ends.where(F.col("offset") < F.col("_hi")).select("topic", "partition", "offset")
-    starts = ids.join(prv, ["topic", "partition", "offset"], "left_anti").join(bounds, ["topic", "partition"])
-    starts = starts.where(F.col("offset") > F.col("_lo")).select("topic", "partition", "offset")
-    w = Window.partitionBy("topic", "partition").orderBy("offset")
-    e = ends.select("topic", "partition", F.row_number().over(w).alias("_i"), (F.col("offset") + 1).alias("gap_start"))
-    s = starts.select("topic", "partition", F.row_number().over(w).alias("_i"), (F.col("offset") - 1).alias("gap_end"))
-    gaps = e.join(s, ["topic", "partition", "_i"])
-    return gaps.select(
-        "topic", "partition", "gap_start", "gap_end", (F.col("gap_end") - F.col("gap_start") + 1).alias("missing")
+    ids = messages.select("topic", "partition", "offset")
+    scanned = ordered_scan(ids, ["topic", "partition"], [F.col("offset").asc()], carry=["offset"])
+    missing = F.col("_next_offset") - F.col("offset") - 1
+    return scanned.where(missing > 0).select(
+        "topic",
+        "partition",
+        (F.col("offset") + 1).alias("gap_start"),
+        (F.col("_next_offset") - 1).alias("gap_end"),
+        missing.alias("missing"),
     )
 
 

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from ..schema import ORDER_KEY, VERSION_COL
 from ..session import materialize
-from .ordered import hot_groups, ordered_scan
+from .ordered import ordered_scan
 
 SESSION_GAP_SECONDS = 30 * 60
 RESEND_WINDOW_SECONDS = 48 * 3600
 
 
-def user_sessions(decoded: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, min_hot_rows: int | None = None) -> DataFrame:
+def user_sessions(decoded: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Each user's updates grouped into sessions separated by more than ``gap_seconds`` of silence.
 
     Two ordered scans per user: the first marks updates that start a session
@@ -25,17 +25,12 @@ def user_sessions(decoded: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, mi
         "user_id", ORDER_KEY, "partition", "offset", VERSION_COL
     )
     order = [F.col(VERSION_COL).asc(), F.col("partition").asc(), F.col("offset").asc()]
-    rows = materialize(rows, "session-input")
-    hot = hot_groups(rows, ["user_id"], min_hot_rows)
-    first = ordered_scan(rows, ["user_id"], order, carry=[VERSION_COL], hot=hot)
+    first = ordered_scan(rows, ["user_id"], order, carry=[VERSION_COL])
     gap = F.unix_micros(F.col(VERSION_COL)) - F.unix_micros(F.col(f"_prev_{VERSION_COL}"))
-    starts = first.select(
-        *rows.columns,
-        F.when(~F.col("_has_prev") | (gap > F.lit(gap_seconds * 1_000_000)), F.col(VERSION_COL)).alias("_start"),
-    )
-    if hot:
-        starts = materialize(starts, "session-starts")
-    second = ordered_scan(starts, ["user_id"], order, running_max="_start", inclusive=True, hot=hot)
+    is_start = ~F.col("_has_prev") | (gap > F.lit(gap_seconds * 1_000_000))
+    starts = first.select(*rows.columns, F.when(is_start, F.col(VERSION_COL)).alias("_start"))
+    # Cutting rows into ranges reads them twice.
+    second = ordered_scan(materialize(starts, "session-starts"), ["user_id"], order, running_max="_start", inclusive=True)
     agg = second.groupBy("user_id", F.col("_run_max").alias("session_start")).agg(
         F.max(VERSION_COL).alias("_last"), F.count("*").alias("updates"), F.count_distinct(ORDER_KEY).alias("orders")
     )

@@ -41,10 +41,10 @@ def newest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def rank_versions(decoded: DataFrame, min_hot_rows: int | None = None) -> DataFrame:
+def rank_versions(decoded: DataFrame) -> DataFrame:
     """Number each order's versions 1, 2, ... from newest to oldest."""
     rows = decoded.select("topic", "partition", "offset", ORDER_KEY, VERSION_COL)
-    scanned = ordered_scan(rows, [ORDER_KEY], newest_first(), min_rows=min_hot_rows)
+    scanned = ordered_scan(rows, [ORDER_KEY], newest_first())
     return scanned.select(
         "topic", "partition", "offset", ORDER_KEY, VERSION_COL, F.col("_pos").cast("int").alias("version_rank")
     )
@@ -61,12 +61,12 @@ def latest_per_key_per_batch(decoded_in_batches: DataFrame) -> DataFrame:
     return newest_per_key(rows, ["batch_id", ORDER_KEY], newest_first()).select("batch_id", *ORDER_FIELDS)
 
 
-def version_history(decoded: DataFrame, min_hot_rows: int | None = None) -> DataFrame:
+def version_history(decoded: DataFrame) -> DataFrame:
     """Validity intervals of every order's versions (non-NULL id and time)."""
     rows = decoded.where(F.col(ORDER_KEY).isNotNull() & F.col(VERSION_COL).isNotNull()).select(
         ORDER_KEY, "topic", "partition", "offset", "order_status", "category", VERSION_COL
     )
-    scanned = ordered_scan(rows, [ORDER_KEY], oldest_first(), carry=[VERSION_COL], min_rows=min_hot_rows)
+    scanned = ordered_scan(rows, [ORDER_KEY], oldest_first(), carry=[VERSION_COL])
     return scanned.select(
         ORDER_KEY,
         "topic",
@@ -85,24 +85,24 @@ def normalized_status(col: str = "order_status") -> Column:
     return F.lower(F.trim(F.col(col)))
 
 
-def status_transitions(decoded: DataFrame, min_hot_rows: int | None = None) -> DataFrame:
+def status_transitions(decoded: DataFrame) -> DataFrame:
     """Count status changes between consecutive versions of each order."""
     rows = decoded.where(F.col(ORDER_KEY).isNotNull() & F.col(VERSION_COL).isNotNull()).select(
         ORDER_KEY, "partition", "offset", VERSION_COL, normalized_status().alias("status")
     )
-    scanned = ordered_scan(rows, [ORDER_KEY], oldest_first(), carry=["status"], min_rows=min_hot_rows)
+    scanned = ordered_scan(rows, [ORDER_KEY], oldest_first(), carry=["status"])
     pairs = scanned.where(F.col("_has_prev")).select(
         F.col("_prev_status").alias("from_status"), F.col("status").alias("to_status")
     )
     return pairs.groupBy("from_status", "to_status").agg(F.count("*").alias("transitions"))
 
 
-def late_arrivals(decoded: DataFrame, min_hot_rows: int | None = None) -> DataFrame:
+def late_arrivals(decoded: DataFrame) -> DataFrame:
     """Messages that reached the broker after a newer version of their order."""
     rows = decoded.where(F.col(ORDER_KEY).isNotNull() & F.col(VERSION_COL).isNotNull()).select(
         "topic", "partition", "offset", "timestamp", ORDER_KEY, VERSION_COL
     )
-    scanned = ordered_scan(rows, [ORDER_KEY], arrival_order(), running_max=VERSION_COL, min_rows=min_hot_rows)
+    scanned = ordered_scan(rows, [ORDER_KEY], arrival_order(), running_max=VERSION_COL)
     with_prev = scanned.withColumn("newest_before", F.col("_run_max"))
     return with_prev.where(F.col("newest_before") > F.col(VERSION_COL)).select(
         "topic", "partition", "offset", ORDER_KEY, VERSION_COL, "newest_before"

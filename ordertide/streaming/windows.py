@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..operators.ordered import ordered_scan
 from ..schema import VERSION_COL
 from ..session import materialize
 from ..sources import fs
@@ -53,15 +54,12 @@ def hourly_updates_in_batches(decoded_in_batches: DataFrame, delay_seconds: int
 
     ``batch_id`` says in which micro-batch each message arrived. The watermark
     of a batch is the greatest update time of all earlier batches minus the
-    delay; older versions are dropped. Only one row per batch is ordered, so
-    the cost is one aggregate and one join with that small table.
+    delay; older versions are dropped. Only one row per batch is ordered.
     """
     rows = decoded_in_batches.where(F.col("batch_id").isNotNull() & F.col(VERSION_COL).isNotNull())
     per_batch = rows.groupBy("batch_id").agg(F.max(VERSION_COL).alias("_max"))
-    w = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select(
-        "batch_id", (F.max("_max").over(w) - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")).alias("_wm")
-    )
+    scanned = ordered_scan(per_batch.withColumn("_all", F.lit(0)), ["_all"], [F.col("batch_id").asc()], running_max="_max")
+    marks = scanned.select("batch_id", (F.col("_run_max") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")).alias("_wm"))
     kept = rows.join(marks, "batch_id").where(F.col("_wm").isNull() | (F.col(VERSION_COL) >= F.col("_wm")))
     return kept.groupBy(F.window(VERSION_COL, WINDOW).alias("_w")).agg(F.count("*").alias("updates")).select(
         F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "updates"

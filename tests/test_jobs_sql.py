@@ -33,36 +33,18 @@ SCANNED = [
     "late_version_arrivals",
     "user_update_sessions",
     "table_changes_per_batch",
+    "offset_gap_report",
+    "hourly_updates_stream",
 ]
 
 
 @pytest.mark.parametrize("name", SCANNED)
-def test_split_hot_groups_match_sql(spark, sf001, con, name):
-    # A low floor makes the busiest order and user "hot", so they are scanned in slices.
-    spark.conf.set("spark.ordertide.hotGroupRows", "100")
+def test_finely_cut_scans_match_sql(spark, sf001, con, name):
+    # With 61 ranges the busiest orders, users and topic partitions each go through several.
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "61")
     try:
         extra, missing = diff(_job(name)(spark, sf001), con, ORACLES[name])
     finally:
-        spark.conf.unset("spark.ordertide.hotGroupRows")
-    assert not extra and not missing, describe(extra, missing)
-
-
-def test_hot_groups_found_with_low_floor(spark, sf001):
-    from ordertide.operators.ordered import hot_groups
-    from ordertide.plans.inputs import Inputs
-
-    decoded = Inputs(spark, sf001).decoded()
-    assert hot_groups(decoded, ["order_id"]) == []
-    assert len(hot_groups(decoded, ["order_id"], min_rows=1000)) >= 1
-
-
-def test_change_feed_with_split_orders_matches_sql(spark, sf001, con):
-    from ordertide.operators import batches, merge
-    from ordertide.plans.inputs import Inputs
-
-    inp = Inputs(spark, sf001)
-    assigned = batches.assign_batches(inp.decoded(), inp.offset_log())
-    # Orders touched by three or more batches are scanned in slices.
-    changes = merge.table_changes(inp.stored(), assigned, min_hot_rows=3)
-    extra, missing = diff(changes, con, ORACLES["table_changes_per_batch"])
+        spark.conf.set("spark.sql.shuffle.partitions", before)
     assert not extra and not missing, describe(extra, missing)

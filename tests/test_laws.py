@@ -206,8 +206,7 @@ def test_fulfilment_times_match_brute_force(spark, sf001):
             assert ranks and min(abs(i + 1 - q * len(vals)) for i in ranks) <= max(1.0, 0.01 * len(vals)) + 1
 
 
-@pytest.mark.parametrize("split", [False, True])
-def test_drop_resends_random_long_groups(spark, split):
+def test_drop_resends_random_long_groups(spark):
     import random
 
     rng = random.Random(7)
@@ -225,12 +224,7 @@ def test_drop_resends_random_long_groups(spark, split):
             rows.append((key, value, "shop.order-updates", rng.randint(0, 3), offset, base + dt.timedelta(hours=h), 0))
             offset += 1
     df = spark.createDataFrame(rows, ENVELOPE_SCHEMA)
-    if split:
-        spark.conf.set("spark.ordertide.hotGroupRows", "5")
-    try:
-        got = sorted((r["partition"], r["offset"]) for r in sessions.drop_resends(df).collect())
-    finally:
-        spark.conf.unset("spark.ordertide.hotGroupRows")
+    got = sorted((r["partition"], r["offset"]) for r in sessions.drop_resends(df).collect())
     assert got == _brute_force_resends(df.collect(), 48 * 3600 * 1_000_000)
 
 
