@@ -587,7 +587,38 @@ SELECT t.topic, t."partition", t.day, CAST(t.messages AS BIGINT) AS messages, p.
 FROM tot t LEFT JOIN top p ON p.topic = t.topic AND p."partition" = t."partition" AND p.day = t.day
 """
 
+TRACE_ORDER_MESSAGES_SQL = """
+WITH ranked AS (
+  SELECT order_id, CAST(NULL AS BIGINT) AS batch_id, updated_time, 0 AS src, -1 AS p, -1 AS o FROM stored_orders
+  UNION ALL
+  SELECT order_id, batch_id, updated_time, 1, "partition", "offset" FROM assigned
+  WHERE batch_id <= (SELECT max(batch_id) FROM batch_commits)
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_time NULLS FIRST, src, p, o) AS age
+  FROM ranked WHERE order_id IS NOT NULL
+),
+states AS (
+  SELECT *, max(age) OVER (PARTITION BY order_id ORDER BY batch_id NULLS FIRST
+                           RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS held,
+         max(age) OVER (PARTITION BY order_id) AS newest
+  FROM numbered
+),
+won AS (SELECT order_id, p, o, src FROM states WHERE age = newest)
+SELECT a.topic, a."partition", a."offset", a.order_id, a.batch_id,
+       CASE WHEN a.batch_id IS NULL OR c.last IS NULL OR a.batch_id > c.last THEN 'waiting'
+            WHEN a.order_id IS NULL THEN 'keyless'
+            WHEN s.age = s.newest THEN 'current'
+            WHEN s.age = s.held THEN 'replaced' ELSE 'overtaken' END AS outcome,
+       CASE WHEN s.age IS NOT NULL AND w.src = 1 THEN w.p END AS winner_partition,
+       CASE WHEN s.age IS NOT NULL AND w.src = 1 THEN w.o END AS winner_offset
+FROM assigned a CROSS JOIN (SELECT max(batch_id) AS last FROM batch_commits) c
+LEFT JOIN states s ON s.src = 1 AND s.p = a."partition" AND s.o = a."offset"
+LEFT JOIN won w ON w.order_id = a.order_id
+"""
+
 _QUERIES = {
+    "trace_order_messages": TRACE_ORDER_MESSAGES_SQL,
     "partition_skew_report": PARTITION_SKEW_REPORT_SQL,
     "order_table_snapshots": ORDER_TABLE_SNAPSHOTS_SQL,
     "order_stream_continuous": ORDER_STREAM_CONTINUOUS_SQL,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codec import decode_messages, encode_order
-from ..operators import batches, lookups, merge, reports, sketches
+from ..operators import batches, lookups, merge, reports, sketches, trace
 from ..schema import ENVELOPE_FIELDS, ORDER_FIELDS, ORDER_FILES_SCHEMA, ORDER_KEY, ORDER_TOPIC, PARTITION_COL
 from ..session import materialize, new_work_dir
 from ..sources import fs, order_files, versioned
@@ -296,6 +296,13 @@ def table_changes_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.table_changes(inp.stored(), batches.assign_batches(inp.decoded(), inp.offset_log()))
 
 
+def trace_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every order message: in the table, replaced, overtaken, keyless or waiting."""
+    inp = Inputs(spark, data_dir)
+    assigned = batches.assign_batches(inp.decoded(), inp.offset_log())
+    return trace.trace_messages(inp.stored(), assigned, batches.last_committed_batch(inp.batch_commits()))
+
+
 def replace_vs_upsert_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders the partition-replacing job loses, duplicates or leaves stale."""
     inp = Inputs(spark, data_dir)
