@@ -617,7 +617,27 @@ LEFT JOIN states s ON s.src = 1 AND s.p = a."partition" AND s.o = a."offset"
 LEFT JOIN won w ON w.order_id = a.order_id
 """
 
+_COUPON = "CASE WHEN json_type(j, '$.coupon') = 'OBJECT' THEN json_extract(j, '$.coupon') END"
+
+ORDER_SCHEMA_MIGRATION_SQL = f"""
+WITH won AS (
+  SELECT * FROM cand QUALIFY row_number() OVER (
+    PARTITION BY order_id ORDER BY updated_time DESC NULLS LAST, src DESC, p DESC NULLS LAST, o DESC NULLS LAST,
+    category DESC NULLS LAST) = 1
+),
+parsed AS (
+  SELECT won.*, d._obj AS j FROM won LEFT JOIN dec_json d ON won.src = 1 AND d."partition" = won.p AND d."offset" = won.o
+),
+coupons AS (SELECT *, {_COUPON} AS c FROM parsed)
+SELECT {ORDER_COLUMNS},
+       CASE WHEN json_type(j, '$.channel') <> 'NULL' THEN json_extract_string(j, '$.channel') END AS channel,
+       CASE WHEN json_type(c, '$.code') <> 'NULL' THEN json_extract_string(c, '$.code') END AS coupon_code,
+       CASE WHEN json_type(c, '$.pct') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(c, '$.pct') AS INTEGER) END AS coupon_pct
+FROM coupons
+"""
+
 _QUERIES = {
+    "order_schema_migration": ORDER_SCHEMA_MIGRATION_SQL,
     "trace_order_messages": TRACE_ORDER_MESSAGES_SQL,
     "partition_skew_report": PARTITION_SKEW_REPORT_SQL,
     "order_table_snapshots": ORDER_TABLE_SNAPSHOTS_SQL,

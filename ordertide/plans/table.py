@@ -15,7 +15,7 @@ from ..sources.publish import keyed_order_messages, order_messages, publish_to_f
 from ..sources.topic import stream_topic
 from ..streaming import landing, repair, replay
 from ..streaming.file_load import FileLoadJob
-from ..streaming.ingest import OrderStreamJob, run_stages, run_to_end, upsert_into_table
+from ..streaming.ingest import OrderStreamJob, replay_added_fields, run_stages, run_to_end, upsert_into_table
 from ..streaming.windows import hourly_updates_in_batches
 from ..sources.export import export_json_arrays
 from .feed import reject_orders
@@ -109,6 +109,13 @@ def order_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_ingest(spark, data_dir, "stream-upsert", seed, mode="upsert").read()
 
 
+def order_schema_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streamed table extended by the sales channel and the coupon, filled by replaying the topic."""
+    inp = Inputs(spark, data_dir)
+    table = _run_ingest(spark, data_dir, "schema-migration", merge.one_row_per_order(inp.stored()), mode="upsert")
+    return replay_added_fields(table, _message_stream(spark, inp), f"{table.root}-replay").read()
+
+
 def order_stream_clean_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upsert stream with cleaning and a quarantine for unusable messages."""
     inp = Inputs(spark, data_dir)

@@ -42,6 +42,21 @@ ORDER_SCHEMA = T.StructType(
 ORDER_FIELDS = [f.name for f in ORDER_SCHEMA.fields]
 STRING_FIELDS = [f.name for f in ORDER_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
 
+# Fields that producers added to order messages later, and the table columns that hold them.
+ADDED_MESSAGE_FIELDS = T.StructType(
+    [
+        T.StructField("channel", T.StringType()),
+        T.StructField("coupon", T.StructType([T.StructField("code", T.StringType()), T.StructField("pct", T.IntegerType())])),
+    ]
+)
+ADDED_COLUMNS = T.StructType(
+    [
+        T.StructField("channel", T.StringType()),
+        T.StructField("coupon_code", T.StringType()),
+        T.StructField("coupon_pct", T.IntegerType()),
+    ]
+)
+
 # Columns of a message-stream source (the Kafka source's columns).
 ENVELOPE_SCHEMA = T.StructType(
     [

@@ -42,10 +42,6 @@ COMMIT_COL = "commit"
 _PREFIX = "v_"
 #: Hidden column that decides between versions of equal time; NULL for seeded rows, which lose.
 TIE_COL = "_tie"
-FILE_FIELDS = [*ORDER_FIELDS, TIE_COL]
-FILE_SCHEMA = T.StructType(
-    [*ORDER_SCHEMA.fields, *(T.StructField(c, T.StringType()) for c in (TIE_COL, COMMIT_COL, LAYOUT_COL))]
-)
 
 # Rows per file aimed at when a partition is rewritten whole (about 128 MB of orders).
 TARGET_ROWS_PER_FILE = 1_000_000
@@ -97,12 +93,20 @@ class OrderTable:
 
     ``buckets`` is the least number of files that a category gets when the table is rewritten; orders are
     spread over them by a hash of ``order_id``.
+
+    ``added`` names columns beyond the order schema. An existing table takes them at once: rows written without them
+    read as NULL, and rows given without them are stored as NULL. From then on give them to every writer, since
+    ``compact`` keeps only the columns that it knows.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None, added: T.StructType | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets or 1
+        self.schema = T.StructType([*ORDER_SCHEMA.fields, *(added or [])])
+        self.file_fields = [*self.schema.names, TIE_COL]
+        hidden = (T.StructField(c, T.StringType()) for c in (TIE_COL, COMMIT_COL, LAYOUT_COL))
+        self.file_schema = T.StructType([*self.schema.fields, *hidden])
 
     # -- commits --------------------------------------------------------------
     def commits(self) -> list[Commit]:
@@ -131,7 +135,7 @@ class OrderTable:
             return None
         commit = Commit(before[-1].version + 1 if before else 1, kind, writer, uuid.uuid4().hex[:8])
         path = f"{self.root}/data/{COMMIT_COL}={commit.name}"
-        keyed = rows.select(*FILE_FIELDS, layout_key().alias(LAYOUT_COL))
+        keyed = rows.select(*self.file_fields, layout_key().alias(LAYOUT_COL))
         keyed.write.option("parquet.bloom.filter.enabled#order_id", "true").partitionBy(LAYOUT_COL).parquet(path)
         if reads is not None:
             reads.write.parquet(f"{self.root}/reads/{COMMIT_COL}={commit.name}")
@@ -148,13 +152,13 @@ class OrderTable:
         """
         if self.exists():
             return False
-        self._commit(_untied(self.spark.createDataFrame([], ORDER_SCHEMA)), "all")
+        self._commit(self._untied(self.spark.createDataFrame([], self.schema)), "all")
         return True
 
-    def _scan(self, commits: list[Commit], folder: str = "data", schema: T.StructType = FILE_SCHEMA) -> DataFrame:
+    def _scan(self, commits: list[Commit], folder: str = "data", schema: T.StructType | None = None) -> DataFrame:
         base = f"{self.root}/{folder}"
         paths = [f"{base}/{COMMIT_COL}={c.name}" for c in commits]
-        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
+        return self.spark.read.schema(schema or self.file_schema).option("basePath", base).parquet(*paths)
 
     def read(self, version: int | None = None, keys: DataFrame | None = None, hidden: bool = False) -> DataFrame:
         """Contents as of the newest commit, or as of ``version``, with the declared schema.
@@ -175,22 +179,25 @@ class OrderTable:
         for kind, group in groupby(commits[start + 1 :], key=lambda c: c.kind):
             part = list(group)
             if kind == "upsert":
-                both = rows.select(*FILE_FIELDS).unionByName(scan(part).select(*FILE_FIELDS))
-                rows = newest_per_key(both.where(F.col(ORDER_KEY).isNotNull()), [ORDER_KEY], newest_version())
+                # A message read again, say for columns added since, takes the place of its earlier row.
+                old = rows.select(*self.file_fields, F.lit("").alias("_written"))
+                both = old.unionByName(scan(part).select(*self.file_fields, F.col(COMMIT_COL).alias("_written")))
+                order = [*newest_version(), F.col("_written").desc()]
+                rows = newest_per_key(both.where(F.col(ORDER_KEY).isNotNull()), [ORDER_KEY], order)
             else:
                 # One row per category and commit decides, also for categories whose orders are not asked for.
                 last = self._scan(part).groupBy(F.col(PARTITION_COL).alias("_in")).agg(F.max(COMMIT_COL).alias("_last"))
                 new = scan(part)
-                kept = rows.select(*FILE_FIELDS).join(last, F.col(PARTITION_COL).eqNullSafe(F.col("_in")), "left_anti")
+                kept = rows.select(*self.file_fields).join(last, F.col(PARTITION_COL).eqNullSafe(F.col("_in")), "left_anti")
                 same = F.col(PARTITION_COL).eqNullSafe(F.col("_in")) & (F.col(COMMIT_COL) == F.col("_last"))
-                rows = kept.unionByName(new.join(last, same).select(*FILE_FIELDS))
-        return rows.select(*(FILE_FIELDS if hidden else ORDER_FIELDS))
+                rows = kept.unionByName(new.join(last, same).select(*self.file_fields))
+        return rows.select(*(self.file_fields if hidden else self.schema.names))
 
     def upserts(self) -> DataFrame:
         """The rows of all upserts with their tie-break and ``commit``, whatever became of them later."""
         found = [c for c in self.commits() if c.kind == "upsert"]
-        rows = self._scan(found) if found else self.spark.createDataFrame([], FILE_SCHEMA)
-        return rows.select(*FILE_FIELDS, COMMIT_COL)
+        rows = self._scan(found) if found else self.spark.createDataFrame([], self.file_schema)
+        return rows.select(*self.file_fields, COMMIT_COL)
 
     def reads(self) -> DataFrame:
         """The messages that recorded batches read: topic, partition, offset and how often in the batch (``rows``)."""
@@ -204,7 +211,7 @@ class OrderTable:
     # -- writes ---------------------------------------------------------------
     def replace_all(self, rows: DataFrame, target_rows_per_file: int = TARGET_ROWS_PER_FILE) -> int:
         """Make ``rows`` the whole table."""
-        return self._commit(self._sized(_untied(rows), target_rows_per_file), "all")
+        return self._commit(self._sized(self._untied(rows), target_rows_per_file), "all")
 
     def compact(self, target_rows_per_file: int = TARGET_ROWS_PER_FILE) -> int:
         """Fold all commits into few large files for each category, same contents."""
@@ -216,16 +223,24 @@ class OrderTable:
         The newest version wins wherever batches are cut and however often they are replayed: at equal times
         rows win over seeded ones, then by ``origin`` and ``ties``. A ``writer`` commits once. ``reads`` is kept beside the rows.
         """
-        tied = rows.where(F.col(ORDER_KEY).isNotNull()).withColumn(TIE_COL, tie_key(rows, ties, origin))
+        tied = self._filled(rows).where(F.col(ORDER_KEY).isNotNull()).withColumn(TIE_COL, tie_key(rows, ties, origin))
         return self._commit(newest_per_key(tied, [ORDER_KEY], newest_version()), "upsert", writer, reads)
 
     def overwrite_partitions(self, rows: DataFrame, writer: str = "") -> int | None:
         """Replace every category present in ``rows``; keep the others."""
-        return self._commit(_untied(rows), "replace", writer)
+        return self._commit(self._untied(rows), "replace", writer)
 
     def replace_categories(self, rows: DataFrame, writer: str = "") -> int | None:
         """The same, with the rows of each category written together."""
-        return self._commit(_untied(rows).repartition(PARTITION_COL), "replace", writer)
+        return self._commit(self._untied(rows).repartition(PARTITION_COL), "replace", writer)
+
+    def _untied(self, rows: DataFrame) -> DataFrame:
+        return self._filled(rows).select(*self.schema.names, F.lit(None).cast("string").alias(TIE_COL))
+
+    def _filled(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the columns of the table that they lack, as NULL."""
+        missing = {f.name: F.lit(None).cast(f.dataType) for f in self.schema if f.name not in rows.columns}
+        return rows.withColumns(missing) if missing else rows
 
     def _sized(self, rows: DataFrame, target_rows_per_file: int) -> DataFrame:
         """Spread each category over ceil(rows / target) write tasks, no more."""
@@ -235,16 +250,12 @@ class OrderTable:
         chunk = F.pmod(F.xxhash64(ORDER_KEY), F.col("_files"))
         return (
             rows.join(counts, F.col(PARTITION_COL).eqNullSafe(F.col("_in")))
-            .select(*FILE_FIELDS, chunk.alias("_chunk"))
+            .select(*self.file_fields, chunk.alias("_chunk"))
             .repartition(PARTITION_COL, "_chunk")
             .drop("_chunk")
         )
 
 
-def _untied(rows: DataFrame) -> DataFrame:
-    return rows.select(*ORDER_FIELDS, F.lit(None).cast("string").alias(TIE_COL))
-
-
 def merge_into_sql(table: str, source_view: str) -> str:
     """``MERGE INTO`` for table formats that support it (Iceberg, Delta).
 
