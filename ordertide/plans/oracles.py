@@ -636,7 +636,26 @@ SELECT {ORDER_COLUMNS},
 FROM coupons
 """
 
+OVERDUE_ORDER_ALERTS_SQL = """
+WITH standing AS (
+  SELECT * FROM cand WHERE updated_time IS NOT NULL QUALIFY row_number() OVER (
+    PARTITION BY order_id, updated_time ORDER BY src DESC, p DESC, o DESC, category DESC NULLS LAST) = 1
+),
+timed AS (
+  SELECT order_id, delivery_date, order_status,
+         greatest(updated_time, timezone('UTC', CAST(delivery_date + 1 AS TIMESTAMP))) AS overdue_since,
+         lead(updated_time) OVER (PARTITION BY order_id ORDER BY updated_time) AS until
+  FROM standing
+)
+SELECT order_id, overdue_since, delivery_date, order_status FROM timed
+WHERE delivery_date IS NOT NULL AND (until IS NULL OR overdue_since < until)
+  AND coalesce(lower(trim(order_status)) NOT IN ('completed', 'cancelled'), true)
+  AND overdue_since <= (SELECT max("timestamp") FROM msgs)
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY overdue_since) = 1
+"""
+
 _QUERIES = {
+    "overdue_order_alerts": OVERDUE_ORDER_ALERTS_SQL,
     "order_schema_migration": ORDER_SCHEMA_MIGRATION_SQL,
     "trace_order_messages": TRACE_ORDER_MESSAGES_SQL,
     "partition_skew_report": PARTITION_SKEW_REPORT_SQL,

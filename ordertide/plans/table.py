@@ -14,6 +14,7 @@ from ..sources.order_table import OrderTable, message_place
 from ..sources.publish import keyed_order_messages, order_messages, publish_to_folder
 from ..sources.topic import stream_topic
 from ..streaming import landing, repair, replay
+from ..streaming.alerts import OverdueAlerts
 from ..streaming.file_load import FileLoadJob
 from ..streaming.ingest import OrderStreamJob, replay_added_fields, run_stages, run_to_end, upsert_into_table
 from ..streaming.windows import hourly_updates_in_batches
@@ -211,6 +212,16 @@ def hourly_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_updates_in_batches(batches.assign_batches(inp.decoded(), inp.offset_log()))
 
 
+def overdue_order_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert for each order that was ever open after its delivery date, raised by a stream."""
+    inp = Inputs(spark, data_dir)
+    work = new_work_dir(spark, "overdue-alerts")
+    alerts = OverdueAlerts(spark, f"{work}/alerts")
+    alerts.seed(inp.stored())
+    run_to_end(alerts.start(_message_stream(spark, inp), f"{work}/checkpoint"))
+    return alerts.read()
+
+
 def custom_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stream built from plugged-in stages: topic source, decoding transform, Parquet sink."""
     work = new_work_dir(spark, "custom-stages")
