@@ -654,7 +654,25 @@ WHERE delivery_date IS NOT NULL AND (until IS NULL OR overdue_since < until)
 QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY overdue_since) = 1
 """
 
+# Customer ids are single runs of letters and digits here, so a text names one when it is among its runs.
+ERASE_USERS_SQL = r"""
+WITH users AS (
+  SELECT DISTINCT user_id FROM stored_orders
+  WHERE trim(user_id) <> '' AND order_id IN (SELECT order_id FROM order_probes WHERE order_id IS NOT NULL)
+),
+in_messages AS (
+  SELECT DISTINCT "partition", "offset", unnest(regexp_extract_all(raw_value, '[\p{L}\p{Nd}]+')) AS user_id FROM dec_raw
+),
+in_files AS (SELECT DISTINCT file_path, unnest(regexp_extract_all(content, '[\p{L}\p{Nd}]+')) AS user_id FROM order_files),
+m AS (SELECT user_id, count(*) AS n FROM in_messages GROUP BY 1),
+f AS (SELECT user_id, count(*) AS n FROM in_files GROUP BY 1),
+s AS (SELECT user_id, count(*) AS n FROM stored_orders GROUP BY 1)
+SELECT user_id, s.n AS table_rows, coalesce(m.n, 0) AS messages, coalesce(f.n, 0) AS files, 0 AS remaining
+FROM users JOIN s USING (user_id) LEFT JOIN m USING (user_id) LEFT JOIN f USING (user_id)
+"""
+
 _QUERIES = {
+    "erase_users": ERASE_USERS_SQL,
     "overdue_order_alerts": OVERDUE_ORDER_ALERTS_SQL,
     "order_schema_migration": ORDER_SCHEMA_MIGRATION_SQL,
     "trace_order_messages": TRACE_ORDER_MESSAGES_SQL,

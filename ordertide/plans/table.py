@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codec import decode_messages, encode_order
-from ..operators import batches, lookups, merge, reports, sketches, trace
+from ..operators import batches, erasure, lookups, merge, reports, sketches, trace
 from ..schema import ENVELOPE_FIELDS, ORDER_FIELDS, ORDER_FILES_SCHEMA, ORDER_KEY, ORDER_TOPIC, PARTITION_COL
 from ..session import materialize, new_work_dir
 from ..sources import fs, order_files, versioned
@@ -386,6 +386,13 @@ def reconcile_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_files.reconcile(exported, inp.current_table(exported))
 
 
+def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A receipt for each customer behind the probed orders, after erasing them from table, topic and files."""
+    inp = Inputs(spark, data_dir)
+    users = erasure.requested_users(inp.stored(), inp.probes())
+    return erasure.erase_users(inp.stored(), inp.messages(), inp.files(), users, new_work_dir(spark, "erasure"))
+
+
 def rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed files that cannot be loaded."""
     return order_files.rejected_files(Inputs(spark, data_dir).files())
