@@ -671,7 +671,19 @@ SELECT user_id, s.n AS table_rows, coalesce(m.n, 0) AS messages, coalesce(f.n, 0
 FROM users JOIN s USING (user_id) LEFT JOIN m USING (user_id) LEFT JOIN f USING (user_id)
 """
 
+ALSO_BOUGHT_PRODUCTS_SQL = """
+WITH bought AS (SELECT DISTINCT user_id, product_id FROM t WHERE user_id IS NOT NULL AND product_id IS NOT NULL),
+shared AS (
+  SELECT a.product_id, b.product_id AS other_product_id, count(*) AS customers
+  FROM bought a JOIN bought b ON a.user_id = b.user_id AND a.product_id <> b.product_id GROUP BY ALL
+)
+SELECT product_id, CAST(row_number() OVER (PARTITION BY product_id ORDER BY customers DESC, other_product_id) AS INTEGER) AS rank,
+       other_product_id, customers
+FROM shared QUALIFY rank <= 10
+"""
+
 _QUERIES = {
+    "also_bought_products": ALSO_BOUGHT_PRODUCTS_SQL,
     "erase_users": ERASE_USERS_SQL,
     "overdue_order_alerts": OVERDUE_ORDER_ALERTS_SQL,
     "order_schema_migration": ORDER_SCHEMA_MIGRATION_SQL,

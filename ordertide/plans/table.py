@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codec import decode_messages, encode_order
-from ..operators import batches, erasure, lookups, merge, reports, sketches, trace
+from ..operators import baskets, batches, erasure, lookups, merge, reports, sketches, trace
 from ..schema import ENVELOPE_FIELDS, ORDER_FIELDS, ORDER_FILES_SCHEMA, ORDER_KEY, ORDER_TOPIC, PARTITION_COL
 from ..session import materialize, new_work_dir
 from ..sources import fs, order_files, versioned
@@ -283,6 +283,11 @@ def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return versioned.read_latest(spark, root)
 
 
+def also_bought_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every product in the current table, up to ten others that most of its customers also bought."""
+    return baskets.also_bought(Inputs(spark, data_dir).current_table())
+
+
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 95th percentile of order value per category."""
     return sketches.order_value_quantiles(Inputs(spark, data_dir).current_table())
