@@ -136,7 +136,9 @@ class OrderTable:
         commit = Commit(before[-1].version + 1 if before else 1, kind, writer, uuid.uuid4().hex[:8])
         path = f"{self.root}/data/{COMMIT_COL}={commit.name}"
         keyed = rows.select(*self.file_fields, layout_key().alias(LAYOUT_COL))
-        keyed.write.option("parquet.bloom.filter.enabled#order_id", "true").partitionBy(LAYOUT_COL).parquet(path)
+        # Adaptive filters fit the rows of a file; fixed ones take 1 MB each, also in the small files of a micro-batch.
+        filters = {"parquet.bloom.filter.enabled#order_id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+        keyed.write.options(**filters).partitionBy(LAYOUT_COL).parquet(path)
         if reads is not None:
             reads.write.parquet(f"{self.root}/reads/{COMMIT_COL}={commit.name}")
         elif kind != "all" and not fs.list_dirs(self.spark, path):
