@@ -6,12 +6,11 @@ A message belongs to the smallest planned batch whose end offset for its
 partition exceeds its offset.
 
 Matching messages to planned batches is a range join. It is done as an
-equi-join on (topic, partition, offset bucket): each batch's offset interval
-is exploded into the fixed-width buckets it covers, with the width taken from
-the median interval length, so every message meets about two candidate
-intervals, hot partitions are spread over many buckets, and no side has to
-be broadcast. The range condition then keeps the single interval that holds
-the message.
+equi-join on (topic, partition, offset bucket), with the width of a bucket taken
+from the median batch. A bucket lists the batches that end in it and the next
+one after it. Only buckets that hold messages or batch ends are listed, so a
+partition whose offsets jump ahead costs no more than one without gaps, hot
+partitions are spread over many buckets, and no side has to be broadcast.
 """
 
 from __future__ import annotations
@@ -24,57 +23,59 @@ from ..functions.codec import seconds_between
 from ..session import materialize
 
 
-def batch_intervals(offset_log: DataFrame, messages: DataFrame) -> DataFrame:
+def batch_intervals(offset_log: DataFrame) -> DataFrame:
     """Non-empty offset interval [start_offset, end_offset) of each planned batch per partition.
 
-    The first planned batch of a partition starts at that partition's first
-    message. Batches that repeat the previous end offset are empty and dropped.
+    The first planned batch of a partition has no start (NULL). Batches that do not
+    pass an earlier end offset are empty and dropped.
     """
     plan = offset_log.select("batch_id", "topic", "partition", "end_offset").dropDuplicates(
         ["batch_id", "topic", "partition"]
     )
-    firsts = messages.groupBy("topic", "partition").agg(F.min("offset").alias("_first"), F.max("offset").alias("_last"))
     w = Window.partitionBy("topic", "partition").orderBy("batch_id")
     prev_end = F.max("end_offset").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    with_start = plan.join(firsts, ["topic", "partition"], "left").withColumn(
-        "start_offset",
-        F.coalesce(prev_end, F.least(F.col("_first"), F.col("end_offset")), F.col("end_offset")),
+    with_start = plan.withColumn("start_offset", prev_end)
+    return with_start.where(
+        F.col("end_offset").isNotNull() & (F.col("start_offset").isNull() | (F.col("start_offset") < F.col("end_offset")))
     )
-    # Offsets past the partition's last message hold nothing to match: clamp the end
-    # so a far-off planned end does not fan out into empty offset buckets.
-    clamped_end = F.least(F.col("end_offset"), F.coalesce(F.col("_last") + 1, F.col("end_offset")))
-    clamped = with_start.select("batch_id", "topic", "partition", "start_offset", clamped_end.alias("end_offset"))
-    return clamped.where(F.col("start_offset") < F.col("end_offset"))
 
 
 def _bucket_width(intervals: DataFrame) -> int:
     width = intervals.agg(F.percentile_approx(F.col("end_offset") - F.col("start_offset"), 0.5)).first()[0]
-    return max(1, int(width or 1))
+    return max(1, int(width or MAX_MESSAGES_PER_BATCH))
+
+
+def _bucket_intervals(intervals: DataFrame, messages: DataFrame, width: int) -> DataFrame:
+    """Per offset bucket that holds messages: the intervals ending in it and the next one after it."""
+    place = ["topic", "partition", "_bucket"]
+    interval = F.struct("end_offset", "start_offset", "batch_id").alias("_interval")
+    ends = intervals.select("topic", "partition", F.floor((F.col("end_offset") - 1) / width).cast("long").alias("_bucket"), interval)
+    held = messages.select("topic", "partition", F.floor(F.col("offset") / width).cast("long").alias("_bucket")).distinct()
+    marks = ends.unionByName(held.where(F.col("_bucket").isNotNull()), allowMissingColumns=True)
+    # End offsets grow with the batches, so the least one of all later buckets belongs to the next batch.
+    later = Window.partitionBy("topic", "partition").orderBy(F.col("_bucket").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    following = marks.withColumn("_next", F.min("_interval").over(later)).where(F.col("_interval").isNull() & F.col("_next").isNotNull())
+    return ends.unionByName(following.select(*place, F.col("_next").alias("_interval")))
 
 
 def assign_batches(messages: DataFrame, offset_log: DataFrame, column: str = "batch_id") -> DataFrame:
     """Add ``column``: the planned batch of each message, NULL beyond every planned end."""
-    intervals = batch_intervals(offset_log, messages)
+    intervals = materialize(batch_intervals(offset_log), "batch-intervals")
     width = _bucket_width(intervals)
-    iv = intervals.select(
-        F.col("batch_id").alias("_b_id"),
+    iv = _bucket_intervals(intervals, messages, width).select(
         F.col("topic").alias("_b_topic"),
         F.col("partition").alias("_b_partition"),
-        F.col("start_offset").alias("_b_start"),
-        F.col("end_offset").alias("_b_end"),
-        F.explode(
-            F.sequence(
-                F.floor(F.col("start_offset") / width).cast("long"),
-                F.floor((F.col("end_offset") - 1) / width).cast("long"),
-            )
-        ).alias("_b_bucket"),
+        F.col("_bucket").alias("_b_bucket"),
+        F.col("_interval.batch_id").alias("_b_id"),
+        F.col("_interval.start_offset").alias("_b_start"),
+        F.col("_interval.end_offset").alias("_b_end"),
     )
     m = messages.withColumn("_bucket", F.floor(F.col("offset") / width).cast("long"))
     cond = (
         (m["topic"] == iv["_b_topic"])
         & (m["partition"] == iv["_b_partition"])
         & (m["_bucket"] == iv["_b_bucket"])
-        & (m["offset"] >= iv["_b_start"])
+        & (iv["_b_start"].isNull() | (m["offset"] >= iv["_b_start"]))
         & (m["offset"] < iv["_b_end"])
     )
     return m.join(iv, cond, "left").select(*messages.columns, F.col("_b_id").alias(column))

@@ -238,3 +238,14 @@ def test_batch_assignment_with_far_offsets(spark):
     msgs = spark.createDataFrame([("t", 0, o) for o in offsets], "topic string, partition int, offset long")
     got = {r["offset"]: r["batch_id"] for r in batches.assign_batches(msgs, log).collect()}
     assert got == {o: (1 if o < 1_000_000_005 else 2 if o < 1_000_000_010 else 3) for o in offsets}
+
+
+def test_batches_are_found_across_jumps_in_the_offsets(spark):
+    jump = 10**13
+    log = spark.createDataFrame(
+        [(b, "t", 0, end) for b, end in enumerate([3, 5, 5, jump + 2, jump + 4])], "batch_id long, topic string, partition int, end_offset long"
+    )
+    offsets = [0, 2, 3, 4, 5, 900, jump, jump + 1, jump + 2, jump + 3, jump + 4, 2 * jump]
+    msgs = spark.createDataFrame([("t", 0, o) for o in offsets], "topic string, partition int, offset long")
+    got = {r["offset"]: r["batch_id"] for r in batches.assign_batches(msgs, log).collect()}
+    assert got == dict(zip(offsets, [0, 0, 1, 1, 3, 3, 3, 3, 4, 4, None, None], strict=True))
