@@ -249,3 +249,8 @@ def test_batches_are_found_across_jumps_in_the_offsets(spark):
     msgs = spark.createDataFrame([("t", 0, o) for o in offsets], "topic string, partition int, offset long")
     got = {r["offset"]: r["batch_id"] for r in batches.assign_batches(msgs, log).collect()}
     assert got == dict(zip(offsets, [0, 0, 1, 1, 3, 3, 3, 3, 4, 4, None, None], strict=True))
+
+
+def test_copies_of_messages_are_dropped_after_they_are_dealt_out(spark, sf001):
+    plan = Inputs(spark, sf001).order_messages()._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Sort" not in plan.rsplit("Exchange", 1)[1]
