@@ -254,3 +254,11 @@ def test_batches_are_found_across_jumps_in_the_offsets(spark):
 def test_copies_of_messages_are_dropped_after_they_are_dealt_out(spark, sf001):
     plan = Inputs(spark, sf001).order_messages()._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" in plan and "Sort" not in plan.rsplit("Exchange", 1)[1]
+
+
+def _decodes(df) -> bool:
+    return "from_json" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_category_moves_decodes_messages_once(spark, sf001):
+    assert not _decodes(feed.category_moves(spark, sf001))
