@@ -262,3 +262,7 @@ def _decodes(df) -> bool:
 
 def test_category_moves_decodes_messages_once(spark, sf001):
     assert not _decodes(feed.category_moves(spark, sf001))
+
+
+def test_export_merges_the_table_once(spark, sf001):
+    assert not _decodes(table.export_orders_json(spark, sf001))
