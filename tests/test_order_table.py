@@ -6,6 +6,7 @@ import random
 import threading
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import envelope, messages_df, order, triples
 from ordertide.functions.codec import decode_messages
@@ -150,3 +151,16 @@ def test_text_after_the_object_is_rejected(spark):
     rows = decode_messages(messages, with_status=True).orderBy("offset").collect()
     assert [(r["order_id"], r["is_corrupt"]) for r in rows] == [("A", False)] + [(None, True)] * 6
     assert [(r["field_name"], r["messages"]) for r in unknown_fields(messages).collect()] == [("x", 1)]
+
+
+def test_a_large_category_is_replaced_by_several_tasks(spark, tmp_path):
+    orders = OrderTable(spark, str(tmp_path / "table"))
+    rows = spark.range(0, 40_000, 1, 8).select(F.sha2(F.col("id").cast("string"), 256).alias("order_id"), F.lit("X").alias("category"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "256k")
+    try:
+        orders.replace_categories(rows)
+    finally:
+        spark.conf.unset(size)
+    assert orders.read().count() == 40_000
+    assert len(orders.read().inputFiles()) > 1
