@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordertide.functions.codec import parse_order
-from ordertide.operators import batches, sessions
+from ordertide.operators import batches, merge, sessions
+from ordertide.operators.ordered import ordered_scan
 from ordertide.plans import feed, table
 from ordertide.plans.inputs import Inputs
 from ordertide.schema import ENVELOPE_SCHEMA, ORDER_FIELDS
@@ -266,3 +267,10 @@ def test_category_moves_decodes_messages_once(spark, sf001):
 
 def test_export_merges_the_table_once(spark, sf001):
     assert not _decodes(table.export_orders_json(spark, sf001))
+
+
+def test_change_feed_scans_only_the_columns_it_needs(spark, sf001, monkeypatch):
+    scanned = []
+    monkeypatch.setattr(merge, "ordered_scan", lambda rows, *args, **kw: scanned.append(rows.columns) or ordered_scan(rows, *args, **kw))
+    table.table_changes_per_batch(spark, sf001)
+    assert scanned and not {"product_name", "user_id", "price"} & set(scanned[0])
