@@ -56,7 +56,9 @@ def hourly_updates_in_batches(decoded_in_batches: DataFrame, delay_seconds: int
     of a batch is the greatest update time of all earlier batches minus the
     delay; older versions are dropped. Only one row per batch is ordered.
     """
-    rows = decoded_in_batches.where(F.col("batch_id").isNotNull() & F.col(VERSION_COL).isNotNull())
+    timed = decoded_in_batches.where(F.col("batch_id").isNotNull() & F.col(VERSION_COL).isNotNull())
+    # Read twice, but decoded once.
+    rows = materialize(timed.select("batch_id", VERSION_COL), "timed-updates")
     per_batch = rows.groupBy("batch_id").agg(F.max(VERSION_COL).alias("_max"))
     scanned = ordered_scan(per_batch.withColumn("_all", F.lit(0)), ["_all"], [F.col("batch_id").asc()], running_max="_max")
     marks = scanned.select("batch_id", (F.col("_run_max") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")).alias("_wm"))

@@ -274,3 +274,7 @@ def test_change_feed_scans_only_the_columns_it_needs(spark, sf001, monkeypatch):
     monkeypatch.setattr(merge, "ordered_scan", lambda rows, *args, **kw: scanned.append(rows.columns) or ordered_scan(rows, *args, **kw))
     table.table_changes_per_batch(spark, sf001)
     assert scanned and not {"product_name", "user_id", "price"} & set(scanned[0])
+
+
+def test_hourly_updates_decode_messages_once(spark, sf001):
+    assert not _decodes(table.hourly_updates_stream(spark, sf001))
