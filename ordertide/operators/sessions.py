@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..schema import ORDER_KEY, VERSION_COL
+from ..schema import MESSAGE_ID, ORDER_KEY, VERSION_COL
 from ..session import materialize
 from .ordered import ordered_scan
 
@@ -108,6 +108,14 @@ def payload_digest(column: str) -> Column:
     return F.unhex(F.sha2(column, 256)).alias(column)
 
 
+def delivery_digest() -> Column:
+    """SHA-256 of a message's key and payload together; NULL differs from empty."""
+    key_size = F.coalesce(F.octet_length("key").cast("string"), F.lit("-"))
+    has_value = F.when(F.col("value").isNull(), "-").otherwise("+")
+    parts = (F.encode(F.concat(key_size, has_value), "UTF-8"), *(F.coalesce(c, F.lit(b"")) for c in ("key", "value")))
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
 def drop_resends(messages: DataFrame, window_seconds: int = RESEND_WINDOW_SECONDS) -> DataFrame:
     """Drop messages repeating the key and payload of one kept at most ``window_seconds`` earlier.
 
@@ -120,34 +128,21 @@ def drop_resends(messages: DataFrame, window_seconds: int = RESEND_WINDOW_SECOND
     :func:`_resend_orbits` evaluates with joins rather than one pass per group.
     """
     window_us = int(window_seconds) * 1_000_000
-    # Digests stand for keys and payloads, so that only the last join moves whole messages.
-    msgs = messages.select("partition", "offset", F.unix_micros("timestamp").alias("_t"), *(payload_digest(c) for c in ("key", "value")))
-    groups = msgs.groupBy("key", "value").agg(
+    # Digests stand for keys and payloads, so that whole messages only move for the last join.
+    copies = materialize(messages.select(*MESSAGE_ID, F.unix_micros("timestamp").alias("_t"), delivery_digest().alias("_gid")), "resend-digests")
+    groups = copies.groupBy("_gid").agg(
         F.count("*").alias("_n"),
         F.min(F.struct("_t", "partition", "offset")).alias("_first"),
         F.max("_t").alias("_last"),
     )
-    repeated = groups.where(F.col("_n") >= 2)
-    span = F.col("_last") - F.col("_first._t")
+    is_long = F.col("_last") - F.col("_first._t") > F.lit(window_us)
+    repeated = materialize(copies.join(groups.where(F.col("_n") >= 2).select("_gid", "_first", is_long.alias("_long")), "_gid"), "resend-repeated")
     # Short groups: every copy but the first is dropped.
-    short_keys = repeated.where(span <= F.lit(window_us)).select(
-        F.col("key").alias("_k"), F.col("value").alias("_v"), "_first"
-    )
-    in_short = msgs.join(short_keys, msgs["key"].eqNullSafe(short_keys["_k"]) & msgs["value"].eqNullSafe(short_keys["_v"]))
-    dropped_short = in_short.where(
-        (F.col("partition") != F.col("_first.partition")) | (F.col("offset") != F.col("_first.offset"))
-    ).select("partition", "offset")
-    # Long groups: a compact id per group, then the sequential rule by joins.
-    long_keys = materialize(
-        repeated.where(span > F.lit(window_us)).select(
-            F.col("key").alias("_k"), F.col("value").alias("_v"), F.monotonically_increasing_id().alias("_gid")
-        ),
-        "resend-groups",
-    )
-    in_long = msgs.join(long_keys, msgs["key"].eqNullSafe(long_keys["_k"]) & msgs["value"].eqNullSafe(long_keys["_v"])).select(
-        "_gid", "_t", "partition", "offset"
-    )
-    kept_long = _resend_orbits(in_long, window_us)
-    dropped_long = in_long.join(kept_long, ["_gid", "partition", "offset"], "left_anti").select("partition", "offset")
-    dropped = dropped_short.unionByName(dropped_long)
-    return messages.join(dropped, ["partition", "offset"], "left_anti")
+    is_first = (F.col("partition") == F.col("_first.partition")) & (F.col("offset") == F.col("_first.offset"))
+    dropped_short = repeated.where(~F.col("_long") & ~is_first).select(*MESSAGE_ID)
+    # Long groups: the sequential rule by joins.
+    in_long = repeated.where("_long")
+    kept_long = _resend_orbits(in_long.select("_gid", "_t", "partition", "offset"), window_us)
+    dropped_long = in_long.join(kept_long, ["_gid", "partition", "offset"], "left_anti").select(*MESSAGE_ID)
+    # Distinct messages are dealt out by their whole identity, so joining on all of it need not move them again.
+    return messages.join(dropped_short.unionByName(dropped_long), MESSAGE_ID, "left_anti")

@@ -269,6 +269,11 @@ def test_export_merges_the_table_once(spark, sf001):
     assert not _decodes(table.export_orders_json(spark, sf001))
 
 
+def test_resends_are_found_with_one_pass_over_whole_messages(spark, sf001):
+    plan = feed.drop_resent_messages(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ReadSchema: struct<key:binary,value:binary") == 1
+
+
 def test_change_feed_scans_only_the_columns_it_needs(spark, sf001, monkeypatch):
     scanned = []
     monkeypatch.setattr(merge, "ordered_scan", lambda rows, *args, **kw: scanned.append(rows.columns) or ordered_scan(rows, *args, **kw))
