@@ -283,3 +283,27 @@ def test_change_feed_scans_only_the_columns_it_needs(spark, sf001, monkeypatch):
 
 def test_hourly_updates_decode_messages_once(spark, sf001):
     assert not _decodes(table.hourly_updates_stream(spark, sf001))
+
+
+def _across_a_jump(spark):
+    """A made-up topic partition of two batches whose offsets jump far ahead between them, with log and commits."""
+    jump = 10**13
+    at = dt.datetime(2025, 1, 1)
+    rows = [(None, b"{}", "t", 0, o, at + dt.timedelta(seconds=i), 0) for i, o in enumerate([0, 1, jump, jump + 1, jump + 2])]
+    log = [(b, at + dt.timedelta(minutes=b + 1), "t", 0, end) for b, end in enumerate([2, jump + 2])]
+    commits = [(b, at + dt.timedelta(minutes=b + 2)) for b in (0, 1)]
+    return (
+        spark.createDataFrame(rows, ENVELOPE_SCHEMA),
+        spark.createDataFrame(log, "batch_id long, batch_time timestamp, topic string, partition int, end_offset long"),
+        spark.createDataFrame(commits, "batch_id long, committed_at timestamp"),
+    )
+
+
+def test_batch_latency_across_a_jump_in_the_offsets(spark):
+    got = {r["batch_id"]: (r["messages"], r["end_to_end_seconds"]) for r in batches.batch_latency(*_across_a_jump(spark)).collect()}
+    assert got == {0: (2, 119.0), 1: (2, 177.0)}
+
+
+def test_batch_sizes_across_a_jump_in_the_offsets(spark):
+    got = {r["batch_id"]: (r["messages"], r["partitions"], r["committed"]) for r in batches.batch_sizes(*_across_a_jump(spark)).collect()}
+    assert got == {0: (2, 1, True), 1: (2, 1, True)}
