@@ -91,3 +91,9 @@ def test_files_that_hold_more_than_one_value_are_set_aside(spark):
     files = spark.createDataFrame([(str(i), dt.datetime(2023, 1, 1), c) for i, c in enumerate(contents)], "file_path string, modified_at timestamp, content string")
     assert sorted(r.order_id for r in file_orders(files).collect()) == ["a", "b", "c", "d"]
     assert {int(r.file_path) for r in rejected_files(files).collect()} == set(range(4, len(contents)))
+
+
+def test_filter_on_a_decoded_field_does_not_decode_again(spark):
+    usable = decode_messages(messages_df(spark, ['{"order_id":"A"}', "{}"])).where("order_id is not null")
+    assert [r["order_id"] for r in usable.collect()] == ["A"]
+    assert usable._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
