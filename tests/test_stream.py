@@ -124,3 +124,16 @@ def test_replace_mode_replaces_every_bucket_of_a_category(spark, tmp_path):
         spark.createDataFrame(rows, ENVELOPE_SCHEMA).write.parquet(str(source / f"batch={step}"))
         run_to_end(OrderStreamJob(table, mode="replace").start(stream_topic(spark, str(source)), checkpoint), 600)
     assert [(r["order_id"], r["updated_time"].hour) for r in table.read().collect()] == [("o0", 2)]
+
+
+def test_micro_batch_is_dealt_out_before_copies_are_dropped(spark, tmp_path):
+    plans = []
+
+    def look(decoded):
+        plans.append(decoded._jdf.queryExecution().analyzed().toString())
+        return decoded
+
+    table = OrderTable(spark, str(tmp_path / "table"))
+    batch = spark.createDataFrame(envelope([order("lamp", "Home", 8)]) * 2, ENVELOPE_SCHEMA)
+    OrderStreamJob(table, mode="replace", transform=look).handle_batch(batch, 0)
+    assert "RepartitionByExpression" in plans[0]
