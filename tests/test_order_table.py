@@ -164,3 +164,18 @@ def test_a_large_category_is_replaced_by_several_tasks(spark, tmp_path):
         spark.conf.unset(size)
     assert orders.read().count() == 40_000
     assert len(orders.read().inputFiles()) > 1
+
+
+def test_a_small_upsert_writes_one_file_for_all_categories(spark, tmp_path):
+    table, reader = (OrderTable(spark, str(tmp_path / "table")) for _ in range(2))
+    table.ensure()
+    assert len(reader.commits()) == 1
+    assert table.upsert(decode_messages(messages_df(spark, [order(None)])), MESSAGE_TIES) is None
+    payloads = [order(f"o{i}", f"C{i % 6}", 1) for i in range(12)]
+    table.upsert(decode_messages(messages_df(spark, payloads).coalesce(1)), MESSAGE_TIES)
+    table.replace_categories(decode_messages(messages_df(spark, [order("p", "C0", 2)])))
+    assert [c.kind for c in reader.commits()] == ["all", "upsert", "replace"]
+    written = list((tmp_path / "table/data").glob("commit=000000000002-*/**/*.parquet"))
+    assert len(written) == 1
+    want = [(f"o{i}", f"C{i % 6}", 1) for i in range(12) if i % 6] + [("p", "C0", 2)]
+    assert triples(reader.read().collect()) == sorted(want)
