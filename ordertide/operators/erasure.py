@@ -44,10 +44,12 @@ def naming(texts: DataFrame, users: DataFrame) -> DataFrame:
     texts = texts.where(F.col("text").isNotNull()).select(_digest("text").alias("digest"), "text")
     runs = texts.select("digest", F.explode(F.array_append(_runs("text"), F.lit(""))).alias("run"))
     found = runs.join(keyed, "run").select("digest", USER, (F.col("run") == F.col(USER)).alias("whole")).distinct()
+    found = materialize(found, "named-runs")
     quoted = F.concat(F.lit(r"\Q"), F.replace(F.col(USER), F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
     alone = F.concat(F.lit(f"(?<![{_ALNUM}])"), quoted, F.lit(f"(?![{_ALNUM}])"))
-    # Ids of several runs must also occur in one piece.
-    pieced = found.where("not whole").join(texts, "digest").where(F.regexp_like("text", alone))
+    # Ids of several runs must also occur in one piece. These are written apart: where there are few, no text has to move.
+    pieces = materialize(found.where("not whole"), "named-pieces")
+    pieced = pieces.join(texts, "digest").where(F.regexp_like("text", alone))
     return found.where("whole").select("digest", USER).unionByName(pieced.select("digest", USER)).distinct()
 
 
@@ -55,11 +57,17 @@ def _message_text() -> Column:
     return F.when(F.col("topic") == ORDER_TOPIC, payload_text("value"))
 
 
+def _message_digest() -> Column:
+    """As bytes, since one moves with every message."""
+    return F.unhex(_digest(_message_text())).alias("digest")
+
+
 def _matches(stored: DataFrame, messages: DataFrame, files: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Counts for each customer (``table_rows``, ``messages``, ``files``) and what names them: messages and files by digest."""
-    in_messages = materialize(naming(messages.select(_message_text().alias("text")), users), "erasure-messages")
+    named = naming(messages.select(_message_text().alias("text")), users)
+    in_messages = materialize(named.withColumn("digest", F.unhex("digest")), "erasure-messages")
     in_files = materialize(naming(files.select(F.col("content").alias("text")), users), "erasure-files")
-    ids = messages.select(*MESSAGE_ID, _digest(_message_text()).alias("digest"))
+    ids = messages.select(*MESSAGE_ID, _message_digest())
     paths = files.select("file_path", _digest("content").alias("digest"))
     counts = [
         stored.join(users, USER, "left_semi").groupBy(USER).agg(F.count("*").alias("table_rows")),
@@ -100,7 +108,7 @@ def erase_users(stored: DataFrame, messages: DataFrame, files: DataFrame, users:
     table = OrderTable(spark, f"{root}/orders")
     table.replace_all(stored.join(users, USER, "left_anti"))
     named = in_messages.select("digest").distinct()
-    kept = messages.withColumn("digest", _digest(_message_text())).join(named, "digest", "left_anti")
+    kept = messages.withColumn("digest", _message_digest()).join(named, "digest", "left_anti")
     kept.select(*messages.columns).write.parquet(f"{root}/topic")
     _without_orders(files, in_files, users).write.parquet(f"{root}/files")
 

@@ -46,3 +46,9 @@ def test_only_the_requested_customers_go(spark, tmp_path):
     assert sorted(tuple(r) for r in again.collect()) == [("U1", 0, 0, 0, 0), ("nobody", 0, 0, 0, 0)]
     for name, old in (("topic", topic), ("files", landing)):
         assert sorted(map(str, spark.read.parquet(str(tmp_path / "b" / name)).collect())) == sorted(map(str, old.collect()))
+
+
+def test_texts_stay_in_place_where_each_id_is_one_run(spark, capsys):
+    users, texts = (spark.createDataFrame([("U1",), ("U2",)], f"{column} string") for column in ("user_id", "text"))
+    naming(texts, users).explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
